@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from docframe.functions.text import tokens
 from docframe.operators import text_search as ts
 from docframe.session import new_version_path
-from docframe.sources.tables import read_collection
+from docframe.sources.jsonl import read_json_lines
+from docframe.sources.tables import read_collection, write_version
 
 DEFAULT_GENRES = ("Action", "Adventure", "Sci-Fi")
+
+#: Declared schema of the movie collection, used to load exports of it.
+MOVIES_SCHEMA = ("_id string, title string, year int, plot string, fullplot string, "
+                 "genres array<string>, plot_embedding array<float>")
 SEARCH_COLUMNS = ("_id", "title", "year", "plot")
 
 
@@ -63,6 +68,18 @@ def latest_movies(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "_id", "title", "year")
 
 
+def load_movies(spark: SparkSession, path: str, collection_root: str | None = None) -> DataFrame:
+    """Bulk-load a JSON Lines movie export with the declared movie schema.
+
+    Parsed documents are written as a new version of the movie collection and
+    returned; lines that are not JSON objects go to a quarantine table with
+    their raw text.
+    """
+    documents, rejected = read_json_lines(spark, path, MOVIES_SCHEMA)
+    rejected.write.parquet(new_version_path(spark, "movies_load_rejects", collection_root))
+    return write_version(documents, "movies", collection_root)
+
+
 # --- text index ----------------------------------------------------------------
 
 def movie_token_occurrences(spark: SparkSession, root: str) -> DataFrame:
@@ -70,14 +87,20 @@ def movie_token_occurrences(spark: SparkSession, root: str) -> DataFrame:
     return ts.token_occurrences(df, text_paths(df))
 
 
+def write_text_index(df: DataFrame, base: str) -> DataFrame:
+    """Write the text index of collection ``df`` (every string field but the
+    key) under ``base``: postings sorted by term and the vocabulary."""
+    occurrences = ts.token_occurrences(df, text_paths(df))
+    ts.sorted_for_storage(ts.postings(occurrences)).write.parquet(f"{base}/postings")
+    ts.vocabulary(occurrences).write.parquet(f"{base}/vocabulary")
+    return df.sparkSession.read.parquet(f"{base}/postings")
+
+
 def build_text_index(spark: SparkSession, root: str, index_root: str | None = None) -> DataFrame:
     """Build the movies text index: postings sorted by term plus the
     vocabulary, each written as a table; returns the stored postings."""
-    occurrences = movie_token_occurrences(spark, root)
     base = index_root or new_version_path(spark, "movies_text_index")
-    ts.sorted_for_storage(ts.postings(occurrences)).write.parquet(f"{base}/postings")
-    ts.vocabulary(occurrences).write.parquet(f"{base}/vocabulary")
-    return spark.read.parquet(f"{base}/postings")
+    return write_text_index(movies(spark, root), base)
 
 
 def text_vocabulary(spark: SparkSession, root: str) -> DataFrame:

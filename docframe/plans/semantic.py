@@ -104,9 +104,7 @@ def query_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def candidate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """``(doc_id, vec)`` of movies whose plot embedding is valid."""
-    m = read_collection(spark, root, "movies")
-    return m.where(vs.valid_vector(F.col("plot_embedding"), DIMS)) \
-        .select(F.col("_id").alias("doc_id"), F.col("plot_embedding").alias("vec"))
+    return valid_plot_vectors(read_collection(spark, root, "movies"))
 
 
 def _with_movie_columns(spark: SparkSession, root: str, hits: DataFrame,
@@ -146,21 +144,34 @@ def vector_search_by_year(spark: SparkSession, root: str, k: int = 5) -> DataFra
                        "rank", "_id", "score", "title", "year")
 
 
+def write_vector_index(docs: DataFrame, path: str, n_cells: int | None = None) -> DataFrame:
+    """Train centroids over ``docs`` (``doc_id, vec``), store every vector under
+    its cell (``partitionBy("cell")``) and the centroids beside it."""
+    spark = docs.sparkSession
+    index, centroids = vs.build_ivf_index(docs, n_cells=n_cells)
+    index.write.partitionBy("cell").parquet(f"{path}/vectors")
+    # One row per cell: bounded by the number of cells.
+    spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centroids)],
+                          "cell int, centroid array<double>").write.parquet(f"{path}/centroids")
+    return spark.read.parquet(f"{path}/vectors")
+
+
+def valid_plot_vectors(movies: DataFrame) -> DataFrame:
+    """``(doc_id, vec)`` of movies whose plot embedding is valid."""
+    return movies.where(vs.valid_vector(F.col("plot_embedding"), DIMS)) \
+        .select(F.col("_id").alias("doc_id"), F.col("plot_embedding").alias("vec"))
+
+
 def build_vector_index(spark: SparkSession, root: str, n_cells: int | None = None,
                        index_path: str | None = None) -> DataFrame:
     """Train cell centroids over the valid plot embeddings and store every
-    valid vector under its cell (``partitionBy("cell")``).
+    valid vector under its cell.
 
     Returns the stored index: ``cell, sub, subs, doc_id, vec``. The centroids
     are stored beside it as ``centroids`` (one row per cell).
     """
-    docs = candidate_vectors(spark, root)
-    index, centroids = vs.build_ivf_index(docs, n_cells=n_cells)
     path = index_path or new_version_path(spark, "movies_vector_index")
-    index.write.partitionBy("cell").parquet(f"{path}/vectors")
-    spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centroids)],
-                          "cell int, centroid array<double>").write.parquet(f"{path}/centroids")
-    return spark.read.parquet(f"{path}/vectors")
+    return write_vector_index(candidate_vectors(spark, root), path, n_cells)
 
 
 def load_centroids(spark: SparkSession, index_path: str):
