@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docframe.operators.ranking import global_positions
+
 _MATCHED = "__merge_matched"
 
 
@@ -105,19 +107,25 @@ def insert_documents(target: DataFrame, batch: DataFrame, batch_id: str,
 
     Returns ``(new_collection, report)``. A batch document with a null key gets
     a generated id (``stable_object_id`` of its content and its position among
-    identical documents); one whose key already exists, in the target or
-    earlier in the batch, is rejected. The report has one row per batch
+    identical keyless documents); one whose key already exists, in the target
+    or earlier in the batch, is rejected. The report has one row per batch
     document: ``report_columns``, ``inserted`` and the final key.
+
+    Identical documents are interchangeable, so numbering them in any order
+    yields the same set of ids on a retry. The numbering avoids a window per
+    document content (one task would hold every copy of a repeated document):
+    rows are numbered in a total order by range partitions, and each content's
+    first position comes from a partially combined aggregate.
     """
     data_cols = [c for c in batch.columns if c != key]
     content = F.to_json(F.struct(*[F.col(f"`{c}`") for c in data_cols]))
-    digest = F.sha2(content, 256)
-    from pyspark.sql import Window
-
-    same_doc = Window.partitionBy("__digest", F.col(key).isNull()).orderBy(F.col(key))
-    staged = (batch.withColumn("__digest", digest)
-              .withColumn("__ordinal", F.row_number().over(same_doc))
-              .withColumn("__generated", F.col(key).isNull()))
+    staged = (batch.withColumn("__digest", F.sha2(content, 256))
+              .withColumn("__generated", F.col(key).isNull())
+              .withColumn("__tie", F.monotonically_increasing_id()))
+    staged = global_positions(staged, [F.col("__generated"), F.col("__digest"), F.col("__tie")], "__pos")
+    firsts = staged.groupBy("__generated", "__digest").agg(F.min("__pos").alias("__first"))
+    staged = staged.join(firsts, ["__generated", "__digest"])
+    staged = staged.withColumn("__ordinal", F.col("__pos") - F.col("__first") + 1)
     staged = staged.withColumn(key, F.coalesce(
         F.col(key), stable_object_id(batch_id, F.col("__digest"), F.col("__ordinal"))))
     existing = target.select(F.col(key).alias("__existing"), F.lit(True).alias("__clash"))
@@ -126,10 +134,11 @@ def insert_documents(target: DataFrame, batch: DataFrame, batch_id: str,
     staged = staged.withColumn(key, F.when(F.col("__generated") & F.col("__clash").isNotNull(),
                                            F.substring(F.sha2(F.concat(F.col(key), F.lit("#")), 256), 1, 24))
                                .otherwise(F.col(key)))
-    first_in_batch = Window.partitionBy(key).orderBy("__digest", "__ordinal")
-    staged = staged.withColumn("__rank", F.row_number().over(first_in_batch))
-    staged = staged.withColumn(
-        "inserted", (F.col("__generated") | F.col("__clash").isNull()) & (F.col("__rank") == 1))
+    # The first copy of a key in the batch wins: smallest (content, ordinal).
+    winners = staged.groupBy(key).agg(F.min(F.struct("__digest", "__ordinal")).alias("__win"))
+    staged = staged.join(winners, key)
+    first = (F.col("__win.__digest") == F.col("__digest")) & (F.col("__win.__ordinal") == F.col("__ordinal"))
+    staged = staged.withColumn("inserted", (F.col("__generated") | F.col("__clash").isNull()) & first)
     accepted = staged.where("inserted").select(*target.columns)
     report = staged.select(*report_columns, "inserted", key)
     return target.unionByName(accepted), report
