@@ -77,13 +77,21 @@ def archive_folders(spark: SparkSession, run: str) -> DataFrame:
     """``(database, collection)`` of every collection folder in an export run.
 
     Listing is done by Spark's binary-file source with only the ``path``
-    column selected, so file contents are not read.
+    column selected, so file contents are not read. Paths are taken relative
+    to the run folder as Spark spells it (found from the manifest's own file),
+    and only files exactly two folders below the run count, which leaves the
+    manifest out.
     """
+    manifest_file = spark.read.format("binaryFile").load(f"{run}/manifest").select("path").first()
+    if manifest_file is None:
+        raise FileNotFoundError(f"export run {run} has no manifest")
+    root = manifest_file["path"].rsplit("/", 2)[0] + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "false") \
         .load(f"{run}/*/*/").select("path")
-    parts = F.split(F.regexp_replace("path", "/[^/]*$", ""), "/")
-    return files.select(F.element_at(parts, -2).alias("database"),
-                        F.element_at(parts, -1).alias("collection")).distinct()
+    rel = F.split(F.substring("path", len(root) + 1, 1 << 20), "/")
+    inside = F.col("path").startswith(root) & (F.size(rel) == 3)
+    return files.where(inside).select(F.get(rel, 0).alias("database"),
+                                      F.get(rel, 1).alias("collection")).distinct()
 
 
 @dataclass
