@@ -22,6 +22,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,9 +151,15 @@ def train_centroids(docs: DataFrame, n_cells: int, *, seed: int = 7, max_train_r
 
     n = docs.count()
     sample = docs if n <= max_train_rows else docs.sample(fraction=max_train_rows / n, seed=seed)
-    train = sample.select(array_to_vector(_normalize(F.col("vec"))).alias("features"))
-    model = KMeans(k=n_cells, distanceMeasure="cosine", seed=seed, maxIter=max_iter,
-                   featuresCol="features").fit(train)
+    # KMeans passes over its input once per iteration: keep the (bounded)
+    # training sample in executor storage instead of re-reading the source.
+    train = sample.select(array_to_vector(_normalize(F.col("vec"))).alias("features")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=n_cells, distanceMeasure="cosine", seed=seed, maxIter=max_iter,
+                       featuresCol="features").fit(train)
+    finally:
+        train.unpersist()
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     return centers / np.linalg.norm(centers, axis=1, keepdims=True)
 

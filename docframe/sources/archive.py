@@ -102,7 +102,8 @@ class RestoreResult:
 
 def restore_run(spark: SparkSession, run: str, target_root: str, *, drop_existing: bool = True,
                 skip_indexes: bool = False,
-                rebuild_indexes: Callable[[SparkSession, str, DataFrame], None] | None = None) -> RestoreResult:
+                rebuild_indexes: Callable[[SparkSession, str, DataFrame], None] | None = None,
+                parallel: int = 4) -> RestoreResult:
     """Restore every database archive of ``run`` into ``target_root``.
 
     Each collection is read with its manifest schema in ``FAILFAST`` mode, so a
@@ -118,11 +119,9 @@ def restore_run(spark: SparkSession, run: str, target_root: str, *, drop_existin
     entries = {(r["database"], r["collection"]): r for r in manifest.collect()}
     folders = sorted({(r["database"], r["collection"]) for r in archive_folders(spark, run).collect()}
                      | set(entries))
-    coll_rows, db_state = [], {}
-    for db, coll in folders:
-        if db in SYSTEM_DATABASES:
-            db_state.setdefault(db, "SKIPPED")
-            continue
+
+    def restore_one(db: str, coll: str) -> tuple[str, str, int, bool] | None:
+        """Restore one collection; None when it fails."""
         entry = entries.get((db, coll))
         try:
             if entry is None:
@@ -139,12 +138,27 @@ def restore_run(spark: SparkSession, run: str, target_root: str, *, drop_existin
             data.write.parquet(path)
             restored = spark.read.parquet(path)
             count = restored.count()
-            coll_rows.append((db, coll, count, count == entry["documents"]))
             if not skip_indexes and rebuild_indexes is not None:
                 rebuild_indexes(spark, coll, restored)
-            db_state.setdefault(db, "OK")
+            return db, coll, count, count == entry["documents"]
         except Exception:
+            return None
+
+    work = [(db, coll) for db, coll in folders if db not in SYSTEM_DATABASES]
+    # Collections are independent jobs; a few run at once so small ones do not
+    # leave the cluster idle.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        outcomes = list(pool.map(lambda dc: restore_one(*dc), work))
+    coll_rows, db_state = [], {}
+    for db, _ in folders:
+        if db in SYSTEM_DATABASES:
+            db_state[db] = "SKIPPED"
+    for (db, _), outcome in zip(work, outcomes):
+        if outcome is None:
             db_state[db] = "FAILED"
+        else:
+            coll_rows.append(outcome)
+            db_state.setdefault(db, "OK")
     collections = spark.createDataFrame(
         coll_rows, "database string, collection string, documents bigint, matches_manifest boolean")
     totals = {}

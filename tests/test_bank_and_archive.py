@@ -16,6 +16,10 @@ from docframe.sources.archive import EmptySelection, export_databases
 D = decimal.Decimal
 
 
+def _total(balances):
+    return sum((v for v in balances.values() if v is not None), D(0))
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_settlement_laws(spark, request, which):
     root = request.getfixturevalue(which)
@@ -23,8 +27,7 @@ def test_settlement_laws(spark, request, which):
     before = {r["_id"]: r["balance"] for r in accounts.collect()}
     after = {r["_id"]: r["balance"] for r in bank.settled_balances(spark, root).collect()}
     assert set(before) == set(after)
-    total = lambda m: sum((v for v in m.values() if v is not None), D(0))
-    assert total(before) == total(after)
+    assert _total(before) == _total(after)
     outcomes = bank.settle_transfers(spark, root).collect()
     committed_senders = {r["from_id"] for r in outcomes if r["status"] == "COMMITTED"}
     assert all(after[s] >= 0 for s in committed_senders)
