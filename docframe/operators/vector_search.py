@@ -133,11 +133,6 @@ def exact_topk(queries: DataFrame, docs: DataFrame, k: int, *,
 
 # --- inverted-file index -----------------------------------------------------------
 
-def _normalize(vec: Column) -> Column:
-    norm = vector_norm(vec)
-    return F.transform(vec, lambda x: x.cast("double") / norm)
-
-
 def train_centroids(docs: DataFrame, n_cells: int, *, seed: int = 7, max_train_rows: int = 200_000,
                     max_iter: int = 20) -> np.ndarray:
     """Cluster centroids of the (normalised) vectors, cosine measure.
@@ -147,14 +142,17 @@ def train_centroids(docs: DataFrame, n_cells: int, *, seed: int = 7, max_train_r
     still assigned to a cell afterwards. Returns unit-length centroids.
     """
     from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import Normalizer
     from pyspark.ml.functions import array_to_vector
 
     n = docs.count()
     sample = docs if n <= max_train_rows else docs.sample(fraction=max_train_rows / n, seed=seed)
     # KMeans passes over its input once per iteration: keep the (bounded)
     # training sample in executor storage instead of re-reading the source.
-    train = sample.select(array_to_vector(_normalize(F.col("vec"))).alias("features")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # Unit length by ML's vector normaliser: one pass per vector on the JVM.
+    raw = sample.select(array_to_vector(F.col("vec")).alias("raw"))
+    train = Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(raw) \
+        .select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(k=n_cells, distanceMeasure="cosine", seed=seed, maxIter=max_iter,
                        featuresCol="features").fit(train)
