@@ -26,6 +26,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docframe.session import shared_dir
+
 #: Vectors per block for the scoring kernel (float64: 384 values x 20k rows ~ 60 MB).
 DOC_BLOCK_ROWS = 20_000
 QUERY_BLOCK_ROWS = 2_000
@@ -210,12 +212,16 @@ def build_ivf_index(docs: DataFrame, *, n_cells: int | None = None, seed: int =
 
 
 def ann_topk(queries: DataFrame, index: DataFrame, centroids: np.ndarray, k: int,
-             nprobe: int) -> DataFrame:
+             nprobe: int, docs: DataFrame | None = None) -> DataFrame:
     """Approximate cosine top-k through an inverted-file index.
 
     Each query visits the cells of its ``nprobe`` nearest centroids (and every
     sub-block of them); candidates are scored exactly, so returned scores are
     true cosines and only recall is approximate.
+
+    When ``docs`` (the indexed ``(doc_id, vec)`` rows) is given, every query
+    gets ``min(k, number of vectors)`` hits: queries whose probed cells hold
+    fewer vectors than that are answered by the exact search instead.
     """
     subs = index.select("cell", "subs").distinct()
     probes = queries.select("qid", "vec", F.explode(nearest_cells(F.col("vec"), centroids, nprobe)).alias("cell"))
@@ -224,4 +230,17 @@ def ann_topk(queries: DataFrame, index: DataFrame, centroids: np.ndarray, k: int
     probes = probes.select("qid", "vec", "cell", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"))
     hits = _cogroup_topk(probes.select("cell", "sub", "qid", "vec"),
                          index.select("cell", "sub", "doc_id", "vec"), ["cell", "sub"], k)
-    return global_topk(hits, k)
+    hits = global_topk(hits, k)
+    if docs is None:
+        return hits
+    # At most k rows per query; stored once so the completeness check and the
+    # result read the same hits.
+    shared_dir(hits.sparkSession)
+    hits = hits.checkpoint()
+    need = min(k, index.count())
+    full = hits.groupBy("qid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= need).select("qid")
+    short = queries.join(full, "qid", "left_anti")
+    kept = hits.join(full, "qid", "left_semi")
+    if short.count() == 0:
+        return kept
+    return kept.unionByName(exact_topk(short, docs, k))

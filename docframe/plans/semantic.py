@@ -194,7 +194,8 @@ def vector_search_ann(spark: SparkSession, root: str, k: int = 5, nprobe: int |
     index = build_vector_index(spark, root, n_cells=n_cells, index_path=path)
     centroids = load_centroids(spark, path)
     probe = nprobe or max(8, len(centroids) // 4)
-    hits = vs.ann_topk(query_vectors(spark, root), index, centroids, k, probe)
+    hits = vs.ann_topk(query_vectors(spark, root), index, centroids, k, probe,
+                       docs=candidate_vectors(spark, root))
     return _with_movie_columns(spark, root, hits)
 
 

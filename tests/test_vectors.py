@@ -90,6 +90,32 @@ def test_ann_recall_and_true_scores(spark, sf001):
     assert sum(recalls) / len(recalls) >= 0.9
 
 
+def test_ann_fills_short_queries_exactly(spark):
+    # Two tight clusters of very different sizes: with one probed cell, a query
+    # near the small cluster sees fewer than k vectors there.
+    rng = np.random.default_rng(11)
+    big = rng.normal(size=8)
+    small = -big
+    docs = {f"b{i:02d}": (big + 0.01 * rng.normal(size=8)).astype(np.float32) for i in range(30)}
+    docs.update({f"s{i}": (small + 0.01 * rng.normal(size=8)).astype(np.float32) for i in range(2)})
+    queries = {1: small.astype(np.float32), 2: big.astype(np.float32)}
+    q, d = frames(spark, queries, docs)
+    index, centroids = vs.build_ivf_index(d, n_cells=2)
+    k = 5
+    got = vs.ann_topk(q, index, centroids, k, nprobe=1, docs=d).collect()
+    want = brute_topk({k_: v.astype(np.float64) for k_, v in queries.items()},
+                      {k_: v.astype(np.float64) for k_, v in docs.items()}, k)
+    by_q = {}
+    for r in got:
+        by_q.setdefault(r["qid"], []).append(r)
+    assert {qid: len(rows) for qid, rows in by_q.items()} == {1: k, 2: k}
+    for qid, rows in by_q.items():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["doc_id"] for r in rows] == [w[0] for w in want[qid]]
+        for r, (_, s) in zip(rows, want[qid]):
+            assert math.isclose(r["score"], s, abs_tol=1e-6)
+
+
 def test_vector_index_assigns_every_valid_vector_once(spark, sf001, scratch):
     index = semantic.build_vector_index(spark, sf001, index_path=f"{scratch}/idx")
     ids = [r["doc_id"] for r in index.select("doc_id").collect()]
