@@ -182,21 +182,47 @@ def load_centroids(spark: SparkSession, index_path: str):
     return np.array([r["centroid"] for r in rows], dtype=np.float64)
 
 
-def vector_search_ann(spark: SparkSession, root: str, k: int = 5, nprobe: int | None = None,
-                      n_cells: int | None = None) -> DataFrame:
-    """Approximate top-k per prompt through the inverted-file index.
+def ann_hits(spark: SparkSession, root: str, k: int, nprobe: int | None = None,
+             n_cells: int | None = None) -> DataFrame:
+    """``(qid, doc_id, score, rank)`` of the approximate top-k per prompt.
 
     The index is built and stored first; each prompt then scans only the
     cells of its ``nprobe`` nearest centroids (by default a quarter of the
-    cells, at least eight).
+    cells, at least eight). Prompts whose probed cells hold fewer than k
+    vectors are answered by the exact search.
     """
     path = new_version_path(spark, "movies_vector_index")
     index = build_vector_index(spark, root, n_cells=n_cells, index_path=path)
     centroids = load_centroids(spark, path)
     probe = nprobe or max(8, len(centroids) // 4)
-    hits = vs.ann_topk(query_vectors(spark, root), index, centroids, k, probe,
+    return vs.ann_topk(query_vectors(spark, root), index, centroids, k, probe,
                        docs=candidate_vectors(spark, root))
-    return _with_movie_columns(spark, root, hits)
+
+
+def vector_search_ann(spark: SparkSession, root: str, k: int = 5, nprobe: int | None = None,
+                      n_cells: int | None = None) -> DataFrame:
+    """Approximate top-k per prompt through the inverted-file index."""
+    return _with_movie_columns(spark, root, ann_hits(spark, root, k, nprobe, n_cells))
+
+
+def ann_recall(spark: SparkSession, root: str, k: int = 5, nprobe: int | None = None,
+               n_cells: int | None = None) -> DataFrame:
+    """Recall at k of the approximate search against the exact one, per prompt.
+
+    ``exact_hits`` and ``ann_hits`` count each search's rows for the prompt,
+    ``shared`` the movies both return, and ``recall`` is ``shared /
+    exact_hits``. Both searches run over every valid prompt and candidate.
+    """
+    exact = exact_hits(spark, root, k).select("qid", "doc_id", F.lit(True).alias("in_exact"))
+    approx = ann_hits(spark, root, k, nprobe, n_cells).select("qid", "doc_id", F.lit(True).alias("in_ann"))
+    both = exact.join(approx, ["qid", "doc_id"], "full")
+    per_prompt = both.groupBy("qid").agg(
+        F.count("in_exact").alias("exact_hits"),
+        F.count("in_ann").alias("ann_hits"),
+        F.count_if(F.col("in_exact") & F.col("in_ann")).alias("shared"))
+    return per_prompt.select(
+        F.col("qid").alias("prompt_id"), F.lit(k).alias("k"), "exact_hits", "ann_hits", "shared",
+        (F.col("shared") / F.col("exact_hits")).alias("recall"))
 
 
 def hybrid_search(spark: SparkSession, root: str, k: int = 10, candidates: int = 50,

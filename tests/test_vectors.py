@@ -159,3 +159,20 @@ def test_hybrid_ranks_are_a_permutation_per_prompt(spark, sf001):
         assert len({r["_id"] for r in rs}) == len(rs)
         scores = [r["score"] for r in rs]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_ann_recall_report(spark, sf001):
+    k = 5
+    report = {r["prompt_id"]: r for r in semantic.ann_recall(spark, sf001, k).collect()}
+    exact, ann = _exact_and_ann(spark, sf001, k)
+    sets = {}
+    for name, rows_ in (("exact", exact), ("ann", ann)):
+        for r in rows_:
+            sets.setdefault(r["prompt_id"], {"exact": set(), "ann": set()})[name].add(r["_id"])
+    assert set(report) == set(sets)
+    for pid, s in sets.items():
+        r = report[pid]
+        assert (r["exact_hits"], r["ann_hits"], r["shared"]) == (len(s["exact"]), len(s["ann"]),
+                                                                 len(s["exact"] & s["ann"]))
+        assert math.isclose(r["recall"], len(s["exact"] & s["ann"]) / len(s["exact"]))
+    assert sum(r["recall"] for r in report.values()) / len(report) >= 0.9
