@@ -57,8 +57,8 @@ def pending_approvals(spark: SparkSession, root: str) -> DataFrame:
     a = _approvals(spark, root)
     pending = a.groupBy("_id").agg(
         F.count("decision").alias("__decided"),
-        F.first("from_id").alias("from_id"), F.first("to_id").alias("to_id"),
-        F.first("amount").alias("amount"), F.first("created_at").alias("created_at"),
+        F.min("from_id").alias("from_id"), F.min("to_id").alias("to_id"),
+        F.min("amount").alias("amount"), F.min("created_at").alias("created_at"),
     ).where(F.col("__decided") == 0)
     ranked = global_positions(pending, [F.col("created_at").desc(), F.col("_id").asc()])
     return ranked.select("position", F.col("_id").alias("request_id"), "from_id", "to_id",

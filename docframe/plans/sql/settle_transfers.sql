@@ -1,6 +1,6 @@
 -- Batch settlement: validation, approval, then per-sender running totals within the opening balance.
-WITH r AS (SELECT _id, any_value(from_id) AS from_id, any_value(to_id) AS to_id, any_value(amount) AS amount,
-                  any_value(created_at) AS created_at,
+WITH r AS (SELECT _id, min(from_id) AS from_id, min(to_id) AS to_id, min(amount) AS amount,
+                  min(created_at) AS created_at,
                   min(CASE WHEN decision IN ('Y', 'N') AND decided_at >= created_at
                                 AND decided_at < created_at + INTERVAL 120 SECOND
                            THEN struct_pack(at := decided_at, yes := decision = 'Y') END) AS w

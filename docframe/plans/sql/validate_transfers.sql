@@ -1,5 +1,5 @@
 -- Amount and account checks of each request against the accounts snapshot.
-WITH r AS (SELECT _id, any_value(from_id) AS from_id, any_value(to_id) AS to_id, any_value(amount) AS amount
+WITH r AS (SELECT _id, min(from_id) AS from_id, min(to_id) AS to_id, min(amount) AS amount
            FROM transfer_approvals GROUP BY _id),
 a AS (SELECT _id, balance FROM accounts WHERE balance IS NOT NULL)
 SELECT r._id AS request_id, r.from_id, r.to_id, r.amount,
