@@ -98,16 +98,23 @@ def publish_batch(records: DataFrame, batch_id: int, sink: str,
                   kafka_options: dict[str, str] | None = None) -> None:
     """Write one micro-batch of records, each key's records in ``seq`` order.
 
-    Records are hash-partitioned by key and sorted by ``seq`` within each
-    partition, so one key's records are written by one task in commit order.
     Files go to ``<sink>/batch_id=<id>`` with overwrite: a replayed batch
-    replaces its own folder. With ``kafka_options`` the same ordered records are
-    sent to Kafka (which needs the Kafka connector on the classpath).
+    replaces its own folder. Records are range-partitioned on ``(key, seq)``
+    and sorted, so the files hold consecutive sorted runs and a hot key's
+    records are split over several tasks by ``seq`` range.
+
+    With ``kafka_options`` the records are sent to Kafka instead (which needs
+    the Kafka connector on the classpath). A topic keeps a key's order only if
+    one producer sends its records in order, so there each key's records are
+    hash-partitioned to one task and sorted by ``seq``; the micro-batch size
+    bounds that task.
     """
-    ordered = records.repartition("key").sortWithinPartitions("key", "seq")
     if kafka_options:
+        ordered = records.repartition("key").sortWithinPartitions("key", "seq")
         ordered.select("key", "value").write.format("kafka").options(**kafka_options).save()
         return
+    n = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = records.repartitionByRange(n, "key", "seq").sortWithinPartitions("key", "seq")
     ordered.select("key", "value", "seq").write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
 

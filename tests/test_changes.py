@@ -4,6 +4,7 @@ checked against a plain-Python replay of the events."""
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 
@@ -134,10 +135,13 @@ def test_publish_restart_keeps_every_record_in_key_order(spark, sf001, scratch):
     got = {(r["key"], r["value"]) for r in records.select("key", "value").collect()}
     want = {(r["key"], r["value"]) for r in changefeed.change_envelope(spark, sf001).collect()}
     assert got == want
-    # Within each written batch, one key's records are in seq order.
-    pdf = records.toPandas()
-    for _, g in pdf.groupby(["batch_id", "key"]):
-        assert list(g["seq"]) == sorted(g["seq"])
+    # Within each written batch, read file by file in part order, one key's
+    # records are in seq order.
+    for batch in sorted(glob.glob(f"{sink}/batch_id=*")):
+        parts = sorted(glob.glob(f"{batch}/part-*.parquet"))
+        pdf = pd.concat([pd.read_parquet(p) for p in parts], ignore_index=True)
+        for _, g in pdf.groupby("key", sort=False):
+            assert list(g["seq"]) == sorted(g["seq"])
 
 
 def test_watch_keeps_redeliveries_and_drops_replace(spark, sf001, scratch):
