@@ -77,8 +77,13 @@ def vocabulary(occurrences: DataFrame) -> DataFrame:
 
 
 def sorted_for_storage(post: DataFrame) -> DataFrame:
-    """Range-partition and sort postings by term, the index's access key."""
-    return post.repartitionByRange("term").sortWithinPartitions("term", "path", "doc_id")
+    """Range-partition and sort postings by term, the index's access key.
+
+    The range key continues with path and document, so the postings of a term
+    found in a large share of documents are split over several tasks and
+    files instead of filling one.
+    """
+    return post.repartitionByRange("term", "path", "doc_id").sortWithinPartitions("term", "path", "doc_id")
 
 
 def index_stats(df: DataFrame, paths: Sequence[tuple[str, bool]], post: DataFrame,
