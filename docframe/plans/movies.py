@@ -6,6 +6,7 @@ Vector jobs over the same catalog live in ``docframe.plans.semantic``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from docframe.session import new_version_path
 from docframe.sources.jsonl import read_json_lines
 from docframe.sources.tables import read_collection, write_version
 
+SQL_DIR = Path(__file__).with_name("sql")
+
 DEFAULT_GENRES = ("Action", "Adventure", "Sci-Fi")
 
 #: Declared schema of the movie collection, used to load exports of it.
@@ -58,6 +61,20 @@ def movies_in_genres(spark: SparkSession, root: str,
     return movies(spark, root).where(genres_overlap(genres_in)).select("_id", "title", "year", "genres")
 
 
+MOVIES_IN_GENRES_SQL = (SQL_DIR / "movies_in_genres_params.sql").read_text()
+
+
+def movies_in_genres_sql(spark: SparkSession, root: str,
+                         genres_in: Sequence[str] = DEFAULT_GENRES) -> DataFrame:
+    """The genre filter as standalone Spark SQL with a named parameter.
+
+    The genre list is bound as ``:genres`` (an array literal), never spliced
+    into the text, and the collection is passed as a DataFrame argument. The
+    plan is the same filtered scan as ``movies_in_genres``.
+    """
+    return spark.sql(MOVIES_IN_GENRES_SQL, args={"genres": list(genres_in)}, movies=movies(spark, root))
+
+
 def latest_movies(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` most recent movies: year descending, null years last, ties by
     ``_id``. ``orderBy`` plus ``limit`` plans as a top-n, so each task keeps

@@ -12,7 +12,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 #: Spark SQL used by a query itself rather than as a reference.
-SPARK_SQL_FILES = ("enrich_orders_subqueries",)
+SPARK_SQL_FILES = ("enrich_orders_subqueries", "movies_in_genres_params")
 
 
 def reference_sql(name: str) -> str:
