@@ -1,0 +1,2 @@
+"""Document analytics on Spark: DataFrame jobs over collections of nested
+JSON-like documents."""

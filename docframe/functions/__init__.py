@@ -1,0 +1,2 @@
+"""Column-level helpers: text tokens and edit distance, and document
+reshaping (paths, unwind, merge patch)."""

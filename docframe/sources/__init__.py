@@ -1,0 +1,2 @@
+"""Collections as Parquet datasets, JSON Lines loads, and export and
+restore archives."""
