@@ -32,6 +32,10 @@ from docframe.session import shared_dir
 DOC_BLOCK_ROWS = 20_000
 QUERY_BLOCK_ROWS = 2_000
 
+#: Largest query set (float64 vectors) that ships with the scoring function to
+#: every task, so candidates are scored where they are read.
+QUERY_SHIP_BYTES = 32 * 1024 * 1024
+
 _HITS_SCHEMA = "qid long, doc_id string, score double"
 
 
@@ -111,17 +115,55 @@ def _blocks(n: int, per_block: int) -> int:
     return max(1, math.ceil(n / per_block))
 
 
+def _keep_best(hits: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Best ``k`` rows per query of ``hits``: rounded score descending, then id."""
+    keyed = hits.assign(__key=-np.round(hits["score"].to_numpy(dtype=np.float64), 12))
+    keyed = keyed.sort_values(["qid", "__key", "doc_id"], kind="stable")
+    return keyed.groupby("qid", sort=False).head(k).drop(columns="__key")
+
+
+def _scan_topk(queries: pd.DataFrame, docs: DataFrame, k: int) -> DataFrame:
+    """Per task, the top ``k`` of its candidates for every query.
+
+    The task keeps a running best ``k`` per query over its Arrow batches and
+    emits it once, so at most ``queries x k`` rows leave each task.
+    """
+    def score(batches):
+        best = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            local = local_topk(queries, batch, k)
+            best = local if best is None else _keep_best(pd.concat([best, local], ignore_index=True), k)
+        if best is not None and not best.empty:
+            yield best
+
+    return docs.select("doc_id", "vec").mapInPandas(score, _HITS_SCHEMA)
+
+
 def exact_topk(queries: DataFrame, docs: DataFrame, k: int, *,
                doc_block_rows: int = DOC_BLOCK_ROWS,
-               query_block_rows: int = QUERY_BLOCK_ROWS) -> DataFrame:
+               query_block_rows: int = QUERY_BLOCK_ROWS,
+               ship_bytes: int = QUERY_SHIP_BYTES) -> DataFrame:
     """Exact cosine top-k for every query.
 
     ``queries``: ``(qid bigint, vec array)``; ``docs``: ``(doc_id string, vec
     array)``; both already restricted to valid vectors. Returns ``(qid, doc_id,
     score, rank)``.
+
+    When the query vectors fit in ``ship_bytes`` (count times width, checked
+    first), they ship with the scoring function and candidates are scored
+    where they are read, with no shuffle of the candidates. Larger query sets
+    are split into blocks and each (query block, candidate block) pair is
+    scored by one cogroup task.
     """
+    stats = queries.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
+    n_queries, width = stats["n"], stats["d"] or 0
+    if n_queries * max(width, 1) * 8 <= ship_bytes:
+        # Bounded by the size check above.
+        shipped = queries.select("qid", "vec").toPandas()
+        return global_topk(_scan_topk(shipped, docs, k), k)
     n_docs = docs.count()
-    n_queries = queries.count()
     m = _blocks(n_docs, doc_block_rows)
     q = _blocks(n_queries, query_block_rows)
     d_keyed = docs.select("doc_id", "vec",

@@ -32,8 +32,9 @@ def frames(spark, queries, docs):
     return q, d
 
 
+@pytest.mark.parametrize("ship_bytes", [0, vs.QUERY_SHIP_BYTES])
 @pytest.mark.parametrize("k,doc_rows,query_rows", [(5, 20_000, 2_000), (3, 7, 4), (50, 13, 5)])
-def test_exact_topk_matches_brute_force(spark, k, doc_rows, query_rows):
+def test_exact_topk_matches_brute_force(spark, k, doc_rows, query_rows, ship_bytes):
     rng = np.random.default_rng(3)
     docs = {f"d{i:03d}": rng.normal(size=8).astype(np.float32) for i in range(40)}
     docs["dup1"] = docs["d001"].copy()     # identical vectors tie; id breaks the tie
@@ -41,7 +42,8 @@ def test_exact_topk_matches_brute_force(spark, k, doc_rows, query_rows):
     queries = {i: rng.normal(size=8).astype(np.float32) for i in range(9)}
     queries[100] = docs["d001"].copy()
     q, d = frames(spark, queries, docs)
-    got = vs.exact_topk(q, d, k, doc_block_rows=doc_rows, query_block_rows=query_rows).collect()
+    got = vs.exact_topk(q, d, k, doc_block_rows=doc_rows, query_block_rows=query_rows,
+                        ship_bytes=ship_bytes).collect()
     want = brute_topk({k_: v.astype(np.float64) for k_, v in queries.items()},
                       {k_: v.astype(np.float64) for k_, v in docs.items()}, k)
     by_q = {}
@@ -56,6 +58,29 @@ def test_exact_topk_matches_brute_force(spark, k, doc_rows, query_rows):
             assert math.isclose(r["score"], s, abs_tol=1e-9)
 
 
+def test_shipped_queries_merge_many_batches_per_task(spark):
+    rng = np.random.default_rng(5)
+    docs = {f"d{i:03d}": rng.normal(size=6).astype(np.float32) for i in range(60)}
+    docs["twin"] = docs["d007"].copy()
+    queries = {i: rng.normal(size=6).astype(np.float32) for i in range(4)}
+    queries[9] = docs["d007"].copy()
+    q, d = frames(spark, queries, docs)
+    d = d.coalesce(1)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "4")
+    try:
+        got = vs.exact_topk(q, d, 3).collect()
+    finally:
+        spark.conf.set(key, old)
+    want = brute_topk({k_: v.astype(np.float64) for k_, v in queries.items()},
+                      {k_: v.astype(np.float64) for k_, v in docs.items()}, 3)
+    by_q = {}
+    for r in sorted(got, key=lambda r: r["rank"]):
+        by_q.setdefault(r["qid"], []).append(r["doc_id"])
+    assert by_q == {qid: [w[0] for w in rows] for qid, rows in want.items()}
+
+
 def _exact_and_ann(spark, root, k):
     exact = semantic.vector_search_exact(spark, root, k).collect()
     ann = semantic.vector_search_ann(spark, root, k).collect()
