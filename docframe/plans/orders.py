@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docframe.functions.documents import find_one
 from docframe.operators.lookup import fold_collection, lookup, lookup_flat, match_count
 from docframe.operators.writes import delete_where, merge_into, update_one
 from docframe.sources.tables import read_collection, write_version
@@ -130,6 +131,18 @@ def orders_matching_products(spark: SparkSession, root: str, pattern: str = "^wi
     return out
 
 
+def find_order(spark: SparkSession, root: str, pk: int = 10000) -> DataFrame:
+    """Find-one: the order with number ``pk`` and the lowest ``_id``, projected
+    to its key, number, status and order value; no row when none matches.
+
+    It picks the same document ``update_order_status`` updates. The ordered
+    limit plans as a top-1 per task and a merge of one row per task.
+    """
+    orders = read_collection(spark, root, "shop_orders")
+    return find_one(orders, F.col("pk") == F.lit(pk), order=["_id"],
+                    projection=["_id", "pk", "order_number", "status", "total"])
+
+
 def update_order_status(spark: SparkSession, root: str, pk: int = 10000,
                         status: str = "PAID") -> DataFrame:
     """Update-one: the order with number ``pk`` and the lowest ``_id`` gets ``status``."""
