@@ -213,20 +213,23 @@ def nearest_cells(vec: Column, centroids: np.ndarray, nprobe: int) -> Column:
     data size) and ships with the function to every task.
     """
     cents = centroids
-    probe = min(nprobe, len(cents))
 
     @F.pandas_udf("array<int>")
     def cells(vs: pd.Series) -> pd.Series:
         if len(vs) == 0:
             return pd.Series([], dtype=object)
-        mat = _matrix(vs)
-        sims = mat @ cents.T
-        best = np.argsort(-sims, axis=1, kind="stable")[:, :probe]
+        best = _probe_cells(_matrix(vs), cents, nprobe)
         return pd.Series([row.astype(np.int32).tolist() for row in best])
 
     return cells(vec)
 
 
+def _probe_cells(mat: np.ndarray, centroids: np.ndarray, nprobe: int) -> np.ndarray:
+    """Per row of the normalised ``mat``, its ``nprobe`` most similar cells."""
+    probe = min(nprobe, len(centroids))
+    return np.argsort(-(mat @ centroids.T), axis=1, kind="stable")[:, :probe]
+
+
 def default_cells(n: int) -> int:
     """Number of cells: about the square root of the vector count."""
     return int(min(4096, max(1, round(math.sqrt(n)))))
@@ -254,25 +257,27 @@ def build_ivf_index(docs: DataFrame, *, n_cells: int | None = None, seed: int =
 
 
 def ann_topk(queries: DataFrame, index: DataFrame, centroids: np.ndarray, k: int,
-             nprobe: int, docs: DataFrame | None = None) -> DataFrame:
+             nprobe: int, docs: DataFrame | None = None, *,
+             ship_bytes: int = QUERY_SHIP_BYTES) -> DataFrame:
     """Approximate cosine top-k through an inverted-file index.
 
     Each query visits the cells of its ``nprobe`` nearest centroids (and every
     sub-block of them); candidates are scored exactly, so returned scores are
     true cosines and only recall is approximate.
 
+    Query sets within ``ship_bytes`` ship with the scoring function and only
+    the probed cells of the index are read; larger ones meet the index rows
+    in a cogroup by cell and sub-block.
+
     When ``docs`` (the indexed ``(doc_id, vec)`` rows) is given, every query
     gets ``min(k, number of vectors)`` hits: queries whose probed cells hold
     fewer vectors than that are answered by the exact search instead.
     """
-    subs = index.select("cell", "subs").distinct()
-    probes = queries.select("qid", "vec", F.explode(nearest_cells(F.col("vec"), centroids, nprobe)).alias("cell"))
-    # One row per cell: bounded by the number of cells.
-    probes = probes.join(F.broadcast(subs), "cell")
-    probes = probes.select("qid", "vec", "cell", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"))
-    hits = _cogroup_topk(probes.select("cell", "sub", "qid", "vec"),
-                         index.select("cell", "sub", "doc_id", "vec"), ["cell", "sub"], k)
-    hits = global_topk(hits, k)
+    stats = queries.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
+    if stats["n"] * max(stats["d"] or 0, 1) * 8 <= ship_bytes:
+        hits = _scan_cells(queries.select("qid", "vec").toPandas(), index, centroids, k, nprobe)
+    else:
+        hits = _cogroup_cells(queries, index, centroids, k, nprobe)
     if docs is None:
         return hits
     # At most k rows per query; stored once so the completeness check and the
@@ -286,3 +291,51 @@ def ann_topk(queries: DataFrame, index: DataFrame, centroids: np.ndarray, k: int
     if short.count() == 0:
         return kept
     return kept.unionByName(exact_topk(short, docs, k))
+
+
+def _scan_cells(queries: pd.DataFrame, index: DataFrame, centroids: np.ndarray, k: int,
+                nprobe: int) -> DataFrame:
+    """Top-k with the (size-checked) queries shipped to the index scan.
+
+    Probe cells are found on the driver for the shipped queries; the index is
+    filtered to the probed cells (partition pruning on a cell-partitioned
+    index), and each task scores its rows only against the queries probing
+    their cell, keeping a running best k per query.
+    """
+    if queries.empty:
+        return index.sparkSession.createDataFrame([], _HITS_SCHEMA)
+    cells = _probe_cells(_matrix(queries["vec"]), centroids, nprobe)
+    by_cell: dict[int, list[int]] = {}
+    for row, probed in enumerate(cells):
+        for c in probed:
+            by_cell.setdefault(int(c), []).append(row)
+    # One entry per probed cell: bounded by the number of cells.
+    probed_cells = sorted(by_cell)
+
+    def score(batches):
+        best = None
+        for batch in batches:
+            for cell, group in batch.groupby("cell", sort=False):
+                rows = by_cell.get(int(cell))
+                if not rows:
+                    continue
+                local = local_topk(queries.iloc[rows], group[["doc_id", "vec"]], k)
+                best = local if best is None else _keep_best(pd.concat([best, local], ignore_index=True), k)
+        if best is not None and not best.empty:
+            yield best
+
+    part = index.where(F.col("cell").isin(probed_cells)).select("cell", "doc_id", "vec")
+    return global_topk(part.mapInPandas(score, _HITS_SCHEMA), k)
+
+
+def _cogroup_cells(queries: DataFrame, index: DataFrame, centroids: np.ndarray, k: int,
+                   nprobe: int) -> DataFrame:
+    """Top-k for a large query set: probe rows meet index rows by (cell, sub)."""
+    subs = index.select("cell", "subs").distinct()
+    probes = queries.select("qid", "vec", F.explode(nearest_cells(F.col("vec"), centroids, nprobe)).alias("cell"))
+    # One row per cell: bounded by the number of cells.
+    probes = probes.join(F.broadcast(subs), "cell")
+    probes = probes.select("qid", "vec", "cell", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"))
+    hits = _cogroup_topk(probes.select("cell", "sub", "qid", "vec"),
+                         index.select("cell", "sub", "doc_id", "vec"), ["cell", "sub"], k)
+    return global_topk(hits, k)

@@ -115,7 +115,8 @@ def test_ann_recall_and_true_scores(spark, sf001):
     assert sum(recalls) / len(recalls) >= 0.9
 
 
-def test_ann_fills_short_queries_exactly(spark):
+@pytest.mark.parametrize("ship_bytes", [0, vs.QUERY_SHIP_BYTES])
+def test_ann_fills_short_queries_exactly(spark, ship_bytes):
     # Two tight clusters of very different sizes: with one probed cell, a query
     # near the small cluster sees fewer than k vectors there.
     rng = np.random.default_rng(11)
@@ -127,7 +128,7 @@ def test_ann_fills_short_queries_exactly(spark):
     q, d = frames(spark, queries, docs)
     index, centroids = vs.build_ivf_index(d, n_cells=2)
     k = 5
-    got = vs.ann_topk(q, index, centroids, k, nprobe=1, docs=d).collect()
+    got = vs.ann_topk(q, index, centroids, k, nprobe=1, docs=d, ship_bytes=ship_bytes).collect()
     want = brute_topk({k_: v.astype(np.float64) for k_, v in queries.items()},
                       {k_: v.astype(np.float64) for k_, v in docs.items()}, k)
     by_q = {}
@@ -201,3 +202,17 @@ def test_ann_recall_report(spark, sf001):
                                                                  len(s["exact"] & s["ann"]))
         assert math.isclose(r["recall"], len(s["exact"] & s["ann"]) / len(s["exact"]))
     assert sum(r["recall"] for r in report.values()) / len(report) >= 0.9
+
+
+def test_ann_paths_agree_on_the_catalog(spark, sf001, scratch):
+    docs = semantic.candidate_vectors(spark, sf001)
+    index = semantic.write_vector_index(docs, f"{scratch}/vector_index")
+    centroids = semantic.load_centroids(spark, f"{scratch}/vector_index")
+    queries = semantic.query_vectors(spark, sf001)
+    runs = [{(r["qid"], r["rank"], r["doc_id"]) for r in
+             vs.ann_topk(queries, index, centroids, 5, 2, docs=docs, ship_bytes=b).collect()}
+            for b in (0, vs.QUERY_SHIP_BYTES)]
+    assert runs[0] == runs[1]
+    # The shipped path reads only the probed cells of the stored index.
+    plan = index.where(F.col("cell").isin([0])).select("doc_id")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(cell" in plan
