@@ -163,6 +163,31 @@ def search_postings(df: DataFrame, post: DataFrame, path: str, query: str | None
     return df.join(ids, df[doc_id] == ids["__doc"], "left_semi")
 
 
+def search_postings_fuzzy(df: DataFrame, post: DataFrame, vocab: DataFrame, path: str,
+                          query: str | None, *, match: str = "any", max_edits: int = 2,
+                          doc_id: str = "_id") -> DataFrame:
+    """Typo-tolerant search through the index (postings and vocabulary).
+
+    Each query term is expanded to the vocabulary terms of ``path`` within
+    ``max_edits`` edits; the expansion is a handful of terms per query term.
+    The postings of those terms give the matching documents. With ``all``, a
+    document must be reached from every distinct query term.
+    """
+    if match not in ("any", "all"):
+        raise ValueError("match must be 'any' or 'all'")
+    terms = df.sparkSession.range(1).select(query_terms(query).alias("t")).first()["t"]
+    if not terms:
+        return df.limit(0)
+    expanded = expand_fuzzy_terms(vocab.where(F.col("path") == path).select("term").distinct(),
+                                  query, max_edits).select("query_term", "term")
+    hits = post.where(F.col("path") == path).join(expanded, "term")
+    if match == "all":
+        hits = hits.groupBy("doc_id").agg(F.count_distinct("query_term").alias("n")) \
+            .where(F.col("n") == len(set(terms)))
+    ids = hits.select(F.col("doc_id").alias("__doc")).distinct()
+    return df.join(ids, df[doc_id] == ids["__doc"], "left_semi")
+
+
 def expand_fuzzy_terms(vocab_terms: DataFrame, query: str | None, max_edits: int = 2) -> DataFrame:
     """Vocabulary terms within ``max_edits`` of each distinct query term.
 

@@ -135,35 +135,51 @@ def text_index_stats(spark: SparkSession, root: str) -> DataFrame:
 # --- title search -------------------------------------------------------------
 
 def _title_search(spark: SparkSession, root: str, query: str, match: str, fuzzy: bool = False,
-                  max_edits: int = 2) -> DataFrame:
-    return ts.search_text(movies(spark, root), "title", query, match=match, fuzzy=fuzzy,
-                          max_edits=max_edits).select(*SEARCH_COLUMNS)
-
-
-def search_term(spark: SparkSession, root: str, query: str = "heist") -> DataFrame:
+                  max_edits: int = 2, index_path: str | None = None) -> DataFrame:
+    """Title search: a scan of the titles, or with ``index_path`` (a stored
+    text index of the same collection) a lookup of the query's terms in its
+    term-sorted postings, expanded through its vocabulary when fuzzy."""
+    docs = movies(spark, root)
+    if index_path is None:
+        found = ts.search_text(docs, "title", query, match=match, fuzzy=fuzzy, max_edits=max_edits)
+    elif fuzzy:
+        found = ts.search_postings_fuzzy(docs, spark.read.parquet(f"{index_path}/postings"),
+                                         spark.read.parquet(f"{index_path}/vocabulary"), "title", query,
+                                         match=match, max_edits=max_edits)
+    else:
+        found = ts.search_postings(docs, spark.read.parquet(f"{index_path}/postings"), "title", query,
+                                   match=match)
+    return found.select(*SEARCH_COLUMNS)
+
+
+def search_term(spark: SparkSession, root: str, query: str = "heist",
+                index_path: str | None = None) -> DataFrame:
     """Movies whose title holds the single term ``query``."""
-    return _title_search(spark, root, query, "any")
+    return _title_search(spark, root, query, "any", index_path=index_path)
 
 
-def search_any(spark: SparkSession, root: str, query: str = "citadel marauder") -> DataFrame:
+def search_any(spark: SparkSession, root: str, query: str = "citadel marauder",
+               index_path: str | None = None) -> DataFrame:
     """Movies whose title holds any of the query terms."""
-    return _title_search(spark, root, query, "any")
+    return _title_search(spark, root, query, "any", index_path=index_path)
 
 
-def search_all(spark: SparkSession, root: str, query: str = "lantern heist") -> DataFrame:
+def search_all(spark: SparkSession, root: str, query: str = "lantern heist",
+               index_path: str | None = None) -> DataFrame:
     """Movies whose title holds every query term."""
-    return _title_search(spark, root, query, "all")
+    return _title_search(spark, root, query, "all", index_path=index_path)
 
 
-def search_fuzzy(spark: SparkSession, root: str, query: str = "citadl", max_edits: int = 2) -> DataFrame:
+def search_fuzzy(spark: SparkSession, root: str, query: str = "citadl", max_edits: int = 2,
+                 index_path: str | None = None) -> DataFrame:
     """Movies with a title word within ``max_edits`` of any query term."""
-    return _title_search(spark, root, query, "any", fuzzy=True, max_edits=max_edits)
+    return _title_search(spark, root, query, "any", fuzzy=True, max_edits=max_edits, index_path=index_path)
 
 
 def search_fuzzy_all(spark: SparkSession, root: str, query: str = "lantrn hiest",
-                     max_edits: int = 2) -> DataFrame:
+                     max_edits: int = 2, index_path: str | None = None) -> DataFrame:
     """Movies where every query term is within ``max_edits`` of some title word."""
-    return _title_search(spark, root, query, "all", fuzzy=True, max_edits=max_edits)
+    return _title_search(spark, root, query, "all", fuzzy=True, max_edits=max_edits, index_path=index_path)
 
 
 def title_vocabulary(df: DataFrame) -> DataFrame:

@@ -89,3 +89,18 @@ def test_index_search_equals_scan_search(spark, sf001, scratch):
         scan = {r["_id"] for r in ts.search_text(df, "title", query, match=match).collect()}
         index = {r["_id"] for r in ts.search_postings(df, post, "title", query, match=match).collect()}
         assert scan == index
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("search,query", [
+    (movies.search_term, "heist"), (movies.search_any, "citadel marauder"), (movies.search_all, "lantern heist"),
+    (movies.search_fuzzy, "citadl"), (movies.search_fuzzy_all, "lantrn hiest"), (movies.search_any, ""),
+])
+def test_index_search_equals_scan(spark, request, scratch, which, search, query):
+    root = request.getfixturevalue(which)
+    index_path = f"{scratch}/text_index_{which}"
+    if not os.path.exists(index_path):
+        movies.build_text_index(spark, root, index_root=index_path)
+    scan = sorted(r["_id"] for r in search(spark, root, query).collect())
+    indexed = sorted(r["_id"] for r in search(spark, root, query, index_path=index_path).collect())
+    assert indexed == scan
