@@ -15,8 +15,8 @@ the token ids of one Arrow batch and less than one window carried over.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,37 +32,62 @@ TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 32 * 2048
 #: Token that ends every document.
 END_ID = 1
-#: Words whose ids a task remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+#: Words, and parts of words, whose ids a task remembers; a full memory is emptied.
+REMEMBERED = 600_000
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
           "offset long, window int, step_group long, ids binary")
 
 
+#: Words of Latin-1 letters, digits and punctuation but for apostrophes, which can begin a suffix.
+_PLAIN = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]+")
+#: Where the tokenizer splits such a word once it is in lower case.
+_PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
+
+class _Remembered(dict):
+    """Results of ``find`` by argument."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[key] = self.find(key)
+        return found
+
+
 class WordTokenizer:
     """Token ids of texts, word by word.
 
     The tokenizer drops white space and never joins text across it, so a text's
-    ids are those of its words in turn, and words repeat.
+    ids are those of its words in turn, and words repeat. Plain words go
+    straight to the vocabulary's merges; all others take the whole tokenizer.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.merges = self.tokenizer.model
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {c: spelled.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+        self.parts = _Remembered(self._merged)
+        self.words = _Remembered(self._encoded)
+
+    def __call__(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
+
+    def _encoded(self, word: str) -> bytes:
+        if _PLAIN.fullmatch(word) and "<|" not in word:  # which can begin a special token
+            return b"".join(map(self.parts.__getitem__, _PARTS.findall(word.lower())))
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = list(set(words).difference(self.known))
-            if new:
-                if len(self.known) > REMEMBERED_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
-                encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-                self.known.update(zip(new, (tuple(e.ids) for e in encoded)))
-            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), dtype="<u4")
+    def _merged(self, part: str) -> bytes:
+        return b"".join(t.id.to_bytes(4, "little") for t in self.merges.tokenize(part.translate(self.spelling)))
 
 
 class WindowPacker:
@@ -152,9 +177,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, tiers: tuple[int, ...]
         kinds = [{"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[c.split()[1]] for c in PIECES.split(", ")]
         tokenize, packer = WordTokenizer(tokenizer_path), WindowPacker(tiers, emit)
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenize(texts)):
-                packer.add(doc_id, np.append(ids, np.uint32(end_id)))
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                packer.add(doc_id, np.append(tokenize(text.as_py() or ""), np.uint32(end_id)))
             packer.pack(last=False)
             yield from packed()
         packer.pack(last=True)
