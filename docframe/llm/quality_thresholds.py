@@ -147,7 +147,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") ->
     shares = {r: F.coalesce(F.expr(f"try_divide({e.replace(' / ', ', ')})"), F.lit(0.0)) for r, e in RULES.items()}
     rows = text_signals(read).drop("text").withColumn("base_failed", failed).withColumns(shares).checkpoint()
     good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
-    cutoffs = certified_cutoffs(rows.where("not base_failed").join(good, "doc_id", "left_semi"), list(RULES))
+    # Stored first, so that the join sees its size and can split a stratum with many documents.
+    cutoffs = certified_cutoffs(rows.where("not base_failed").join(good, "doc_id", "left_semi"), list(RULES)).checkpoint()
     broken = F.array_compact(F.array(*[F.when(F.col(r) > F.col("cutoffs")[r], F.lit(r)) for r in RULES]))
     return rows.join(cutoffs, "stratum", "left").withColumn("failed_rules", broken) \
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).drop("stratum", "cutoffs")
