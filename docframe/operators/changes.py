@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docframe.operators.ranking import running_extremes
+
 DATA_OPERATIONS = ("insert", "update", "replace", "delete")
 CONTROL_OPERATIONS = ("invalidate", "drop")
 
@@ -165,7 +167,7 @@ def envelope(events: DataFrame) -> DataFrame:
         description.alias("updateDescription"),
         F.col("cluster_time").alias("clusterTime"),
     )
-    opts = {"timestampFormat": JSON_TIMESTAMP, "ignoreNullFields": "true"}
+    opts = {"timestampFormat": JSON_TIMESTAMP, "timeZone": "UTC", "ignoreNullFields": "true"}
     key = F.coalesce(F.to_json(F.col("document_key"), opts), F.lit("{}"))
     return events.select("_id", "seq", key.alias("key"), F.to_json(value, opts).alias("value"))
 
@@ -251,10 +253,50 @@ def fold_document_state(events: DataFrame, fields: dict, key: Column | None = No
             cols.append(F.col(f"__base.{c}").alias(c))
     last_seq = F.greatest(F.col("__start"), F.coalesce(F.col("last_update_seq"), F.col("__start")))
     result = state.select(*cols, last_seq.alias("last_seq"), F.col("__doc").alias("__doc"))
-    result = result.withColumn("_id", F.coalesce(F.col("_id"), F.col("__doc"))).drop("__doc")
-    starts = state.select("__doc", "__start")
-    q = ups.join(resets, "__doc", "left").where(
-        F.col("r").isNull() | (F.col("seq") > F.col("r.seq")))
-    q = q.join(starts, "__doc", "left").where(F.col("__start").isNull() | (F.col("seq") < F.col("__start")))
-    quarantine = q.drop("r", "__start", "__doc")
-    return result, quarantine
+    result = result.withColumn("_id", F.col("__doc")).drop("__doc")
+    quarantine = document_versions(events, fields, key).where((F.col("operation_type") == "update") & F.col("state").isNull())
+    return result, quarantine.select(*events.columns)
+
+
+def document_versions(events: DataFrame, fields: dict, key: Column | None = None,
+                      span_length: int = 100_000) -> DataFrame:
+    """``events`` with ``document``, its key, and ``state``, the document after
+    the event, by the rules of ``fold_document_state``.
+
+    ``state`` is null after a delete and for an update without a base. A
+    document's events are ordered in spans of ``span_length`` numbers of
+    ``seq``, so one with a huge history is spread over several tasks.
+    """
+    at, op, span = F.struct("seq", "_id"), F.col("operation_type"), F.floor(F.col("seq") / span_length)
+    rows = events.withColumn("document", key if key is not None else F.col("document_key._id")).where("document is not null")
+    rows = running_extremes(rows, ["document"], ["seq", "_id"], span, latest={
+        "__reset": F.when(op.isin("insert", "replace", "delete"), F.struct(
+            at.alias("at"), F.when(op != "delete", F.col("full_document")).alias("doc")))})
+    # Between two resets, the first pre-image stands in where there is no document.
+    rows = rows.withColumn("__since", F.coalesce("__reset.at._id", F.lit("")))
+    touched = {f"__t_{f}": F.when(_touch(f, parse).isNotNull(), F.struct(at.alias("at"), _touch(f, parse)["v"].alias("v")))
+               for f, parse in fields.items()}
+    rows = running_extremes(
+        rows, ["document", "__since"], ["seq", "_id"], span,
+        first={"__start": F.when((op == "update") & F.col("full_document_before").isNotNull(), F.struct(
+            at.alias("at"), F.col("full_document_before").alias("doc")))},
+        latest={name: F.when(op == "update", value) for name, value in touched.items()})
+    base = F.coalesce("__reset.doc", "__start.doc")
+    begun = F.when(F.col("__reset.doc").isNotNull(), F.col("__reset.at")).otherwise(F.col("__start.at"))
+    values = [F.when(F.col(f"__t_{f}.at") >= begun, F.col(f"__t_{f}.v")).otherwise(base[f]).alias(f) if f in fields else base[f].alias(f)
+              for f in events.schema["full_document"].dataType.names]
+    return rows.withColumn("state", F.when((op != "delete") & base.isNotNull(), F.struct(*values))).select(*events.columns, "document", "state")
+
+
+def document_history(events: DataFrame, fields: dict) -> DataFrame:
+    """Every version of every document: ``event_id``, ``document``, ``seq``,
+    ``operation_type``, the ``state`` after the event, and the time from which
+    (``valid_from``) to which (``valid_to``) it held. The document's next
+    event ends a version; updates without a base are no versions and end none.
+    """
+    applied = document_versions(events, fields).where((F.col("operation_type") == "delete") | F.col("state").isNotNull())
+    ended = running_extremes(applied, ["document"], ["seq", "_id"], F.floor(F.col("seq") / 100_000),
+                             following={"__next": F.struct("seq", "_id", "cluster_time")})
+    return ended.where("operation_type <> 'delete'").select(
+        F.col("_id").alias("event_id"), "document", "seq", "operation_type", "state",
+        F.col("cluster_time").alias("valid_from"), F.col("__next.cluster_time").alias("valid_to"))

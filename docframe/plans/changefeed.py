@@ -12,14 +12,10 @@ from pyspark.sql import functions as F
 
 from docframe.operators import changes as ch
 from docframe.session import new_run_id, new_version_path, shared_dir
-from docframe.sources.tables import read_collection, write_version
+from docframe.sources.tables import collection_path, read_collection, write_version
 from docframe.streaming import feed
 
 
-#: The change feed's file among the collections' files.
-FEED_FILE = "order_changes.parquet"
-
-
 def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_collection(spark, root, "order_changes")
 
@@ -65,21 +61,21 @@ def _stream_paths(spark: SparkSession, job: str) -> tuple[str, str]:
 def watch_order_changes(spark: SparkSession, root: str) -> DataFrame:
     """Stream the collection's insert, update and delete events into a sink."""
     sink, checkpoint = _stream_paths(spark, "watch_order_changes")
-    feed.watch(spark, root, sink, checkpoint, file_glob=FEED_FILE).awaitTermination()
+    feed.watch(spark, collection_path(root, "order_changes"), sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink)
 
 
 def publish_changes(spark: SparkSession, root: str) -> DataFrame:
     """Publish the change records to a record folder; returns the records."""
     sink, checkpoint = _stream_paths(spark, "publish_changes")
-    feed.publish(spark, root, sink, checkpoint, file_glob=FEED_FILE).awaitTermination()
+    feed.publish(spark, collection_path(root, "order_changes"), sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink).select("key", "value")
 
 
 def apply_order_changes(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the change stream into the current-orders table; returns it."""
     table, checkpoint = _stream_paths(spark, "apply_order_changes")
-    feed.upsert_state(spark, root, table, checkpoint, file_glob=FEED_FILE).awaitTermination()
+    feed.upsert_state(spark, collection_path(root, "order_changes"), table, checkpoint).awaitTermination()
     state = feed.latest_state(spark, table)
     return state.select("_id", "order_id", "customer", "total", "status", "created_at", "last_seq")
 
@@ -88,5 +84,17 @@ def capture_collection_changes(before: DataFrame, after: DataFrame, change_table
                                key: str = "_id") -> DataFrame:
     """Diff two versions of a collection and append the events to ``change_table``."""
     events = ch.capture_changes(before, after, key)
+    events = write_version(events, "captured_changes")  # the comparison runs once
     events.write.mode("append").parquet(change_table)
     return events
+
+
+def order_history(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Every version of every order with the time span in which it held.
+    Updates without a base state are written aside."""
+    events = ch.collection_events(ch.distinct_events(_events(spark, root)), "shop", "orders").where(ch.event_status() == "ok")
+    versions = ch.document_versions(events, feed.ORDER_UPDATABLE).where("operation_type = 'update' and state is null")
+    versions.select(*events.columns).write.parquet(quarantine or new_version_path(spark, "order_history_quarantine"))
+    return ch.document_history(events, feed.ORDER_UPDATABLE).select(
+        "event_id", F.col("document").alias("order_key"), "seq", "operation_type", "state.order_id", "state.customer", "state.total",
+        "state.status", "state.created_at", "valid_from", "valid_to")

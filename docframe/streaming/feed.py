@@ -44,17 +44,22 @@ ORDER_UPDATABLE = {
     "order_id": lambda t: F.when(ch.json_kind(t) != "null", t),
 }
 
+#: Parts of the upserted state table that are written anew on their own.
+STATE_BUCKETS = 64
+STATE_SCHEMA = ("_id string, order_id string, customer string, total double, status string, created_at timestamp, "
+                "last_seq bigint, batch_id int, bucket int")
+
 
 def read_feed(spark: SparkSession, path: str, schema: str = ORDER_CHANGE_SCHEMA,
-              max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
-    """Streaming DataFrame of change events stored as Parquet in folder ``path``
-    (only files matching ``file_glob`` when given)."""
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of change events stored as Parquet at ``path``, a
+    folder of files or one file."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    # As a pattern that matches just this name: a plain stream path must be a folder.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -75,15 +80,13 @@ def watched_events(events: DataFrame, db: str = "shop", coll: str = "orders",
 
 
 def watch(spark: SparkSession, source: str, sink: str, checkpoint: str, *,
-          available_now: bool = True, max_files_per_trigger: int | None = None,
-          file_glob: str | None = None) -> StreamingQuery:
+          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream the watched events of ``shop.orders`` into Parquet at ``sink``.
 
     The file sink records committed batches in its own log, so a restart from
     ``checkpoint`` neither loses nor repeats a batch.
     """
-    stream = watched_events(read_feed(spark, source, max_files_per_trigger=max_files_per_trigger,
-                                      file_glob=file_glob))
+    stream = watched_events(read_feed(spark, source, max_files_per_trigger=max_files_per_trigger))
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint) \
         .option("path", sink).outputMode("append")
     return _run(writer, available_now)
@@ -120,15 +123,17 @@ def publish_batch(records: DataFrame, batch_id: int, sink: str,
 
 def publish(spark: SparkSession, source: str, sink: str, checkpoint: str, *,
             kafka_options: dict[str, str] | None = None, available_now: bool = True,
-            max_files_per_trigger: int | None = None, file_glob: str | None = None) -> StreamingQuery:
-    """Continuously publish ``shop.orders`` change records (at least once)."""
-    records = publishable(read_feed(spark, source, max_files_per_trigger=max_files_per_trigger,
-                                   file_glob=file_glob))
+            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Continuously publish ``shop.orders`` change records (at least once).
+
+    Re-deliveries are dropped within a micro-batch only, so the job keeps no
+    memory of past events."""
+    events = read_feed(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, batch_id, sink, kafka_options)
+        publish_batch(publishable(batch), batch_id, sink, kafka_options)
 
-    writer = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
@@ -142,54 +147,65 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) ->
         return None
 
 
-def latest_state(spark: SparkSession, table: str, before_batch: int | None = None) -> DataFrame | None:
-    """The newest state version of an upserted table (optionally older than a batch)."""
-    states = _read_or_none(spark, f"{table}/state")
-    if states is None:
+def latest_state(spark: SparkSession, table: str, before_batch: int | None = None,
+                 buckets: list[int] | None = None) -> DataFrame | None:
+    """The current rows of an upserted table (optionally before a batch, or
+    those of some buckets)."""
+    versions = _read_or_none(spark, f"{table}/versions")
+    if versions is None:
         return None
     if before_batch is not None:
-        states = states.where(F.col("batch_id") < before_batch)
-    newest = states.agg(F.max("batch_id")).first()[0]
-    if newest is None:
+        versions = versions.where(F.col("batch_id") < before_batch)
+    newest = {r["bucket"]: r["batch_id"] for r in versions.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()}
+    newest = {b: v for b, v in newest.items() if buckets is None or b in buckets}  # at most STATE_BUCKETS entries
+    if not newest:
         return None
-    return states.where(F.col("batch_id") == newest).drop("batch_id")
+    current = F.struct("bucket", "batch_id").isin([F.struct(F.lit(b), F.lit(v)) for b, v in newest.items()])
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{table}/state").where(current).drop("batch_id", "bucket")
 
 
 def upsert_batch(spark: SparkSession, events: DataFrame, batch_id: int, table: str,
                  fields: dict = ORDER_UPDATABLE, db: str = "shop", coll: str = "orders") -> None:
     """Apply one micro-batch of change events to the state table at ``table``.
 
-    The applied-event log (``<table>/log``) keeps every distinct event. For the
+    Documents are dealt into ``STATE_BUCKETS`` buckets by their key. The log of
+    applied events (``<table>/log``) keeps every distinct event. For the
     documents this batch touches, the state is recomputed from their whole
     history in ``seq`` order, so late events, repeats and replays all give the
-    same state. Untouched documents carry over from the previous version. The
-    new version goes to ``<table>/state/batch_id=<id>``; updates without a base
-    state go to ``<table>/quarantine/batch_id=<id>``.
+    same state. Only the buckets of these documents are read and written anew,
+    to ``<table>/state/batch_id=<id>``; ``<table>/versions`` names the buckets
+    of every batch. Updates without a base state go to ``<table>/quarantine``.
     """
+    bucket = F.pmod(F.xxhash64("document_key._id"), F.lit(STATE_BUCKETS)).cast("int")
     new = ch.distinct_events(ch.collection_events(events, db, coll)) \
-        .where(F.col("document_key._id").isNotNull())
-    new.write.mode("overwrite").parquet(f"{table}/log/batch_id={batch_id}")
-    log = spark.read.schema(ORDER_CHANGE_SCHEMA + ", batch_id int").parquet(f"{table}/log") \
-        .where(F.col("batch_id") <= batch_id).drop("batch_id")
-    touched = spark.read.parquet(f"{table}/log/batch_id={batch_id}") \
-        .select(F.col("document_key._id").alias("__k")).distinct()
+        .where(F.col("document_key._id").isNotNull()).withColumn("bucket", bucket)
+    new.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/log/batch_id={batch_id}")
+    written = spark.read.schema(ORDER_CHANGE_SCHEMA + ", bucket int").parquet(f"{table}/log/batch_id={batch_id}")
+    buckets = [r[0] for r in written.select("bucket").distinct().collect()]
+    if not buckets:
+        return
+    log = spark.read.schema(ORDER_CHANGE_SCHEMA + ", batch_id int, bucket int").parquet(f"{table}/log") \
+        .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
+    touched = written.select(F.col("document_key._id").alias("__k")).distinct()
     history = log.join(touched, log["document_key._id"] == touched["__k"], "left_semi")
-    history = ch.distinct_events(history)
-    state, quarantine = ch.fold_document_state(history, fields)
-    previous = latest_state(spark, table, before_batch=batch_id)
+    state, quarantine = ch.fold_document_state(ch.distinct_events(history), fields)
+    previous = latest_state(spark, table, before_batch=batch_id, buckets=buckets)
+    own_bucket = F.pmod(F.xxhash64("_id"), F.lit(STATE_BUCKETS)).cast("int")
     if previous is not None:
         kept = previous.join(touched, previous["_id"] == touched["__k"], "left_anti")
         state = kept.unionByName(state)
-    state.write.mode("overwrite").parquet(f"{table}/state/batch_id={batch_id}")
+    state.withColumn("bucket", own_bucket).write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/state/batch_id={batch_id}")
     quarantine.write.mode("overwrite").parquet(f"{table}/quarantine/batch_id={batch_id}")
+    # Written last: until then, readers see the version before.
+    spark.createDataFrame([(b,) for b in buckets], "bucket int").coalesce(1) \
+        .write.mode("overwrite").parquet(f"{table}/versions/batch_id={batch_id}")
 
 
 def upsert_state(spark: SparkSession, source: str, table: str, checkpoint: str, *,
                  available_now: bool = True, max_files_per_trigger: int | None = None,
-                 file_glob: str | None = None,
                  on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
     """Maintain the current ``shop.orders`` documents from the change stream."""
-    stream = read_feed(spark, source, max_files_per_trigger=max_files_per_trigger, file_glob=file_glob)
+    stream = read_feed(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch.sparkSession, batch, batch_id, table)

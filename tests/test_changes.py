@@ -109,7 +109,12 @@ def test_upsert_state_survives_restart_and_late_events(spark, request, which, sc
     pdf = pd.read_parquet(os.path.join(root, "order_changes.parquet"))
     pdf = pdf[(pdf.db_name == "shop") & (pdf.coll_name == "orders")
               & pdf.operation_type.isin(["insert", "update", "replace", "delete"])]
-    want, _ = _replay(pdf)
+    want, quarantined = _replay(pdf)
+    last = max(int(p.rsplit("=", 1)[1]) for p in glob.glob(f"{table}/quarantine/batch_id=*"))
+    aside = {r["_id"] for r in spark.read.parquet(f"{table}/quarantine/batch_id={last}").collect()}
+    touched = {r[0] for r in spark.read.parquet(f"{table}/log/batch_id={last}").select("document_key._id").collect()}
+    keys = {row["_id"]: row["document_key"]["_id"] for row in pdf.to_dict("records") if row["document_key"] is not None}
+    assert aside == {e for e in quarantined if keys[e] in touched}
     assert set(got) == set(want)
     for key, (doc, seq) in want.items():
         row = got[key]
@@ -144,6 +149,60 @@ def test_publish_restart_keeps_every_record_in_key_order(spark, sf001, scratch):
             assert list(g["seq"]) == sorted(g["seq"])
 
 
+def test_streams_read_one_file_or_several(spark, sf001, scratch):
+    root = f"{scratch}/parts"
+    spark.read.parquet(f"{sf001}/order_changes.parquet").repartition(5).write.parquet(f"{root}/order_changes.parquet")
+    for job in (changefeed.watch_order_changes, changefeed.publish_changes, changefeed.apply_order_changes):
+        one, several = job(spark, sf001), job(spark, root)
+        assert one.count() > 0 and {str(r) for r in one.collect()} == {str(r) for r in several.collect()}
+
+
+def test_envelope_is_in_utc_in_any_session(spark, sf001):
+    """Records equal ones built in plain Python, also in a session elsewhere."""
+    def image(doc):
+        if doc is None:
+            return None
+        order = {"orderId": json.loads(doc["order_id"]) if doc["order_id"] is not None else None, "customer": doc["customer"],
+                 "total": None if doc["total"] is None or doc["total"] != doc["total"] else doc["total"], "status": doc["status"],
+                 "createdAt": stamp(doc["created_at"]) if doc["created_at"] is not None else None}
+        return {k: v for k, v in order.items() if v is not None}
+
+    stamp = lambda t: pd.Timestamp(t).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    pdf = pd.read_parquet(os.path.join(sf001, "order_changes.parquet")).drop_duplicates("_id").set_index("_id")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = changefeed.change_envelope(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len(rows) > 1000
+    for r in rows:
+        event, value = pdf.loc[r["_id"]], json.loads(r["value"])
+        assert json.loads(r["key"]) == event["document_key"]
+        assert value["clusterTime"] == stamp(event["cluster_time"]) and value["operationType"] == event["operation_type"]
+        assert value.get("fullDocument") == image(event["full_document"])
+        assert value.get("fullDocumentBeforeChange") == image(event["full_document_before"])
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_history_ends_in_the_current_state(spark, request, which):
+    """Versions equal a replay of the events that stops at each of them."""
+    root = request.getfixturevalue(which)
+    rows = changefeed.order_history(spark, root).collect()
+    ok = {r["_id"] for r in changefeed.validate_change_events(spark, root).where("status = 'ok'").collect()}
+    pdf = pd.read_parquet(os.path.join(root, "order_changes.parquet")).drop_duplicates("_id")
+    pdf = pdf[(pdf.db_name == "shop") & (pdf.coll_name == "orders") & pdf["_id"].isin(ok)].sort_values(["seq", "_id"])
+    events = {key: g for key, g in pdf.groupby(pdf.document_key.map(lambda k: k["_id"]))}
+    _, aside = _replay(pdf)
+    assert {r["event_id"] for r in rows} == set(pdf[pdf.operation_type != "delete"]["_id"]) - aside
+    for r in sorted(rows, key=lambda r: r["event_id"])[:400]:
+        mine = events[r["order_key"]]
+        at = list(mine["_id"]).index(r["event_id"])
+        state = _replay(mine.iloc[:at + 1])[0][r["order_key"]][0]
+        assert (r["order_id"], r["customer"], r["status"]) == (state["order_id"], state["customer"], state["status"])
+        later = [t for e, t in zip(mine["_id"].iloc[at + 1:], mine["cluster_time"].iloc[at + 1:]) if e not in aside]
+        assert (r["valid_to"] is None) == (not later) and (not later or pd.Timestamp(r["valid_to"]) == pd.Timestamp(later[0]).tz_localize(None))
+
+
 def test_watch_keeps_redeliveries_and_drops_replace(spark, sf001, scratch):
     out = changefeed.watch_order_changes(spark, sf001)
     pdf = pd.read_parquet(os.path.join(sf001, "order_changes.parquet"))
