@@ -1,13 +1,10 @@
 """Cosine top-k search: exact (blocked) and approximate (inverted-file index).
 
 Exact search must score every query against every candidate, but it never
-materialises those pairs as rows. Candidates are split into blocks by a hash
-of their id and queries into blocks the same way; each (query block,
-candidate block) cell is one cogroup task that multiplies the two normalised
-matrices with NumPy and keeps each query's local top k. Only
-``blocks x queries x k`` rows leave the tasks, and a window per query keeps the
-global top k. Block counts come from the input sizes, so every task holds a
-bounded number of vectors however large the inputs grow.
+materialises those pairs as rows. The queries, in blocks of bounded size, go to
+the tasks that read the candidates. A task multiplies the two normalised
+matrices with NumPy and keeps each query's local top k; a window per query
+keeps the global top k of what the tasks return.
 
 The approximate path trains cluster centroids (``pyspark.ml`` KMeans with the
 cosine measure), stores every valid vector under its nearest centroid's cell,
@@ -19,6 +16,7 @@ vectors is still spread over many tasks. Scoring reuses the exact kernel.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,9 +26,10 @@ from pyspark.sql import functions as F
 
 from docframe.session import shared_dir
 
-#: Vectors per block for the scoring kernel (float64: 384 values x 20k rows ~ 60 MB).
+#: Scores that a task holds at once (float64: 64 MB).
+SCORES_AT_ONCE = 8_000_000
+#: Vectors in one sub-block of a large index cell.
 DOC_BLOCK_ROWS = 20_000
-QUERY_BLOCK_ROWS = 2_000
 
 #: Largest query set (float64 vectors) that ships with the scoring function to
 #: every task, so candidates are scored where they are read.
@@ -53,13 +52,14 @@ def vector_norm(vec: Column) -> Column:
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
-    mat = np.stack([np.asarray(v, dtype=np.float64) for v in series]) if len(series) else np.zeros((0, 0))
-    norms = np.linalg.norm(mat, axis=1, keepdims=True) if mat.size else np.ones((0, 1))
-    return mat / norms if mat.size else mat
+    width = next((len(v) for v in series if v is not None), 0)
+    mat = np.stack([np.zeros(width) if v is None else np.asarray(v, dtype=np.float64) for v in series]) if len(series) else np.zeros((0, 0))
+    norms = np.linalg.norm(mat, axis=1, keepdims=True)
+    return mat / np.where(norms > 0, norms, 1)
 
 
-def local_topk(queries: pd.DataFrame, docs: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Top ``k`` documents per query by cosine, ties by document id.
+def local_topk(queries: pd.DataFrame, docs: pd.DataFrame, k: int, more: np.ndarray | None = None) -> pd.DataFrame:
+    """Top ``k`` documents per query by cosine, plus ``more`` if given, ties by document id.
 
     Scores are rounded to 1e-12 before ranking so that identical vectors tie
     exactly, whatever the order of floating-point summation.
@@ -69,7 +69,8 @@ def local_topk(queries: pd.DataFrame, docs: pd.DataFrame, k: int) -> pd.DataFram
                              "score": pd.Series([], dtype="float64")})
     qm = _matrix(queries["vec"])
     dm = _matrix(docs["vec"])
-    scores = qm @ dm.T
+    scores = qm @ dm.T if dm.shape[1] else np.zeros((len(qm), len(dm)))
+    scores = scores if more is None else scores + more
     ids = docs["doc_id"].to_numpy()
     order_ids = np.argsort(ids, kind="stable")
     rank_of_id = np.empty(len(ids), dtype=np.int64)
@@ -122,57 +123,68 @@ def _keep_best(hits: pd.DataFrame, k: int) -> pd.DataFrame:
     return keyed.groupby("qid", sort=False).head(k).drop(columns="__key")
 
 
-def _scan_topk(queries: pd.DataFrame, docs: DataFrame, k: int) -> DataFrame:
+def word_shares(queries: pd.Series, docs: pd.Series) -> np.ndarray:
+    """For each query and document, the share of the query's words that the document has."""
+    numbers: dict[str, int] = {}
+    for words in queries:
+        for word in words if words is not None else ():
+            numbers.setdefault(word, len(numbers))
+
+    def marks(rows: pd.Series) -> np.ndarray:
+        found = np.zeros((len(rows), len(numbers)), np.float32)
+        for row, words in enumerate(rows):
+            found[row, [numbers[w] for w in (words if words is not None else ()) if w in numbers]] = 1
+        return found
+
+    asked = marks(queries)
+    return asked @ marks(docs).T / np.maximum(asked.sum(axis=1, keepdims=True), 1)
+
+
+def _scan_topk(queries: pd.DataFrame, docs: DataFrame, k: int, text_weight: float) -> DataFrame:
     """Per task, the top ``k`` of its candidates for every query.
 
-    The task keeps a running best ``k`` per query over its Arrow batches and
-    emits it once, so at most ``queries x k`` rows leave each task.
+    The task keeps a running best ``k`` per query and emits it once, so at most
+    ``queries x k`` rows leave each task. ``SCORES_AT_ONCE`` bounds the scores
+    that are held at a time.
     """
+    rows = max(1, SCORES_AT_ONCE // max(1, len(queries)))
+
     def score(batches):
         best = None
         for batch in batches:
-            if batch.empty:
-                continue
-            local = local_topk(queries, batch, k)
-            best = local if best is None else _keep_best(pd.concat([best, local], ignore_index=True), k)
+            for at in range(0, len(batch), rows):
+                part = batch.iloc[at:at + rows]
+                more = text_weight * word_shares(queries["words"], part["words"]) if text_weight else None
+                local = local_topk(queries, part, k, more)
+                best = local if best is None else _keep_best(pd.concat([best, local], ignore_index=True), k)
         if best is not None and not best.empty:
             yield best
 
-    return docs.select("doc_id", "vec").mapInPandas(score, _HITS_SCHEMA)
+    return docs.mapInPandas(score, _HITS_SCHEMA)
 
 
-def exact_topk(queries: DataFrame, docs: DataFrame, k: int, *,
-               doc_block_rows: int = DOC_BLOCK_ROWS,
-               query_block_rows: int = QUERY_BLOCK_ROWS,
+def exact_topk(queries: DataFrame, docs: DataFrame, k: int, *, text_weight: float = 0.0,
                ship_bytes: int = QUERY_SHIP_BYTES) -> DataFrame:
-    """Exact cosine top-k for every query.
+    """Exact top-k for every query, by cosine.
 
     ``queries``: ``(qid bigint, vec array)``; ``docs``: ``(doc_id string, vec
     array)``; both already restricted to valid vectors. Returns ``(qid, doc_id,
-    score, rank)``.
+    score, rank)``. With a ``text_weight``, both have ``words`` (distinct) too,
+    and the share of the query's words in the document counts that much; then
+    a document's ``vec`` may be null and has cosine 0.
 
-    When the query vectors fit in ``ship_bytes`` (count times width, checked
-    first), they ship with the scoring function and candidates are scored
-    where they are read, with no shuffle of the candidates. Larger query sets
-    are split into blocks and each (query block, candidate block) pair is
-    scored by one cogroup task.
+    The queries are cut into blocks of about ``ship_bytes``. Each block goes
+    with the scoring function to the tasks that read the documents, so the
+    documents are never shuffled and are read once per block.
     """
+    columns = ["vec", "words"] if text_weight else ["vec"]
     stats = queries.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
-    n_queries, width = stats["n"], stats["d"] or 0
-    if n_queries * max(width, 1) * 8 <= ship_bytes:
-        # Bounded by the size check above.
-        shipped = queries.select("qid", "vec").toPandas()
-        return global_topk(_scan_topk(shipped, docs, k), k)
-    n_docs = docs.count()
-    m = _blocks(n_docs, doc_block_rows)
-    q = _blocks(n_queries, query_block_rows)
-    d_keyed = docs.select("doc_id", "vec",
-                          F.pmod(F.xxhash64("doc_id"), F.lit(m)).alias("mb"),
-                          F.explode(F.sequence(F.lit(0), F.lit(q - 1))).alias("qb"))
-    q_keyed = queries.select("qid", "vec",
-                             F.pmod(F.xxhash64("qid"), F.lit(q)).alias("qb"),
-                             F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias("mb"))
-    return global_topk(_cogroup_topk(q_keyed, d_keyed, ["qb", "mb"], k), k)
+    blocks = _blocks(stats["n"] * max(stats["d"] or 0, 1) * 8, max(ship_bytes, 1))
+    hits = []
+    for block in range(blocks):
+        shipped = queries.where(F.pmod(F.xxhash64("qid"), F.lit(blocks)) == block).select("qid", *columns).toPandas()
+        hits.append(_scan_topk(shipped, docs.select("doc_id", *columns), k, text_weight))
+    return global_topk(reduce(DataFrame.unionAll, hits), k)
 
 
 # --- inverted-file index -----------------------------------------------------------

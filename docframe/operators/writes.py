@@ -111,6 +111,10 @@ def insert_documents(target: DataFrame, batch: DataFrame, batch_id: str,
     or earlier in the batch, is rejected. The report has one row per batch
     document: ``report_columns``, ``inserted`` and the final key.
 
+    A batch can be repeated: where a generated id is stored already with the
+    same content, the document counts as inserted and is not stored again. An
+    id that is stored with other content is replaced by one derived from it.
+
     Identical documents are interchangeable, so numbering them in any order
     yields the same set of ids on a retry. The numbering avoids a window per
     document content (one task would hold every copy of a repeated document):
@@ -128,17 +132,22 @@ def insert_documents(target: DataFrame, batch: DataFrame, batch_id: str,
     staged = staged.withColumn("__ordinal", F.col("__pos") - F.col("__first") + 1)
     staged = staged.withColumn(key, F.coalesce(
         F.col(key), stable_object_id(batch_id, F.col("__digest"), F.col("__ordinal"))))
-    existing = target.select(F.col(key).alias("__existing"), F.lit(True).alias("__clash"))
-    staged = staged.join(existing, staged[key] == existing["__existing"], "left")
-    # A generated id equal to a stored one is re-derived once more from itself.
-    staged = staged.withColumn(key, F.when(F.col("__generated") & F.col("__clash").isNotNull(),
-                                           F.substring(F.sha2(F.concat(F.col(key), F.lit("#")), 256), 1, 24))
-                               .otherwise(F.col(key)))
+    stored = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in data_cols])), 256)
+    existing = target.select(F.col(key).alias("__existing"), stored.alias("__stored"))
+    staged = staged.join(existing, staged[key] == existing["__existing"], "left").drop("__existing")
+    taken = F.col("__generated") & (F.col("__stored") != F.col("__digest"))
+    derived = F.substring(F.sha2(F.concat(F.col(key), F.lit("#")), 256), 1, 24)
+    # Rows that keep their id look for one that cannot exist, each for its own.
+    staged = staged.withColumn("__other", F.when(taken, derived).otherwise(F.concat(F.lit("-"), F.col(key))))
+    again = existing.select(F.col("__existing").alias("__other"), F.col("__stored").alias("__stored_again"))
+    staged = staged.join(again, "__other", "left") \
+        .withColumn("__clash", F.when(taken, F.col("__stored_again")).otherwise(F.col("__stored"))) \
+        .withColumn(key, F.when(taken, F.col("__other")).otherwise(F.col(key)))
     # The first copy of a key in the batch wins: smallest (content, ordinal).
     winners = staged.groupBy(key).agg(F.min(F.struct("__digest", "__ordinal")).alias("__win"))
     staged = staged.join(winners, key)
     first = (F.col("__win.__digest") == F.col("__digest")) & (F.col("__win.__ordinal") == F.col("__ordinal"))
     staged = staged.withColumn("inserted", (F.col("__generated") | F.col("__clash").isNull()) & first)
-    accepted = staged.where("inserted").select(*target.columns)
+    accepted = staged.where("inserted and __clash is null").select(*target.columns)
     report = staged.select(*report_columns, "inserted", key)
     return target.unionByName(accepted), report

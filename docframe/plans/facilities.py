@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docframe.operators.lookup import spread_null_key, split_id_list
+from docframe.session import new_version_path
 from docframe.sources.tables import read_collection
 
 #: An ObjectId written as text: exactly 24 hex digits, either case.
-OBJECT_ID_TEXT = "^[0-9a-fA-F]{24}$"
+OBJECT_ID_TEXT = "^[0-9a-fA-F]{24}\\z"
 
 _PLANT_COLS = ("plant_id", "plant", "plant_atlas", "plant_sap")
 
@@ -70,10 +71,20 @@ def _per_facility(resolved: DataFrame) -> DataFrame:
     )
 
 
-def facility_plants_all(spark: SparkSession, root: str, view_name: str | None = "facility_plants_all") -> DataFrame:
+def malformed_plant_ids(facilities: DataFrame) -> DataFrame:
+    """Facilities with the malformed pieces of their plant lists, by position."""
+    bad = facility_pieces(facilities).where(F.col("piece").isNotNull() & to_object_id(F.col("piece")).isNull())
+    return bad.select("facility_id", "position", "piece")
+
+
+def facility_plants_all(spark: SparkSession, root: str, view_name: str | None = "facility_plants_all",
+                        report: str | None = None) -> DataFrame:
     """One row per facility and distinct plant it lists; facilities without a
     resolvable plant keep one row with null plant columns. The result is also
-    registered as a temporary view named ``view_name``."""
+    registered as a temporary view named ``view_name``, and malformed plant ids
+    are written to the table ``report``."""
+    malformed_plant_ids(read_collection(spark, root, "facilities")) \
+        .write.parquet(report or new_version_path(spark, "malformed_plant_ids"))
     grouped = _per_facility(resolved_pieces(read_collection(spark, root, "facilities"),
                                             read_collection(spark, root, "plants")))
     plants = F.array_distinct(F.transform("matches", lambda m: m["p"]))

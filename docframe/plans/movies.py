@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docframe.functions.text import tokens
+from docframe.functions.text import query_terms, tokens
 from docframe.operators import text_search as ts
 from docframe.session import new_version_path
 from docframe.sources.jsonl import read_json_lines
@@ -152,6 +152,15 @@ def _title_search(spark: SparkSession, root: str, query: str, match: str, fuzzy:
     return found.select(*SEARCH_COLUMNS)
 
 
+def text_search_all_fields(spark: SparkSession, root: str, query: str = "war") -> DataFrame:
+    """One row per movie and string field that holds any of the query terms."""
+    docs = movies(spark, root)
+    words = {path: F.flatten(F.transform(F.filter(path, lambda e: e.isNotNull()), tokens)) if is_array else tokens(path)
+             for path, is_array in text_paths(docs)}
+    found = F.array_compact(F.array(*[F.when(F.arrays_overlap(w, query_terms(query)), F.lit(p)) for p, w in words.items()]))
+    return docs.select("_id", F.explode(found).alias("path"), "title", "year", "plot")
+
+
 def search_term(spark: SparkSession, root: str, query: str = "heist",
                 index_path: str | None = None) -> DataFrame:
     """Movies whose title holds the single term ``query``."""

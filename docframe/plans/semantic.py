@@ -33,6 +33,8 @@ def parsed_prompts(prompts: DataFrame, dims: int = DIMS) -> DataFrame:
     numbers.
     """
     parsed = F.from_json("query_vector", "array<double>")
+    # The parser stops after the array, whatever follows it.
+    parsed = F.when(F.col("query_vector").rlike(r"^\s*\[[^\[\]]*\]\s*\z"), parsed)
     finite = F.forall(parsed, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
     status = (F.when(F.col("query_vector").isNull(), "missing")
               .when(parsed.isNull() | ~finite, "unparseable")
@@ -62,9 +64,12 @@ def movie_vector_checks(movies: DataFrame, dims: int = DIMS) -> DataFrame:
                          vs.vector_norm(vec).alias("norm"), status.alias("status"))
 
 
-def validate_movie_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """Presence, dimension and zero-length check of every plot embedding."""
-    return movie_vector_checks(read_collection(spark, root, "movies"))
+def validate_movie_vectors(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Presence, dimension and zero-length check of every plot embedding.
+    Movies that fail it are written to the table ``quarantine``."""
+    checks = movie_vector_checks(read_collection(spark, root, "movies"))
+    checks.where("status <> 'ok'").write.parquet(quarantine or new_version_path(spark, "movie_vectors_quarantine"))
+    return checks
 
 
 def embedding_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -225,33 +230,16 @@ def ann_recall(spark: SparkSession, root: str, k: int = 5, nprobe: int | None =
         (F.col("shared") / F.col("exact_hits")).alias("recall"))
 
 
-def hybrid_search(spark: SparkSession, root: str, k: int = 10, candidates: int = 50,
-                  rrf_k: int = 60) -> DataFrame:
-    """Hybrid ranking per prompt: vector similarity of plots fused with text
-    matches on titles.
+def hybrid_search(spark: SparkSession, root: str, k: int = 10, text_weight: float = 0.5) -> DataFrame:
+    """The ``k`` best movies per prompt by plot and title together.
 
-    Each prompt's ``candidates`` nearest movies by plot are re-ranked by
-    reciprocal-rank fusion of two rankings: the cosine rank and the rank by the
-    number of distinct prompt words found in the title (ties by cosine).
-    ``score`` is ``1/(rrf_k + vector_rank) + 1/(rrf_k + text_rank)``, where
-    movies with no title match get no text term. Work per prompt is bounded
-    by ``candidates``.
+    ``score`` is the cosine of the plot plus ``text_weight`` times the share of
+    the prompt's words that the title holds. Every movie is scored where it is
+    read, those without a valid plot vector by their title alone.
     """
-    hits = exact_hits(spark, root, candidates)
-    prompts = read_collection(spark, root, "prompts").select(
-        F.col("prompt_id").alias("qid"), F.array_distinct(tokens("prompt")).alias("q_terms"))
-    m = read_collection(spark, root, "movies").select(
-        F.col("_id").alias("doc_id"), "title", "year", F.array_distinct(tokens("title")).alias("t_terms"))
-    joined = hits.join(prompts, "qid").join(m, "doc_id")
-    joined = joined.withColumn("text_matches", F.coalesce(F.size(F.array_intersect("q_terms", "t_terms")), F.lit(0)))
-    by_text = Window.partitionBy("qid").orderBy(F.col("text_matches").desc(), F.col("score").desc(),
-                                                F.col("doc_id").asc())
-    joined = joined.withColumn("text_rank", F.when(F.col("text_matches") > 0, F.row_number().over(by_text)))
-    fused = F.lit(1.0) / (rrf_k + F.col("rank")) + F.coalesce(F.lit(1.0) / (rrf_k + F.col("text_rank")), F.lit(0.0))
-    joined = joined.withColumn("hybrid_score", fused)
-    final = Window.partitionBy("qid").orderBy(F.col("hybrid_score").desc(), F.col("doc_id").asc())
-    out = joined.withColumn("position", F.row_number().over(final)).where(F.col("position") <= k)
-    return out.select(F.col("qid").alias("prompt_id"), F.col("position").cast("int").alias("rank"),
-                      F.col("doc_id").alias("_id"), "title", "year", F.col("hybrid_score").alias("score"),
-                      F.col("rank").alias("vector_rank"), F.col("text_rank").cast("int").alias("text_rank"),
-                      F.col("score").alias("cosine"), "text_matches")
+    prompts = read_collection(spark, root, "prompts").select(F.col("prompt_id").alias("qid"), F.array_distinct(tokens("prompt")).alias("words"))
+    m = read_collection(spark, root, "movies")
+    docs = m.select(F.col("_id").alias("doc_id"), F.when(vs.valid_vector(F.col("plot_embedding"), DIMS), F.col("plot_embedding")).alias("vec"),
+                    F.array_distinct(tokens("title")).alias("words"))
+    hits = vs.exact_topk(query_vectors(spark, root).join(prompts, "qid"), docs, k, text_weight=text_weight)
+    return _with_movie_columns(spark, root, hits, ("title", "year"))

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from docframe.session import new_run_id, shared_dir
 from docframe.sources.jsonl import JSON_TIMESTAMP, write_json_lines
@@ -98,6 +99,7 @@ def archive_folders(spark: SparkSession, run: str) -> DataFrame:
 class RestoreResult:
     collections: DataFrame
     summary: DataFrame
+    errors: dict[str, str]
 
 
 def restore_run(spark: SparkSession, run: str, target_root: str, *, drop_existing: bool = True,
@@ -109,8 +111,10 @@ def restore_run(spark: SparkSession, run: str, target_root: str, *, drop_existin
     Each collection is read with its manifest schema in ``FAILFAST`` mode, so a
     corrupt archive fails its database instead of loading partial rows
     silently. With ``drop_existing`` the restored rows replace the collection
-    (a new version holding only them); otherwise they are appended (a new
-    version holding the existing rows plus them). System databases are
+    (a new version holding only them); otherwise they are added to the
+    existing rows (in a new version that holds both), but for documents whose
+    id, the first column, was there before. ``documents`` counts the archive's
+    rows, ``restored`` those added and ``before`` those that were there. System databases are
     skipped. Unless ``skip_indexes``, ``rebuild_indexes(spark, collection,
     restored)`` runs for each restored collection.
     """
@@ -120,8 +124,8 @@ def restore_run(spark: SparkSession, run: str, target_root: str, *, drop_existin
     folders = sorted({(r["database"], r["collection"]) for r in archive_folders(spark, run).collect()}
                      | set(entries))
 
-    def restore_one(db: str, coll: str) -> tuple[str, str, int, bool] | None:
-        """Restore one collection; None when it fails."""
+    def restore_one(db: str, coll: str) -> tuple | str:
+        """Restore one collection; the error's text when it fails."""
         entry = entries.get((db, coll))
         try:
             if entry is None:
@@ -130,39 +134,44 @@ def restore_run(spark: SparkSession, run: str, target_root: str, *, drop_existin
             data = (spark.read.schema(schema).option("mode", "FAILFAST")
                     .option("timestampFormat", JSON_TIMESTAMP).json(f"{run}/{db}/{coll}"))
             target = f"{target_root.rstrip('/')}/{coll}"
-            if not drop_existing:
-                existing = _latest_version(spark, target)
-                if existing is not None:
-                    data = existing.unionByName(data)
+            existing = None if drop_existing else _latest_version(spark, target)
+            count, before = data.count(), 0
+            if existing is not None:
+                # Compared as JSON text, which also orders and joins struct ids.
+                key = F.to_json(F.struct(schema.names[0]))
+                known = existing.select(key.alias("__key")).distinct()
+                data = data.withColumn("__key", key).join(known, "__key", "left_anti").select(*existing.columns)
+                before, data = existing.count(), existing.unionByName(data)
             path = f"{target}/v-{new_run_id()}"
             data.write.parquet(path)
             restored = spark.read.parquet(path)
-            count = restored.count()
+            added = restored.count() - before
             if not skip_indexes and rebuild_indexes is not None:
                 rebuild_indexes(spark, coll, restored)
-            return db, coll, count, count == entry["documents"]
-        except Exception:
-            return None
+            return db, coll, count, count == entry["documents"], added, before
+        except Exception as error:  # one failing database must not stop the others
+            return f"{coll}: {error}"
 
     work = [(db, coll) for db, coll in folders if db not in SYSTEM_DATABASES]
     # Collections are independent jobs; a few run at once so small ones do not
     # leave the cluster idle.
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         outcomes = list(pool.map(lambda dc: restore_one(*dc), work))
-    coll_rows, db_state = [], {}
+    coll_rows, db_state, errors = [], {}, {}
     for db, _ in folders:
         if db in SYSTEM_DATABASES:
             db_state[db] = "SKIPPED"
     for (db, _), outcome in zip(work, outcomes):
-        if outcome is None:
+        if isinstance(outcome, str):
             db_state[db] = "FAILED"
+            errors[db] = outcome
         else:
             coll_rows.append(outcome)
             db_state.setdefault(db, "OK")
     collections = spark.createDataFrame(
-        coll_rows, "database string, collection string, documents bigint, matches_manifest boolean")
+        coll_rows, "database string, collection string, documents bigint, matches_manifest boolean, restored bigint, before bigint")
     totals = {}
-    for db, _, n, _ in coll_rows:
+    for db, _, n, *_ in coll_rows:
         totals[db] = totals.get(db, 0) + n
     summary_rows = []
     for db, state in sorted(db_state.items()):
@@ -173,16 +182,18 @@ def restore_run(spark: SparkSession, run: str, target_root: str, *, drop_existin
         else:
             summary_rows.append((db, totals.get(db, 0), "No", "OK"))
     summary = spark.createDataFrame(summary_rows, "database string, documents bigint, restore_errors string, status string")
-    return RestoreResult(collections, summary)
+    return RestoreResult(collections, summary, errors)
 
 
 def _latest_version(spark: SparkSession, collection_folder: str) -> DataFrame | None:
-    """Newest ``v-*`` version under a collection folder, or None."""
+    """Newest ``v-*`` version under a collection folder, or None if there is none."""
     try:
         versions = spark.read.format("binaryFile").load(f"{collection_folder}/v-*/").select("path")
         newest = versions.select(F.regexp_extract("path", r"(.*/v-[^/]+)/", 1).alias("v")) \
             .agg(F.max("v")).first()[0]
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return spark.read.parquet(newest) if newest else None
 

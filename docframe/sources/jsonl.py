@@ -20,17 +20,20 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str)
     """Parse JSON Lines under ``path`` with ``schema``.
 
     Returns ``(documents, rejected)``. A line is a document when it parses as
-    a JSON object; every other non-blank line (truncated JSON, plain text, a
-    bare array or scalar) goes to ``rejected`` as ``raw_line``. Blank lines
-    are skipped. Fields missing from a line read as null.
+    a JSON object whose fields have the declared types; every other line
+    (truncated JSON, plain text, a bare array or scalar, a blank line) goes to
+    ``rejected`` as ``raw_line``. Fields missing from a line read as null.
     """
     declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    lines = spark.read.text(path).where(F.trim("value") != "")
+    lines = spark.read.text(path)
     is_object = F.coalesce(F.schema_of_variant(F.try_parse_json("value")).startswith("OBJECT"), F.lit(False))
     lines = lines.withColumn("__object", is_object)
-    doc = F.from_json("value", declared, {"timestampFormat": JSON_TIMESTAMP})
-    documents = lines.where("__object").select(doc.alias("d")).select("d.*")
-    rejected = lines.where(~F.col("__object")).select(F.col("value").alias("raw_line"))
+    checked = T.StructType([*declared.fields, T.StructField("__malformed", T.StringType())])
+    doc = F.from_json("value", checked, {"timestampFormat": JSON_TIMESTAMP, "columnNameOfCorruptRecord": "__malformed"})
+    lines = lines.withColumn("d", F.when(F.col("__object"), doc))
+    valid = F.col("__object") & F.col("d.__malformed").isNull()
+    documents = lines.where(valid).select("d.*").drop("__malformed")
+    rejected = lines.where(~valid).select(F.col("value").alias("raw_line"))
     return documents, rejected
 
 

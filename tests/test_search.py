@@ -104,3 +104,18 @@ def test_index_search_equals_scan(spark, request, scratch, which, search, query)
     scan = sorted(r["_id"] for r in search(spark, root, query).collect())
     indexed = sorted(r["_id"] for r in search(spark, root, query, index_path=index_path).collect())
     assert indexed == scan
+
+
+@pytest.mark.parametrize("which, query", [("sf001", "Heist zu"), ("odd_dir", "war the"), ("sf001", "!")])
+def test_search_in_every_text_field(spark, request, which, query):
+    root, terms = request.getfixturevalue(which), set(py_tokens(query))
+    want = set()
+    for m in spark.read.parquet(f"{root}/movies.parquet").drop("plot_embedding").collect():
+        for path in ("title", "plot", "fullplot", "genres"):
+            texts = m[path] if path == "genres" else [m[path]]
+            if any(terms & set(py_tokens(t) or ()) for t in texts or ()):
+                want.add((m["_id"], path))
+    rows = movies.text_search_all_fields(spark, root, query)
+    assert {(r["_id"], r["path"]) for r in rows.collect()} == want
+    titles_only = rows.where("path = 'title'").select("_id", "title", "year", "plot")
+    assert sorted(map(str, titles_only.collect())) == sorted(map(str, movies.search_any(spark, root, query).select("_id", "title", "year", "plot").collect()))

@@ -32,9 +32,8 @@ def frames(spark, queries, docs):
     return q, d
 
 
-@pytest.mark.parametrize("ship_bytes", [0, vs.QUERY_SHIP_BYTES])
-@pytest.mark.parametrize("k,doc_rows,query_rows", [(5, 20_000, 2_000), (3, 7, 4), (50, 13, 5)])
-def test_exact_topk_matches_brute_force(spark, k, doc_rows, query_rows, ship_bytes):
+@pytest.mark.parametrize("k, ship_bytes", [(5, vs.QUERY_SHIP_BYTES), (3, 200), (50, 200)])
+def test_exact_topk_matches_brute_force(spark, k, ship_bytes):
     rng = np.random.default_rng(3)
     docs = {f"d{i:03d}": rng.normal(size=8).astype(np.float32) for i in range(40)}
     docs["dup1"] = docs["d001"].copy()     # identical vectors tie; id breaks the tie
@@ -42,8 +41,7 @@ def test_exact_topk_matches_brute_force(spark, k, doc_rows, query_rows, ship_byt
     queries = {i: rng.normal(size=8).astype(np.float32) for i in range(9)}
     queries[100] = docs["d001"].copy()
     q, d = frames(spark, queries, docs)
-    got = vs.exact_topk(q, d, k, doc_block_rows=doc_rows, query_block_rows=query_rows,
-                        ship_bytes=ship_bytes).collect()
+    got = vs.exact_topk(q, d, k, ship_bytes=ship_bytes).collect()
     want = brute_topk({k_: v.astype(np.float64) for k_, v in queries.items()},
                       {k_: v.astype(np.float64) for k_, v in docs.items()}, k)
     by_q = {}
@@ -187,6 +185,25 @@ def test_hybrid_ranks_are_a_permutation_per_prompt(spark, sf001):
         assert scores == sorted(scores, reverse=True)
 
 
+def test_hybrid_finds_a_title_whose_plot_is_distant(spark, sf001, scratch):
+    """A movie that holds every prompt word in its title wins over near plots."""
+    movies, prompts = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("movies", "prompts"))
+    vector = semantic.query_vectors(spark, sf001).orderBy("qid").first()
+    prompt = prompts.where(F.col("prompt_id") == vector["qid"]).first()
+    far = movies.limit(1).withColumn("_id", F.lit("f" * 24)).withColumn("title", F.lit(prompt["prompt"].upper())) \
+        .withColumn("plot_embedding", F.lit([-x for x in vector["vec"]]).cast("array<float>"))
+    movies.unionByName(far).write.parquet(f"{scratch}/movies.parquet")
+    prompts.write.parquet(f"{scratch}/prompts.parquet")
+    rows = semantic.hybrid_search(spark, scratch, 5, text_weight=3.0).where(F.col("prompt_id") == vector["qid"]).collect()
+    assert "f" * 24 in {r["_id"] for r in rows}
+
+
+def test_vector_text_is_read_to_its_end(spark):
+    good = "[" + ",".join(["1.5E-002"] * 384) + "]"
+    rows = spark.createDataFrame([(1, "p", good), (2, "p", good + " tail"), (3, "p", "[1]"), (4, "p", None)], "prompt_id long, prompt string, query_vector string")
+    assert [r["status"] for r in semantic.parsed_prompts(rows).orderBy("prompt_id").collect()] == ["ok", "unparseable", "bad_dimension", "missing"]
+
+
 def test_ann_recall_report(spark, sf001):
     k = 5
     report = {r["prompt_id"]: r for r in semantic.ann_recall(spark, sf001, k).collect()}

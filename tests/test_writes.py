@@ -66,6 +66,16 @@ def test_generated_id_never_equals_a_stored_one(spark, target, batch):
     assert len(ids) == len(set(ids))
 
 
+def test_repeated_batch_is_stored_once(spark, target, batch):
+    stored, ids = target, []
+    for _ in range(3):
+        collection, report = insert_documents(stored, batch, "b1", report_columns=["pk"])
+        ids.append(sorted((r["pk"], r["_id"]) for r in report.collect()))
+        stored = spark.createDataFrame(collection.collect(), DOCS)
+    assert ids[0] == ids[1] == ids[2]
+    assert stored.count() == stored.select("_id").distinct().count() == 3 + 1 + 4
+
+
 def test_merge_overlays_source_fields(spark, target):
     source = spark.createDataFrame([("a", "DONE", None), ("c", None, 7.5)], "_id string, status string, total double")
     out = {r["_id"]: r.asDict() for r in merge_into(target, source).collect()}
