@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -31,6 +31,8 @@ PASSAGE_BYTES = 50
 GRAM_BYTES = 16
 #: Suffixes that are sorted together; those of one k-gram go on into the next block.
 BLOCK_SUFFIXES = 1 << 19
+#: More than the windows of a run.
+RUN_STEP = 1 << 12
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -54,17 +56,18 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -
 
 
 def _runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    """``gram`` (hash), ``doc_id``, ``start`` and ``windows`` of every run."""
+    """``gram`` (hash), ``doc_id`` and ``run`` of every run: its start, times
+    ``RUN_STEP``, plus its windows. One number takes less room in the shuffle."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, offsets, data in text_chunks(batch.column(1)):
                 text, start, windows, grams = window_runs(data, offsets, length, gram)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(grams.view(np.int64)), pa.array(ids[row + text]), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))],
-                    ["gram", "doc_id", "start", "windows"])
+                    pa.array(grams.view(np.int64)), pa.array(ids[row + text]), pa.array(start * RUN_STEP + windows)],
+                    ["gram", "doc_id", "run"])
 
-    return docs.where("doc_id is not null").mapInArrow(found, "gram long, doc_id long, start int, windows int")
+    return docs.mapInArrow(found, "gram long, doc_id long, run long")
 
 
 def copied_suffixes(suffixes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,22 +137,23 @@ def remove_repeated_text(docs: DataFrame, length: int = PASSAGE_BYTES, gram: int
     """``doc_id``, ``n_bytes``, ``kept`` (the remaining UTF-8 bytes) and
     ``removed`` (spans of bytes, none touching another) for every row of ``docs``.
 
-    Documents are compared in the order of ``doc_id``. Rows with one id never
+    Documents are compared in the order of ``doc_id``, a bigint. Rows with one id never
     remove each other's text; a row without id keeps all of its own and removes
     nothing. Null and empty texts stay empty. Other columns are ignored; an
     empty table gives no rows.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    read = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    runs = _runs(read, length, gram)
-    shared = runs.groupBy("gram").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("gram")
-    marks = runs.join(shared, "gram", "left_semi").groupBy("doc_id").agg(F.collect_set(F.struct("gram", "start", "windows")).alias("marks"))
-
-    # Both joins deal the texts out by id, so Spark does that once.
-    marked = read.join(marks, "doc_id", "left").where("marks is not null") \
-        .select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.explode("marks").alias("m"))
-    suffixes = marked.select("m.gram", "doc_id", "text_hash", "m.start", F.expr(f"substring(text, m.start + 1, m.windows + {length - 1})").alias("bytes")) \
+    read = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    named, same_gram = read.where("doc_id is not null"), Window.partitionBy("gram")
+    marks = _runs(named, length, gram).withColumns({"first": F.min("doc_id").over(same_gram), "last": F.max("doc_id").over(same_gram)}) \
+        .where("first < last").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "run")).alias("marks"))
+
+    # Both joins deal the same rows out by id, so Spark does that once.
+    marked = named.join(marks, "doc_id").select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.explode("marks").alias("m")) \
+        .withColumn("start", F.floor(F.col("m.run") / RUN_STEP).cast("int"))
+    suffixes = marked.select("m.gram", "doc_id", "text_hash", "start",
+                             F.expr(f"substring(text, start + 1, int(m.run % {RUN_STEP}) + {length - 1})").alias("bytes")) \
         .where(F.octet_length("bytes") >= length)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spans = suffixes.repartition(partitions, "gram").sortWithinPartitions("gram", "doc_id") \
@@ -157,7 +161,8 @@ def remove_repeated_text(docs: DataFrame, length: int = PASSAGE_BYTES, gram: int
         .groupBy("doc_id").agg(F.collect_set(F.struct("text_hash", "start", "end")).alias("spans"))
     own = F.transform(F.filter("spans", lambda s: s["text_hash"] == F.xxhash64("text")), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
     cut = arrow_udf(_cut, "kept binary, removed array<struct<start: int, end: int>>").asNondeterministic()
-    return read.join(spans, "doc_id", "left").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut("text", own).alias("c")) \
+    unnamed = read.where("doc_id is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return named.join(spans, "doc_id", "left").unionByName(unnamed).select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", own).alias("c")) \
         .select("doc_id", "n_bytes", "c.kept", "c.removed")
 
 
