@@ -259,13 +259,18 @@ def build_ivf_index(docs: DataFrame, *, n_cells: int | None = None, seed: int =
     n = docs.count()
     cells = n_cells or default_cells(n)
     centroids = train_centroids(docs, min(cells, max(1, n)), seed=seed)
-    assigned = docs.withColumn("cell", F.get(nearest_cells(F.col("vec"), centroids, 1), 0))
+    return index_rows(docs.withColumn("cell", F.get(nearest_cells(F.col("vec"), centroids, 1), 0)), block_rows), centroids
+
+
+def index_rows(assigned: DataFrame, block_rows: int = DOC_BLOCK_ROWS) -> DataFrame:
+    """Index rows of ``(doc_id, vec, cell)``: cells larger than ``block_rows``
+    are split into sub-blocks by a hash of the id."""
     sizes = assigned.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
     sizes = sizes.withColumn("subs", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows))).cast("int"))
     # One row per cell: bounded by the number of cells.
     index = assigned.join(F.broadcast(sizes.select("cell", "subs")), "cell")
     index = index.withColumn("sub", F.pmod(F.xxhash64("doc_id"), F.col("subs")).cast("int"))
-    return index.select("cell", "sub", "subs", "doc_id", "vec"), centroids
+    return index.select("cell", "sub", "subs", "doc_id", "vec")
 
 
 def ann_topk(queries: DataFrame, index: DataFrame, centroids: np.ndarray, k: int,

@@ -154,13 +154,40 @@ def write_vector_index(docs: DataFrame, path: str, n_cells: int | None = None) -
     its cell (``partitionBy("cell")``) and the centroids beside it."""
     spark = docs.sparkSession
     index, centroids = vs.build_ivf_index(docs, n_cells=n_cells)
-    index.write.partitionBy("cell").parquet(f"{path}/vectors")
+    _write_cells(index, path)
     # One row per cell: bounded by the number of cells.
     spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centroids)],
                           "cell int, centroid array<double>").write.parquet(f"{path}/centroids")
     return spark.read.parquet(f"{path}/vectors")
 
 
+def _write_cells(index: DataFrame, path: str) -> None:
+    """Store index rows by cell, each cell's sub-block in one file."""
+    index.repartition("cell", "sub").write.partitionBy("cell").parquet(f"{path}/vectors")
+
+
+def refresh_vector_index(index_path: str, docs: DataFrame, new_path: str) -> str:
+    """Bring a stored index in step with ``docs`` (``doc_id, vec``) as a new
+    version at ``new_path``; returns the path of the current version.
+
+    The centroids stay. Only added and changed vectors are assigned to a cell;
+    vectors that ``docs`` lacks go. Without any difference nothing is written.
+    """
+    spark = docs.sparkSession
+    stored = spark.read.parquet(f"{index_path}/vectors").select("doc_id", "cell", F.col("vec").alias("__old"))
+    both = docs.join(stored, "doc_id", "full")
+    same = F.coalesce(F.col("vec") == F.col("__old"), F.lit(False))
+    if both.where(~same).isEmpty():
+        return index_path
+    centroids = load_centroids(spark, index_path)
+    kept = both.where(same).select("doc_id", "vec", "cell")
+    moved = both.where(~same & F.col("vec").isNotNull()).select("doc_id", "vec") \
+        .withColumn("cell", F.get(vs.nearest_cells(F.col("vec"), centroids, 1), 0))
+    _write_cells(vs.index_rows(kept.unionByName(moved)), new_path)
+    spark.read.parquet(f"{index_path}/centroids").write.parquet(f"{new_path}/centroids")
+    return new_path
+
+
 def valid_plot_vectors(movies: DataFrame) -> DataFrame:
     """``(doc_id, vec)`` of movies whose plot embedding is valid."""
     return movies.where(vs.valid_vector(F.col("plot_embedding"), DIMS)) \
@@ -188,26 +215,27 @@ def load_centroids(spark: SparkSession, index_path: str):
 
 
 def ann_hits(spark: SparkSession, root: str, k: int, nprobe: int | None = None,
-             n_cells: int | None = None) -> DataFrame:
+             n_cells: int | None = None, index_path: str | None = None) -> DataFrame:
     """``(qid, doc_id, score, rank)`` of the approximate top-k per prompt.
 
-    The index is built and stored first; each prompt then scans only the
-    cells of its ``nprobe`` nearest centroids (by default a quarter of the
+    The index stored at ``index_path`` is searched; without one, an index is
+    built and stored first. Each prompt scans only the cells of its ``nprobe`` nearest centroids (by default a quarter of the
     cells, at least eight). Prompts whose probed cells hold fewer than k
     vectors are answered by the exact search.
     """
-    path = new_version_path(spark, "movies_vector_index")
-    index = build_vector_index(spark, root, n_cells=n_cells, index_path=path)
+    path = index_path or new_version_path(spark, "movies_vector_index")
+    index = spark.read.parquet(f"{path}/vectors") if index_path else build_vector_index(spark, root, n_cells=n_cells, index_path=path)
     centroids = load_centroids(spark, path)
     probe = nprobe or max(8, len(centroids) // 4)
     return vs.ann_topk(query_vectors(spark, root), index, centroids, k, probe,
-                       docs=candidate_vectors(spark, root))
+                       docs=index.select("doc_id", "vec"))
 
 
 def vector_search_ann(spark: SparkSession, root: str, k: int = 5, nprobe: int | None = None,
-                      n_cells: int | None = None) -> DataFrame:
-    """Approximate top-k per prompt through the inverted-file index."""
-    return _with_movie_columns(spark, root, ann_hits(spark, root, k, nprobe, n_cells))
+                      n_cells: int | None = None, index_path: str | None = None) -> DataFrame:
+    """Approximate top-k per prompt through the inverted-file index, the one
+    stored at ``index_path`` if given."""
+    return _with_movie_columns(spark, root, ann_hits(spark, root, k, nprobe, n_cells, index_path))
 
 
 def ann_recall(spark: SparkSession, root: str, k: int = 5, nprobe: int | None = None,
