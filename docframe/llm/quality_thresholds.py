@@ -119,13 +119,13 @@ def certified_cutoffs(good: DataFrame, rules: list[str], max_rejection: float =
     """
     above = [F.count_if(F.col(r) > c).alias(f"{r}:{k}") for r in rules for k, c in enumerate(cutoffs)]
     counts = good.groupBy("stratum").agg(F.count("*").alias("n"), *above)
-    strata = counts.agg(F.count("*").alias("strata"))  # one row
-    tests = counts.crossJoin(F.broadcast(strata)).select("stratum", "n", "strata", F.explode(F.array(*[
+    strata = max(1, good.select("stratum").distinct().count())
+    tests = counts.select("stratum", "n", F.explode(F.array(*[
         F.struct(F.lit(r).alias("rule"), F.lit(k).alias("k"), F.lit(c).alias("cutoff"), F.col(f"`{r}:{k}`").alias("hits"))
-        for r in rules for k, c in enumerate(cutoffs)])).alias("t")).select("stratum", "n", "strata", "t.*")
+        for r in rules for k, c in enumerate(cutoffs)])).alias("t")).select("stratum", "n", "t.*")
     chance = binomial_tail(F.col("hits"), F.col("n"), max_rejection / len(rules))
     in_order = Window.partitionBy("stratum", "rule").orderBy("k")
-    passed = tests.withColumn("proven", F.min((chance <= error_level / len(rules) / F.col("strata")).cast("int")).over(in_order))
+    passed = tests.withColumn("proven", F.min((chance <= error_level / len(rules) / strata).cast("int")).over(in_order))
     return passed.where("proven = 1").groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")) \
         .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 

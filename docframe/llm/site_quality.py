@@ -67,19 +67,21 @@ def _logit(share: Column | float) -> Column:
     return F.greatest(F.lit(-LARGEST_LOGIT), F.least(F.lit(LARGEST_LOGIT), F.log(share / (1 - share))))
 
 
-def shrinkage(groups: DataFrame, within: str) -> DataFrame:
-    """One row: the ``strength`` of the level above as a number of documents.
+def shrinkage(groups: DataFrame, within: Column | str) -> float:
+    """How many documents the level above counts for.
 
     ``groups`` has per group ``n`` documents with the sums ``s`` of their
-    values and ``ss`` of the squares, and the mean ``within`` of the level above.
+    values and ``ss`` of the squares; ``within`` is the mean of the level above.
     """
+    within = F.col(within) if isinstance(within, str) else within
     total = groups.agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("nn"), F.count("*").alias("groups"),
         F.sum(F.col("ss") - F.col("s") * F.col("s") / F.col("n")).alias("inner"),
-        F.sum(F.col("n") * F.pow(F.col("s") / F.col("n") - F.col(within), 2)).alias("outer"))
+        F.sum(F.col("n") * F.pow(F.col("s") / F.col("n") - within, 2)).alias("outer"))
     variance = F.greatest(F.col("inner") / F.greatest(F.col("n") - F.col("groups"), F.lit(1)), F.lit(1e-9))
     between = (F.col("outer") - F.col("groups") * variance) / F.col("n")
-    return total.select(F.greatest(F.lit(1.0), F.least(F.lit(1e6), variance / F.greatest(between, F.lit(1e-12)))).alias("strength"))
+    strength = total.select(F.greatest(F.lit(1.0), F.least(F.lit(1e6), variance / F.greatest(between, F.lit(1e-12))))).first()[0]
+    return 1.0 if strength is None else strength
 
 
 def site_posteriors(docs: DataFrame, labels: DataFrame, host: str = "source", section: str = "lang") -> DataFrame:
@@ -101,16 +103,16 @@ def site_posteriors(docs: DataFrame, labels: DataFrame, host: str = "source", se
     model, share = trained
     rows = model.transform(_hashed(read)).select("doc_id", "host", "section", vector_to_array("probability")[1].alias("p")).checkpoint()
 
-    sections = rows.groupBy("host", "section").agg(F.count("*").alias("n"), F.sum("p").alias("s"), F.sum(F.col("p") * F.col("p")).alias("ss"))
-    hosts = sections.groupBy("host").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss")) \
-        .crossJoin(F.broadcast(sections.agg((F.sum("s") / F.sum("n")).alias("global"))))  # one row
-    hosts = hosts.crossJoin(F.broadcast(shrinkage(hosts, "global"))) \
-        .select("host", ((F.col("s") + F.col("strength") * F.col("global")) / (F.col("n") + F.col("strength"))).alias("host_prior"))
-    sections = sections.join(hosts, "host")
-    sections = sections.crossJoin(F.broadcast(shrinkage(sections, "host_prior"))).select("host", "section", "n", "s", "host_prior", "strength").checkpoint()
+    sections = rows.groupBy("host", "section").agg(F.count("*").alias("n"), F.sum("p").alias("s"), F.sum(F.col("p") * F.col("p")).alias("ss")).checkpoint()
+    hosts = sections.groupBy("host").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"))
+    overall = sections.agg(F.sum("s") / F.sum("n")).first()[0] or share
+    strength = shrinkage(hosts, F.lit(overall))
+    hosts = hosts.select("host", ((F.col("s") + strength * overall) / (F.col("n") + strength)).alias("host_prior"))
+    sections = sections.join(hosts, "host").select("host", "section", "n", "s", "ss", "host_prior").checkpoint()
+    strength = shrinkage(sections, "host_prior")
 
-    evidence, others = _logit(F.col("p")) - _logit(share), F.col("n") - 1 + F.col("strength")
-    prior = (F.col("s") - F.col("p") + F.col("strength") * F.col("host_prior")) / others
+    evidence = _logit(F.col("p")) - _logit(share)
+    prior = (F.col("s") - F.col("p") + strength * F.col("host_prior")) / (F.col("n") - 1 + strength)
     return rows.join(sections, ["host", "section"]).select("doc_id", evidence.alias("evidence"), "host_prior", prior.alias("prior")) \
         .withColumn("score", 1 / (1 + F.exp(-F.col("evidence") - _logit(F.col("prior")))))
 

@@ -36,5 +36,5 @@ def test_sites_move_documents_with_weak_evidence(spark):
 def test_shrinkage_follows_the_variance_between_groups(spark):
     alike = [(100, 50.0 + i % 2, 30.0, 0.5) for i in range(20)]
     apart = [(100, 90.0 if i % 2 else 10.0, 82.0 if i % 2 else 2.0, 0.5) for i in range(20)]
-    strength = [shrinkage(spark.createDataFrame(g, "n long, s double, ss double, above double"), "above").first()[0] for g in (alike, apart)]
+    strength = [shrinkage(spark.createDataFrame(g, "n long, s double, ss double, above double"), "above") for g in (alike, apart)]
     assert strength[0] > 1000 and strength[1] < 2
