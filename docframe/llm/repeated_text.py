@@ -31,13 +31,12 @@ PASSAGE_BYTES = 50
 GRAM_BYTES = 16
 #: Suffixes that are sorted together; those of one k-gram go on into the next block.
 BLOCK_SUFFIXES = 1 << 19
-#: More than the windows of a run.
-RUN_STEP = 1 << 12
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with one least k-gram: the text of each run,
-    its first window's start in the text, its windows, and the k-gram's hash."""
+    its first window's start in the text, its windows, how far after that start
+    the k-gram begins, and the k-gram's hash."""
     width = length - gram + 1
     starts = np.arange(max(0, len(data) - gram + 1))
     least, at = span_hashes(data, starts, starts + gram), starts
@@ -52,19 +51,20 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -
     inside = windows + length <= offsets[text + 1]
     least, at, windows, text = least[:len(windows)][inside], at[:len(windows)][inside], windows[inside], text[inside]
     begins = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1]) | (text[1:] != text[:-1])))) if len(at) else np.zeros(0, np.int64)
-    return text[begins], windows[begins] - offsets[text[begins]], np.diff(np.append(begins, len(at))), least[begins]
+    return text[begins], windows[begins] - offsets[text[begins]], np.diff(np.append(begins, len(at))), (at - windows)[begins], least[begins]
 
 
 def _runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    """``gram`` (hash), ``doc_id`` and ``run`` of every run: its start, times
-    ``RUN_STEP``, plus its windows. One number takes less room in the shuffle."""
+    """``gram`` (hash), ``doc_id`` and ``run`` of every run. ``run`` is one number,
+    since that takes less room in the shuffle: start, windows and the place of
+    the k-gram, as digits to the base ``length``."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, offsets, data in text_chunks(batch.column(1)):
-                text, start, windows, grams = window_runs(data, offsets, length, gram)
+                text, start, windows, place, grams = window_runs(data, offsets, length, gram)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(grams.view(np.int64)), pa.array(ids[row + text]), pa.array(start * RUN_STEP + windows)],
+                    pa.array(grams.view(np.int64)), pa.array(ids[row + text]), pa.array((start * length + windows) * length + place)],
                     ["gram", "doc_id", "run"])
 
     return docs.mapInArrow(found, "gram long, doc_id long, run long")
@@ -147,19 +147,20 @@ def remove_repeated_text(docs: DataFrame, length: int = PASSAGE_BYTES, gram: int
     read = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     named, same_gram = read.where("doc_id is not null"), Window.partitionBy("gram")
     marks = _runs(named, length, gram).withColumns({"first": F.min("doc_id").over(same_gram), "last": F.max("doc_id").over(same_gram)}) \
-        .where("first < last").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "run")).alias("marks"))
+        .where("first < last").groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
     # Both joins deal the same rows out by id, so Spark does that once.
-    marked = named.join(marks, "doc_id").select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.explode("marks").alias("m")) \
-        .withColumn("start", F.floor(F.col("m.run") / RUN_STEP).cast("int"))
-    suffixes = marked.select("m.gram", "doc_id", "text_hash", "start",
-                             F.expr(f"substring(text, start + 1, int(m.run % {RUN_STEP}) + {length - 1})").alias("bytes")) \
+    marked = named.join(marks, "doc_id").select("doc_id", "text", F.hash("text").alias("text_hash"), F.explode("runs").alias("run")) \
+        .withColumn("start", F.expr(f"int(run div {length * length})"))
+    # A short hash is enough to bring equal k-grams together.
+    suffixes = marked.select(F.expr(f"hash(substring(text, start + 1 + int(run % {length}), {gram}))").alias("gram"), "doc_id", "text_hash", "start",
+                             F.expr(f"substring(text, start + 1, int(run div {length} % {length}) + {length - 1})").alias("bytes")) \
         .where(F.octet_length("bytes") >= length)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spans = suffixes.repartition(partitions, "gram").sortWithinPartitions("gram", "doc_id") \
-        .mapInPandas(_copied(length), "doc_id long, text_hash long, start int, end int") \
+        .mapInPandas(_copied(length), "doc_id long, text_hash int, start int, end int") \
         .groupBy("doc_id").agg(F.collect_set(F.struct("text_hash", "start", "end")).alias("spans"))
-    own = F.transform(F.filter("spans", lambda s: s["text_hash"] == F.xxhash64("text")), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    own = F.transform(F.filter("spans", lambda s: s["text_hash"] == F.hash("text")), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
     cut = arrow_udf(_cut, "kept binary, removed array<struct<start: int, end: int>>").asNondeterministic()
     unnamed = read.where("doc_id is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
     return named.join(spans, "doc_id", "left").unionByName(unnamed).select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", own).alias("c")) \
