@@ -4,13 +4,17 @@ restore of an export run with its per-collection and per-database reports."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docframe.plans.movies import write_text_index
 from docframe.plans.semantic import valid_plot_vectors, write_vector_index
 from docframe.session import new_run_id, new_version_path, shared_dir
 from docframe.sources.archive import RestoreResult, export_databases, restore_run
+from docframe.sources.jsonl import JSON_TIMESTAMP
+from docframe.sources.tables import DATABASES, read_collection
 
 
 def export_collections(spark: SparkSession, root: str, databases: str | Sequence[str] = "all",
@@ -35,3 +39,52 @@ def restore_export(spark: SparkSession, run: str, target_root: str | None = None
     target = target_root or f"{shared_dir(spark)}/restored/{new_run_id()}"
     return restore_run(spark, run, target, drop_existing=drop_existing, skip_indexes=skip_indexes,
                        rebuild_indexes=rebuild_search_indexes)
+
+
+def unmatched_documents(source: DataFrame, target: DataFrame) -> DataFrame:
+    """``digest``, ``missing`` and ``unexpected``: how many more copies of a
+    document the source has than the target, and the other way round.
+
+    Documents are equal when all their fields are, nulls included. Copies are
+    counted where they are read, so a document stored a million times costs
+    one row per task.
+    """
+    def counted(docs: DataFrame, name: str) -> DataFrame:
+        return docs.groupBy(document_digest(docs).alias("digest")).agg(F.count("*").alias(name))
+
+    both = counted(source, "s").join(counted(target, "t"), "digest", "full").na.fill(0, ["s", "t"])
+    return both.where("s <> t").select("digest", F.greatest(F.col("s") - F.col("t"), F.lit(0)).alias("missing"),
+                                       F.greatest(F.col("t") - F.col("s"), F.lit(0)).alias("unexpected"))
+
+
+def document_digest(docs: DataFrame) -> Column:
+    """SHA-256 of a whole document, null fields and the order of fields included."""
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns]),
+                            {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP}), 256)
+
+
+def check_migration(spark: SparkSession, source_root: str, target_root: str,
+                    catalog: dict[str, tuple[str, ...]] = DATABASES, report: str | None = None) -> DataFrame:
+    """Compare every collection under ``target_root`` with its source: one row
+    per collection with the documents missing and unexpected there.
+
+    The documents themselves are written to ``<report>/missing/<collection>``
+    and ``<report>/unexpected/<collection>``, with the number of ``copies``.
+    """
+    report = report or new_version_path(spark, "migration_check")
+
+    def check(database: str, collection: str) -> tuple:
+        sides = {"missing": read_collection(spark, source_root, collection), "unexpected": read_collection(spark, target_root, collection)}
+        found = unmatched_documents(sides["missing"], sides["unexpected"]).checkpoint()
+        for side, docs in sides.items():
+            copies = found.where(F.col(side) > 0).select("digest", F.col(side).alias("copies"))
+            docs.withColumn("digest", document_digest(docs)).join(copies, "digest").dropDuplicates(["digest"]).drop("digest") \
+                .write.parquet(f"{report}/{side}/{collection}")
+        total = found.agg(F.coalesce(F.sum("missing"), F.lit(0)), F.coalesce(F.sum("unexpected"), F.lit(0))).first()
+        return database, collection, sides["missing"].count(), sides["unexpected"].count(), *total, not any(total)
+
+    shared_dir(spark)
+    with ThreadPoolExecutor(max_workers=4) as pool:  # the comparisons are independent jobs
+        rows = list(pool.map(lambda pair: check(*pair), [(db, c) for db, names in catalog.items() for c in names]))
+    return spark.createDataFrame(rows, "database string, collection string, source_documents bigint, target_documents bigint, "
+                                       "missing bigint, unexpected bigint, identical boolean")
