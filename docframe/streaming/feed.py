@@ -179,7 +179,8 @@ def upsert_batch(spark: SparkSession, events: DataFrame, batch_id: int, table: s
     bucket = F.pmod(F.xxhash64("document_key._id"), F.lit(STATE_BUCKETS)).cast("int")
     new = ch.distinct_events(ch.collection_events(events, db, coll)) \
         .where(F.col("document_key._id").isNotNull()).withColumn("bucket", bucket)
-    new.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/log/batch_id={batch_id}")
+    # Dealt out by bucket, so that each bucket is one file and not one per task.
+    new.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/log/batch_id={batch_id}")
     written = spark.read.schema(ORDER_CHANGE_SCHEMA + ", bucket int").parquet(f"{table}/log/batch_id={batch_id}")
     buckets = [r[0] for r in written.select("bucket").distinct().collect()]
     if not buckets:
@@ -194,7 +195,7 @@ def upsert_batch(spark: SparkSession, events: DataFrame, batch_id: int, table: s
     if previous is not None:
         kept = previous.join(touched, previous["_id"] == touched["__k"], "left_anti")
         state = kept.unionByName(state)
-    state.withColumn("bucket", own_bucket).write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/state/batch_id={batch_id}")
+    state.withColumn("bucket", own_bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/state/batch_id={batch_id}")
     quarantine.write.mode("overwrite").parquet(f"{table}/quarantine/batch_id={batch_id}")
     # Written last: until then, readers see the version before.
     spark.createDataFrame([(b,) for b in buckets], "bucket int").coalesce(1) \
