@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docframe.llm.decontamination import contamination
-from docframe.llm.language import with_language
+from docframe.llm.language import language_of, learned_from
 from docframe.llm.packing import pack_documents
 from docframe.llm.personal_data import find_personal_data, redacted
 from docframe.llm.simhash import near_duplicates
@@ -27,8 +27,13 @@ LEAST_LANGUAGE_SHARE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters, most of them in one language. Documents without
-    an id go too, as the later stages could not name them."""
-    found = with_language(docs.where("doc_id is not null"), "__language")
+    an id go too, as the later stages could not name them. Where no document
+    names its language, there is none to compare with, and all with letters stay."""
+    named = docs.where("doc_id is not null")
+    model = learned_from(named)
+    if not model.languages:
+        return named.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = named.withColumn("__language", language_of(spark, model, F.col("text")))
     return found.where((F.col("__language.lang") != "und") & (F.col("__language.score") >= LEAST_LANGUAGE_SHARE)).select(*docs.columns)
 
 

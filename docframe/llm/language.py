@@ -265,14 +265,18 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def learned_from(docs: DataFrame) -> LanguageModel:
+    """The model of those documents with a ``lang`` that are not held out."""
+    return LanguageModel.train(docs.where(~held_out()).select("text", "lang"))
+
+
 def with_language(docs: DataFrame, name: str = "language") -> DataFrame:
     """``docs`` with the language struct under ``name``, in place of a column of
     that name, learned from those documents with a ``lang`` that are not held out.
 
     Repeated rows are judged each; an empty table gives no rows.
     """
-    model = LanguageModel.train(docs.where(~held_out()).select("text", "lang"))
-    return docs.withColumn(name, language_of(docs.sparkSession, model, F.col("text")))
+    return docs.withColumn(name, language_of(docs.sparkSession, learned_from(docs), F.col("text")))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

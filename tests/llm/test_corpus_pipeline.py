@@ -41,3 +41,14 @@ def test_odd_documents(spark, sf001, rows):
     docs = spark.createDataFrame([(*r, "s", 0, "x") for r in rows], "doc_id long, text string, lang string, source string, n_chars long, row string")
     for _, stage in STAGES:
         stage(spark, docs, sf001).count()
+
+
+def test_documents_without_languages_reach_the_windows(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id < 40").withColumn("lang", F.lit(None).cast("string"))
+    docs = docs.union(docs.limit(1).withColumn("doc_id", F.lit(-1).cast(docs.schema["doc_id"].dataType)).withColumn("text", F.lit("12 + 30 = 42")))
+    kept = STAGES[0][1](spark, docs, sf001)
+    assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count() > 0
+    clean = kept.limit(1).withColumn("text", F.lit("A plain sentence about the weather in the hills."))
+    for _, stage in STAGES:
+        clean = stage(spark, clean, sf001)
+    assert clean.count() > 0
