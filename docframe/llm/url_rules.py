@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docframe.llm.url_categories import HOST_WORDS_BY_CATEGORY, PATH_WORDS_BY_CATEGORY
 from docframe.session import shared_dir
 from docframe.sources.tables import read_collection
 
@@ -43,6 +44,13 @@ def host_word_rule(words: str, verdict: str = "block") -> UrlRule:
     return UrlRule(words, verdict, f"^[^/]*(?<![a-z0-9]){words}(?![a-z0-9])", words.split("-"), 0)
 
 
+def path_word_rule(words: str, verdict: str = "block") -> UrlRule:
+    """Rule for paths that name the words on their own, in either case and
+    joined by ``-``, ``_``, ``+`` or ``.``. Words in the host decide over these."""
+    named = words.replace("-", "[-_+.]")
+    return UrlRule(f"path {words}", verdict, f"(?is)^[^/]*/(.*[^a-z0-9])?{named}(?![a-z0-9])", words.split("-"), -1)
+
+
 SITE_RULES = (
     site_rule("net/", "block"),
     site_rule("example.net/en/", "allow"),
@@ -50,7 +58,14 @@ SITE_RULES = (
     site_rule("org/fr/", "allow"),
 )
 #: Words in host names of sites that hold no text worth training on.
-HOST_WORDS = ("adult", "bets", "casino", "escort", "gambling", "link-farm", "poker", "porn", "porno", "slots", "spam", "viagra", "warez", "xxx")
+HOST_WORDS = tuple(sorted({w for words in HOST_WORDS_BY_CATEGORY.values() for w in words.split()}))
+#: Words in paths of such pages, also on other sites.
+PATH_WORDS = tuple(sorted({w for words in PATH_WORDS_BY_CATEGORY.values() for w in words.split()}))
+
+
+def _lower(text: Column) -> Column:
+    """A-Z in lower case, all else as it is."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -58,8 +73,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     text without ``://``."""
     parts = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     host = F.coalesce(F.regexp_extract(url, parts, 1), F.lit(""))
-    return (F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
-            F.coalesce(F.regexp_extract(url, parts, 2), F.lit("")))
+    return _lower(host), F.coalesce(F.regexp_extract(url, parts, 2), F.lit(""))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -76,9 +90,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     sites = read.select("host", "path").distinct()
     # The empty token, which splitting leaves or adds, files the rules without tokens.
     tokens = sites.select("host", "path", F.explode(F.array_distinct(F.concat(
-        F.array(F.lit("")), F.split(F.concat("host", "path"), "[^A-Za-z0-9]+")))).alias("token"))
+        F.array(F.lit("")), F.split(_lower(F.concat("host", "path")), "[^a-z0-9]+")))).alias("token"))
 
-    named = rules.select("*", F.explode(F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit("")))).alias("token"))
+    named = rules.select("*", F.explode(F.when(F.size("tokens") > 0, F.transform("tokens", _lower)).otherwise(F.array(F.lit("")))).alias("token"))
     counts = tokens.join(named.select("token").distinct(), "token", "left_semi").groupBy("token").agg(F.count("*").alias("urls"))
     filed = named.join(counts, "token", "left").groupBy("rule", "verdict", "pattern", "weight") \
         .agg(F.min(F.struct(F.coalesce("urls", F.lit(0)), "token")).alias("rarest")) \
@@ -92,10 +106,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Verdict for every page's URL; ``rule`` names the deciding site rule and
-    ``host_word`` the deciding word where no site rule matches."""
-    rules = spark.createDataFrame([*SITE_RULES, *map(host_word_rule, HOST_WORDS)],
+    ``host_word`` or ``path_word`` the deciding word where no site rule matches."""
+    rules = spark.createDataFrame([*SITE_RULES, *map(host_word_rule, HOST_WORDS), *map(path_word_rule, PATH_WORDS)],
                                   "rule string, verdict string, pattern string, tokens array<string>, weight int")
-    is_site = F.col("rule").contains("/")
+    is_site, is_path = F.col("rule").contains("/"), F.col("rule").startswith("path ")
     return judge_urls(read_collection(spark, root, "pages"), rules).select(
         "page_id", "host", "path", F.when(is_site, F.col("rule")).alias("rule"), "verdict",
-        F.when(~is_site, F.col("rule")).alias("host_word"))
+        F.when(~is_site & ~is_path, F.col("rule")).alias("host_word"), F.when(is_path, F.substring("rule", 6, 100)).alias("path_word"))

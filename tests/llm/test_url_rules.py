@@ -55,3 +55,13 @@ def test_rules_whose_last_token_goes_on_or_that_have_none(spark):
     pages = spark.createDataFrame([(1, "http://a.org/blogs/1"), (2, "http://a.org/blo"), (3, "http://b.org/12345"), (4, "http://example.com/x.y/"),
                                    (5, "http://example.com/xay/")], "page_id int, url string")
     assert {r["page_id"] for r in judge_urls(pages, rules).where("verdict = 'block'").collect()} == {1, 3, 4}
+
+
+def test_categories_of_hosts_and_paths(spark, tmp_path):
+    blocked = ["http://my-pharmacy.org/", "https://m.cheap-pills.example.com/en/1", "http://ads.example.com/x", "http://tracking.example.com/", "http://roulette.example.com/",
+               "http://hentai.example.com/", "http://torrents.example.com/", "http://payday-loans.example.com/", "http://a.org/blog/Buy_Viagra.html", "http://a.org/x/online-casino"]
+    allowed = ["http://loads.example.com/", "http://a.org/history-of-the-casino", "http://specialist.org/online-casinova", "http://online-shop.org/casino"]
+    spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id int, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    rows = {r["page_id"]: r for r in page_url_verdicts(spark, str(tmp_path)).collect()}
+    assert [rows[i]["verdict"] for i in range(len(rows))] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+    assert rows[8]["path_word"] == "buy-viagra" and rows[8]["host_word"] is None
