@@ -5,6 +5,11 @@ score from the word's letter trigrams, and a Viterbi search over the words of
 the text, which pays a penalty for every switch of language, labels spans.
 A text's language is the one that holds most of its letters.
 
+Text in none of the learned languages gets the nearest one's label. What tells
+it apart is the order of its letters: a language explains its own words better
+than the frequencies of single letters do, and other words worse. Only letters
+of passages that fit count for the score.
+
 The trigram counts come from labelled documents. They fill a table of fixed
 size, summed by Spark over all of them.
 """
@@ -34,6 +39,13 @@ SWITCH_PENALTY = 20.0
 SCRIPT_SHARE = 0.01
 #: Share of the pooled trigram frequencies that is mixed into each language's own.
 POOLED_SHARE = 0.05
+#: Slots of the table of single letters.
+LETTER_SLOTS = 1 << 12
+#: Words judged together on whether they fit their language.
+PASSAGE_WORDS = 16
+#: Where the letters and the scripts begin in a language's counts, after the trigrams.
+LETTERS_AT = 1 << SLOT_BITS
+SCRIPTS_AT = LETTERS_AT + LETTER_SLOTS
 
 #: First and last code points of the scripts that are told apart.
 SCRIPTS = {
@@ -79,13 +91,17 @@ def _letters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 @dataclass
 class Words:
     """The words of several texts: where they start and end among all letters'
-    positions, the text each belongs to, its script, and its trigrams' slots."""
+    positions, the text each belongs to, its script, its trigrams' slots, and
+    the slots of all characters, where all outside words count as one.
+    Words in ``codes`` touch a digit."""
     starts: np.ndarray
     ends: np.ndarray
     text: np.ndarray
     letters: np.ndarray
     scripts: np.ndarray
     slots: np.ndarray
+    singles: np.ndarray
+    codes: np.ndarray
     origin: np.ndarray
 
     @classmethod
@@ -96,13 +112,15 @@ class Words:
         inside = kind[codes] > 0
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts, ends = edges[::2], edges[1::2]
+        digit = (codes >= 48) & (codes <= 57)
         folded = np.where(inside, lower[codes], 32).astype(np.uint64)
         grams = (folded[:-2] * np.uint64(0x9E3779B1) + folded[1:-1]) * np.uint64(0x85EBCA77C2B2AE63) + folded[2:]
         slots = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         origin = np.cumsum([1, *(len(t or "") + 1 for t in texts)])
         letters = np.concatenate(([0], np.cumsum(kind[codes] == 1)))
         return cls(starts, ends, np.searchsorted(origin, starts, "right") - 1, letters[ends] - letters[starts],
-                   script[codes[starts]], slots, origin)
+                   script[codes[starts]], slots, (folded % np.uint64(LETTER_SLOTS)).astype(np.int64),
+                   digit[starts - 1] | digit[ends], origin)
 
 
 def _chunks(texts: pa.Array) -> Iterator[list[str | None]]:
@@ -119,10 +137,17 @@ def _chunks(texts: pa.Array) -> Iterator[list[str | None]]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies of trigrams per language, and which languages use a script."""
+    """Log frequencies of trigrams per language, which languages use a script,
+    and which scripts any of them uses. ``gains`` has each trigram's count over
+    the language's total and ``novel`` the share left for unseen ones;
+    ``rarity`` is one over each single letter's frequency in all languages."""
     languages: list[str]
     weights: np.ndarray
     allowed: np.ndarray
+    used: np.ndarray
+    gains: np.ndarray
+    novel: np.ndarray
+    rarity: np.ndarray
 
     @classmethod
     def train(cls, labelled: DataFrame) -> LanguageModel:
@@ -136,12 +161,15 @@ class LanguageModel:
                     words = Words.of(texts)
                     sizes = words.ends - words.starts
                     lang_of_letter = np.repeat(of[words.text], sizes)
-                    slots = words.slots[_positions(words.starts, sizes) - 1]
+                    at = _positions(words.starts, sizes)
+                    slots, singles = words.slots[at - 1], words.singles[at]
                     for lang in set(of.tolist()):
-                        table = counts.setdefault(lang, np.zeros((1 << SLOT_BITS) + len(SCRIPTS) + 1, np.int64))
-                        table[:1 << SLOT_BITS] += np.bincount(slots[lang_of_letter == lang], minlength=1 << SLOT_BITS)
+                        table = counts.setdefault(lang, np.zeros(SCRIPTS_AT + len(SCRIPTS) + 1, np.int64))
+                        table[:LETTERS_AT] += np.bincount(slots[lang_of_letter == lang], minlength=LETTERS_AT)
+                        table[LETTERS_AT:SCRIPTS_AT] += np.bincount(singles[lang_of_letter == lang], minlength=LETTER_SLOTS)
                         mine = of[words.text] == lang
-                        table[1 << SLOT_BITS:] += np.bincount(words.scripts[mine], words.letters[mine], len(SCRIPTS) + 1).astype(np.int64)
+                        table[LETTERS_AT + 32] += mine.sum()  # the gap after each word
+                        table[SCRIPTS_AT:] += np.bincount(words.scripts[mine], words.letters[mine], len(SCRIPTS) + 1).astype(np.int64)
             for lang, table in counts.items():
                 used = np.flatnonzero(table)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(table[used])],
@@ -149,19 +177,41 @@ class LanguageModel:
 
         rows = labelled.where("lang is not null and text is not null").select(F.col("lang").cast("string"), F.col("text").cast("string")) \
             .mapInArrow(counted, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
-        learned = rows.toPandas()  # at most 2 ** SLOT_BITS + len(SCRIPTS) + 1 rows per language
+        learned = rows.toPandas()  # at most SCRIPTS_AT + len(SCRIPTS) + 1 rows per language
         languages = sorted(learned["lang"].unique())
-        counts = np.zeros((len(languages), (1 << SLOT_BITS) + len(SCRIPTS) + 1))
+        counts = np.zeros((len(languages), SCRIPTS_AT + len(SCRIPTS) + 1))
         counts[np.searchsorted(languages, learned["lang"]), learned["slot"]] = learned["n"]
-        grams, scripts = counts[:, :1 << SLOT_BITS], counts[:, 1 << SLOT_BITS:]
+        grams, singles, scripts = np.split(counts, [LETTERS_AT, SCRIPTS_AT], axis=1)
         own = grams / np.maximum(grams.sum(axis=1, keepdims=True), 1)
         pooled = own.mean(axis=0) + 1e-7 if languages else 0
         allowed = (scripts > SCRIPT_SHARE * scripts.sum(axis=1, keepdims=True)).T
+        used = allowed.any(axis=1)
         allowed |= ~allowed.any(axis=1, keepdims=True)  # a script that no language uses excludes none
-        return cls([str(x) for x in languages], np.log((1 - POOLED_SHARE) * own + POOLED_SHARE * pooled).T.astype(np.float32), allowed)
+        # The more a language repeats its trigrams, the less likely are new ones.
+        kinds = (grams > 0).sum(axis=1)
+        seen = np.maximum(grams.sum(axis=1) + kinds, 1)
+        letters = (singles / np.maximum(singles.sum(axis=1, keepdims=True), 1)).sum(axis=0) / max(len(languages), 1)
+        return cls([str(x) for x in languages], np.log((1 - POOLED_SHARE) * own + POOLED_SHARE * pooled).T.astype(np.float32), allowed,
+                   used, np.ascontiguousarray((grams / seen[:, None]).T, np.float32), (kinds / seen).astype(np.float32), (1 / (letters + 1e-5)).astype(np.float32))
+
+    def fits(self, words: Words, labels: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Whether each word's passage fits the language it is labelled with."""
+        sizes = words.ends - words.starts
+        at, of = _positions(words.starts, sizes) - 1, np.repeat(labels, sizes)
+        rarity = self.rarity[words.singles]
+        rarity = rarity[:-2] * rarity[1:-1] * rarity[2:]
+        gain = np.log(self.gains.ravel()[words.slots[at] * len(self.languages) + of] * rarity[at] + self.novel[of])
+        per_word = np.where(words.codes, 0, np.add.reduceat(gain, np.cumsum(sizes) - sizes))  # keys and numbers are in no language
+        order = np.arange(len(labels))
+        nth = order - np.maximum.accumulate(np.where(first, order, 0))
+        used = self.used[words.scripts]
+        changes = np.concatenate(([True], (labels[1:] != labels[:-1]) | (used[1:] != used[:-1])))
+        begins = np.flatnonzero(first | changes | (nth % PASSAGE_WORDS == 0))
+        return np.repeat(np.add.reduceat(per_word, begins) >= 0, np.diff(np.append(begins, len(labels)))) & used
 
     def spans(self, texts: list[str | None], switch_penalty: float = SWITCH_PENALTY) -> list[list[dict]]:
-        """Per text, its spans ``start``, ``end`` (code points), ``lang`` and ``letters``."""
+        """Per text, its spans ``start``, ``end`` (code points), ``lang``, ``letters``
+        and ``fitting``, the letters of passages that fit the language."""
         out: list[list[dict]] = [[] for _ in texts]
         words = Words.of(texts)
         if not len(words.starts) or not self.languages:
@@ -173,10 +223,12 @@ class LanguageModel:
         labels = best_labels(scores, np.where(first, 0.0, switch_penalty))
         begins = np.flatnonzero(first | np.concatenate(([True], labels[1:] != labels[:-1])))
         letters = np.add.reduceat(words.letters, begins)
+        fitting = np.add.reduceat(words.letters * self.fits(words, labels, first), begins)
         ends = words.ends[np.append(begins[1:], len(labels)) - 1]
-        for at, end, text, label, n in zip(words.starts[begins], ends, words.text[begins], labels[begins], letters):
+        for at, end, text, label, n, fit in zip(words.starts[begins], ends, words.text[begins], labels[begins], letters, fitting):
             origin = words.origin[text]
-            out[text].append({"start": int(at - origin), "end": int(end - origin), "lang": self.languages[label], "letters": int(n)})
+            out[text].append({"start": int(at - origin), "end": int(end - origin), "lang": self.languages[label], "letters": int(n),
+                              "fitting": int(fit)})
         return out
 
 
@@ -235,7 +287,8 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column, switch_
     """A struct of ``lang``, ``score`` and ``spans`` for a text column.
 
     ``lang`` holds most of the text's letters, the first by name among equals,
-    and ``score`` is its share of them. Text without letters, null and empty
+    and ``score`` is the share of them that are in it and fit it: near 1 for
+    text in that language, near 0 for text in none that was learned. Text without letters, null and empty
     text among it, gives ``und``, 0 and no spans, as does a model without
     languages.
     """
@@ -249,11 +302,13 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column, switch_
         for chunk in _chunks(texts):
             for spans in shared.value.spans(chunk, switch_penalty):
                 letters: dict[str, int] = {}
+                fitting: dict[str, int] = {}
                 for s in spans:
                     letters[s["lang"]] = letters.get(s["lang"], 0) + s.pop("letters")
+                    fitting[s["lang"]] = fitting.get(s["lang"], 0) + s.pop("fitting")
                 total = sum(letters.values())
                 lang = min(letters, key=lambda x: (-letters[x], x)) if total else "und"
-                found.append({"lang": lang, "score": letters[lang] / total if total else 0.0, "spans": spans if total else []})
+                found.append({"lang": lang, "score": fitting[lang] / total if total else 0.0, "spans": spans if total else []})
         return pa.array(found, kind)
 
     # A filter on the result must not run the function a second time.
@@ -280,7 +335,7 @@ def with_language(docs: DataFrame, name: str = "language") -> DataFrame:
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted language and its share of the letters for every document."""
+    """Predicted language and the share of letters that fit it for every document."""
     docs = read_collection(spark, root, "documents").select("doc_id", "text", "lang")
     return with_language(docs).select("doc_id", held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"),
                                       F.col("language.score").alias("score"), F.size("language.spans").alias("n_spans"))

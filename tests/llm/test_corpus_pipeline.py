@@ -52,3 +52,10 @@ def test_documents_without_languages_reach_the_windows(spark, sf001):
     for _, stage in STAGES:
         clean = stage(spark, clean, sf001)
     assert clean.count() > 0
+
+
+def test_text_in_no_learned_language_is_left_out(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    foreign = docs.limit(1).withColumn("doc_id", F.lit(-1).cast(docs.schema["doc_id"].dataType)) \
+        .withColumn("text", F.lit("Все люди рождаются свободными и равными в своем достоинстве и правах."))
+    assert STAGES[0][1](spark, docs.union(foreign), sf001).where("doc_id = -1").count() == 0

@@ -1,6 +1,7 @@
 """Languages of held-out documents, spans of mixed text, and the label search against brute force."""
 
 import itertools
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
@@ -48,6 +49,16 @@ def test_script_excludes_languages(spark):
     assert [s["lang"] for s in model.spans(["неизвестное слово and more of the world"], 5.0)[0]] == ["ru", "en"]
 
 
+def test_score_falls_for_text_in_no_learned_language(spark):
+    english = [text for _, text in sorted(topics.items())]
+    model = LanguageModel.train(spark.createDataFrame([(t, "en") for t in english[:60]], "text string, lang string"))
+    texts = ["All human beings are born free and equal in dignity and rights.", english[-1], "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+             "人人生而自由，在尊严和权利上一律平等。", "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan."]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    scores = [r[1] for r in sorted(frame.select("id", language_of(spark, model, F.col("text")).alias("l")).select("id", "l.score").collect())]
+    assert min(scores[:2]) > 0.9 and max(scores[2:]) < 0.1
+
+
 def test_tables_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "some text", None, "x"), (None, "more", None, "y"), (1, "some text", None, "x")],
                                  "doc_id long, text string, lang string, score string")
