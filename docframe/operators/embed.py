@@ -52,24 +52,35 @@ class HashingEncoder:
 
 @dataclass(frozen=True)
 class OnnxEncoder:
-    """Mean-pooled ONNX sentence encoder (model and tokenizer files given)."""
+    """Mean-pooled ONNX sentence encoder (model and tokenizer files given).
+
+    Texts over ``max_length`` tokens are encoded in pieces of that length, which
+    count by their tokens in the text's mean."""
 
     model_path: str
     tokenizer_path: str
     max_length: int = 256
+    batch_pieces: int = 256
 
     def encode(self, texts: list[str]) -> np.ndarray:
         session, tokenizer = _onnx_parts(self.model_path, self.tokenizer_path, self.max_length)
-        enc = tokenizer.encode_batch(texts)
-        ids = np.array([e.ids for e in enc], dtype=np.int64)
-        mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-        feeds = {"input_ids": ids, "attention_mask": mask}
+        pieces = [(i, p) for i, e in enumerate(tokenizer.encode_batch(texts)) for p in (e, *e.overflowing)]
         names = {i.name for i in session.get_inputs()}
-        if "token_type_ids" in names:
-            feeds["token_type_ids"] = np.zeros_like(ids)
-        hidden = session.run(None, {k: v for k, v in feeds.items() if k in names})[0]
-        weights = mask[..., None].astype(np.float64)
-        pooled = (hidden * weights).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-9)
+        sums, tokens = 0.0, np.zeros((len(texts), 1))
+        for start in range(0, len(pieces), self.batch_pieces):
+            of, enc = zip(*pieces[start:start + self.batch_pieces])
+            ids = np.array([e.ids for e in enc], dtype=np.int64)
+            mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
+            feeds = {"input_ids": ids, "attention_mask": mask}
+            if "token_type_ids" in names:
+                feeds["token_type_ids"] = np.zeros_like(ids)
+            hidden = session.run(None, {k: v for k, v in feeds.items() if k in names})[0]
+            weights = mask[..., None].astype(np.float64)
+            part = np.zeros((len(texts), hidden.shape[2]))
+            np.add.at(part, list(of), (hidden * weights).sum(axis=1))
+            np.add.at(tokens, list(of), weights.sum(axis=1))
+            sums = sums + part
+        pooled = sums / np.maximum(tokens, 1e-9)
         return pooled / np.maximum(np.linalg.norm(pooled, axis=1, keepdims=True), 1e-12)
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docframe.operators import vector_search as vs
-from docframe.operators.embed import HashingEncoder, embed_column
+from docframe.operators.embed import HashingEncoder, OnnxEncoder, embed_column
 from docframe.plans import semantic
 
 
@@ -233,3 +233,20 @@ def test_ann_paths_agree_on_the_catalog(spark, sf001, scratch):
     # The shipped path reads only the probed cells of the stored index.
     plan = index.where(F.col("cell").isin([0])).select("doc_id")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(cell" in plan
+
+
+def test_onnx_encoder_reads_long_texts_to_their_end(tmp_path, monkeypatch):
+    """A stand-in for the model gives each token a direction of its own, so the mean shows which tokens were read."""
+    from types import SimpleNamespace
+
+    import onnxruntime
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"[PAD]": 0, "a": 1, "b": 2, "c": 3}, unk_token="[PAD]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    session = SimpleNamespace(get_inputs=lambda: [SimpleNamespace(name="input_ids")], run=lambda _, feeds: [np.eye(4)[feeds["input_ids"]]])
+    monkeypatch.setattr(onnxruntime, "InferenceSession", lambda path: session)
+    found = OnnxEncoder("model", str(tmp_path / "tokenizer.json"), max_length=4, batch_pieces=2).encode(["a a a a b b b b c", "b", "a c"])
+    expected = np.array([[0, 4, 4, 1], [0, 0, 1, 0], [0, 1, 0, 1]], dtype=float)
+    assert np.allclose(found, expected / np.linalg.norm(expected, axis=1, keepdims=True))
