@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from docframe.llm.given_names import GIVEN_NAMES
 from docframe.session import shared_dir
 from docframe.sources.tables import read_collection
 
@@ -44,17 +45,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-#: Common given names.
-GIVEN_NAMES = (
-    "Anna", "Carlos", "Carmen", "Charles", "Claire", "David", "Elizabeth", "Emily", "Emma", "Hans", "James", "Jean", "Jennifer", "John",
-    "Jose", "Joseph", "Juan", "Julia", "Karl", "Klaus", "Laura", "Linda", "Lucas", "Manuel", "Maria", "Marie", "Mary", "Michael", "Patricia",
-    "Paul", "Peter", "Pierre", "Richard", "Robert", "Sabine", "Sarah", "Sofia", "Susan", "Thomas", "William")
 #: How issued credentials begin.
 KEY_PREFIXES = ("AKIA", "AIza", "eyJ", "ghp_", "glpat-", "pk_", "sk-", "sk_", "xoxb-", "xoxp-")
 
 _CANDIDATES = {
     "secret": re.compile(r"[A-Za-z0-9_+/=-]{20,}+"),
-    "person": re.compile(rf"\b(?:{'|'.join(GIVEN_NAMES)}) [A-ZÀ-Þ][a-zß-ÿ]+(?:-[A-ZÀ-Þ][a-zß-ÿ]+)?\b"),
+    # Looks ahead only, so that every word of a longer run can begin a name.
+    "person": re.compile(r"(?<![\w-])(?=([A-ZÀ-Þ][a-zß-ÿ]+(?:-[A-ZÀ-Þ][a-zß-ÿ]+)? [A-ZÀ-Þ][a-zß-ÿ]+(?:-[A-ZÀ-Þ][a-zß-ÿ]+)?)\b)"),
     "local_phone": re.compile(r"(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"),
 }
 #: Words before a candidate that speak for it, or against it.
@@ -68,6 +65,9 @@ _AGAINST = {
     "person": re.compile(r"\b(?:airport|avenue|college|saint|school|st|street|university)\b"),
     "local_phone": re.compile(r"\b(?:invoice|isbn|order|part|serial|version)\b"),
 }
+#: Words that make a capitalised pair the name of something else.
+_NO_PERSON = re.compile(r"\b(?:airport|avenue|bank|church|college|company|corporation|department|foundation|institute|license|park|public|river|road|"
+                        r"school|software|square|street|university)\b")
 
 
 def exact_spans(text: str) -> list[tuple[int, int, int]]:
@@ -107,8 +107,7 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[dict]:
     for kind, pattern in _CANDIDATES.items():
         if kind != "person" and not _DIGIT.search(text):
             continue
-        for match in pattern.finditer(text):
-            value, (start, end) = match.group(), match.span()
+        for value, start, end in _names(text) if kind == "person" else ((m.group(), *m.span()) for m in pattern.finditer(text)):
             if kind == "secret" and (not _DIGIT.search(value) or value.translate(_NO_LETTERS) == value):
                 continue
             if any(start < b and a < end for _, a, b in taken):
@@ -118,6 +117,29 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[dict]:
                    "features": [f"{kind} {f}" for f in _features(value, before, after)]}
 
 
+def _names(text: str) -> Iterator[tuple[str, int, int]]:
+    """Capitalised pairs of words that begin with a listed name or follow a word
+    that speaks for a person."""
+    done = 0
+    for match in _CANDIDATES["person"].finditer(text):
+        value, start = match.group(1), match.start()
+        first, last = value.split(" ")
+        end = start + len(value)
+        if start < done or _FOR["person"].fullmatch(first.lower()):
+            continue
+        if not _is_given(first):
+            if _is_given(last) and text[end:end + 1] == " " and text[end + 1:end + 2].isupper():
+                continue  # the name begins with the next word
+            if not _FOR["person"].search(text[max(0, start - CONTEXT_CHARS):start].lower()):
+                continue
+        done = end
+        yield value, start, end
+
+
+def _is_given(name: str) -> bool:
+    return name in GIVEN_NAMES or name.split("-")[0] in GIVEN_NAMES
+
+
 _NO_LETTERS = {c: None for c in map(ord, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")}
 
 
@@ -129,8 +151,11 @@ def _votes(kind: str, value: str, before: str) -> str:
         listed = "+" if value.startswith(KEY_PREFIXES) else "-" if sum(p.isalpha() or p.isdigit() for p in pieces) > len(pieces) / 2 else "0"
         place = "+" if nearest in tuple("\"'=:`") else "0"
     elif kind == "person":
-        form = "+" if len(value.split(" ")[1]) > 2 else "-"
-        listed, place = "+", "0" if nearest in tuple(".!?\n") else "+"
+        first, last = value.split(" ")
+        other = bool(_NO_PERSON.search(value.lower()))
+        form = "+" if len(last) > 2 and first != last and not other else "-"
+        listed = "+" if _is_given(first) else "-" if other else "0"
+        place = "-" if re.search(r"\b(?:an?|the) $", words) else "0" if nearest in tuple(".!?\n") else "+"
     else:
         form = "+" if len(set(re.sub(r"[0-9()]", "", value[4:]))) <= 2 else "-"
         listed, place = "+" if value.startswith("(") else "0", "-" if nearest in tuple("#$€£") else "0"

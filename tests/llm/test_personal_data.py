@@ -77,6 +77,15 @@ def test_votes_and_context_decide(spark):
     assert find_personal_data(frame.limit(0)).count() == 0
 
 
+def test_names_need_not_be_listed(spark):
+    """The persons here are made up for the test."""
+    texts = ["Dear Mr Kevin Baker, thank you", "the patient Olumide Adeyemi came back", "a letter to Mrs Thandiwe Nkosi-Brown today", "we saw Peter Sommer there",
+             "supported by the Apache License here", "then Green Hills came in sight"] * 20
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = {r["doc_id"]: r["clean"] for r in find_personal_data(frame).withColumn("clean", redacted("text", "pii_spans")).collect()}
+    assert [rows[i] for i in range(6)] == ["Dear Mr <person>, thank you", "the patient <person> came back", "a letter to Mrs <person> today", "we saw <person> there", *texts[4:6]]
+
+
 def test_posteriors_find_the_reliable_labelers():
     draw = np.random.default_rng(3)
     truth = draw.random(20_000) < 0.4
