@@ -9,7 +9,11 @@ side turns out small at run time, as a broadcast hash join.
 
 Null keys match nothing. Left rows with a null key would all hash to the same
 shuffle partition, so their key is replaced by a per-row value that cannot
-match any right key; a hot non-null key is split by adaptive skew handling.
+match any right key.
+
+Spark does not split a frequent key whose other side is grouped. So the keys
+of many left rows are found first; each is cut into parts by a hash of the left
+row's id, and its grouped matches are repeated once per part.
 """
 
 from __future__ import annotations
@@ -25,6 +29,12 @@ ColumnLike = str | Column
 _LEFT_KEY = "__lookup_left_key"
 _RIGHT_KEY = "__lookup_right_key"
 _MATCHES = "__lookup_matches"
+_PART = "__lookup_part"
+
+#: Left rows of one key that are joined in one task; the rows of a more frequent key are split.
+SPLIT_ROWS = 1_000_000
+#: Keys that are split at most. Each of the others holds under a thousandth of the left rows.
+MOST_SPLIT = 1000
 
 
 def _col(c: ColumnLike) -> Column:
@@ -67,29 +77,58 @@ def nested_matches(right: DataFrame, key: ColumnLike, item: Column,
     )
 
 
+def frequent_keys(rows: DataFrame, key: ColumnLike, split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """Keys of more than ``split_rows`` rows, with the number of parts to split
+    each into; at most ``MOST_SPLIT`` rows, so it may be broadcast."""
+    counts = rows.where(_col(key).isNotNull()).groupBy(_col(key).alias("__frequent")).agg(F.count(F.lit(1)).alias("__n"))
+    most = counts.where(F.col("__n") > split_rows).orderBy(F.desc("__n"), "__frequent").limit(MOST_SPLIT)
+    return most.select("__frequent", F.ceil(F.col("__n") / split_rows).alias("__parts"))
+
+
+def join_grouped(left: DataFrame, grouped: DataFrame, left_key: ColumnLike, left_id: ColumnLike | None,
+                 split_rows: int = SPLIT_ROWS, counted: DataFrame | None = None) -> DataFrame:
+    """Left outer join with ``grouped``, which has one row per right key.
+
+    The rows of a frequent left key are spread over several tasks by their
+    ``left_id``. ``counted`` holds the same keys as ``left`` where that is
+    cheaper to read twice.
+    """
+    salt = _col(left_id) if left_id is not None else None
+    keyed = left.withColumn(_LEFT_KEY, _join_key(left, _col(left_key), salt))
+    if salt is None:
+        return keyed.join(grouped, F.col(_LEFT_KEY) == F.col(_RIGHT_KEY), "left").drop(_LEFT_KEY, _RIGHT_KEY)
+    frequent = F.broadcast(frequent_keys(left if counted is None else counted, left_key, split_rows))
+    parts = F.coalesce("__parts", F.lit(1))
+    keyed = keyed.join(frequent, F.col(_LEFT_KEY) == F.col("__frequent"), "left") \
+        .withColumn(_PART, F.pmod(F.xxhash64(salt), parts)).drop("__frequent", "__parts")
+    repeated = grouped.join(frequent, F.col(_RIGHT_KEY) == F.col("__frequent"), "left") \
+        .withColumn(f"{_PART}s", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("__frequent", "__parts")
+    on = (F.col(_LEFT_KEY) == F.col(_RIGHT_KEY)) & (F.col(_PART) == F.col(f"{_PART}s"))
+    return keyed.join(repeated, on, "left").drop(_LEFT_KEY, _RIGHT_KEY, _PART, f"{_PART}s")
+
+
 def lookup(left: DataFrame, right: DataFrame, left_key: ColumnLike, right_key: ColumnLike,
            as_: str, *, item: Column | None = None, order_by: ColumnLike = "_id",
            where: Column | None = None, empty_as_null: bool = False,
-           left_id: ColumnLike = "_id") -> DataFrame:
+           left_id: ColumnLike = "_id", split_rows: int = SPLIT_ROWS, counted: DataFrame | None = None) -> DataFrame:
     """Attach to each left row the array ``as_`` of matching right documents.
 
     ``item`` is what each match contributes (default: the whole right row as a
     struct); ``where`` filters the right side before grouping (a right-only
     predicate such as a regex on a name). No match gives ``[]``, or ``NULL``
     with ``empty_as_null`` (the behaviour of a correlated array subquery).
-    ``left_id`` spreads left rows with a null key over the shuffle.
+    ``left_id`` spreads left rows with a null or frequent key over the shuffle;
+    ``split_rows`` and ``counted`` are those of ``join_grouped``.
     """
     if item is None:
         item = F.struct(*[F.col(f"`{c}`") for c in right.columns])
     grouped = nested_matches(right, right_key, item, order_by=order_by, where=where)
-    salt = _col(left_id) if left_id is not None else None
-    keyed = left.withColumn(_LEFT_KEY, _join_key(left, _col(left_key), salt))
-    joined = keyed.join(grouped, keyed[_LEFT_KEY] == grouped[_RIGHT_KEY], "left")
+    joined = join_grouped(left, grouped, left_key, left_id, split_rows, counted)
     matches = F.col(_MATCHES)
     if not empty_as_null:
         array_type = grouped.schema[_MATCHES].dataType
         matches = F.coalesce(matches, F.array().cast(array_type))
-    return joined.withColumn(as_, matches).drop(_LEFT_KEY, _RIGHT_KEY, _MATCHES)
+    return joined.withColumn(as_, matches).drop(_MATCHES)
 
 
 def lookup_flat(left: DataFrame, right: DataFrame, left_key: ColumnLike,
@@ -113,7 +152,8 @@ def lookup_flat(left: DataFrame, right: DataFrame, left_key: ColumnLike,
 
 def match_count(left: DataFrame, right: DataFrame, left_key: ColumnLike, right_key: ColumnLike,
                 as_: str, *, left_id: ColumnLike = "_id",
-                extra: Sequence[tuple[str, Callable[[Column], Column], Column]] = ()) -> DataFrame:
+                extra: Sequence[tuple[str, Callable[[Column], Column], Column]] = (),
+                split_rows: int = SPLIT_ROWS, counted: DataFrame | None = None) -> DataFrame:
     """Count the right documents matching each left document, plus optional
     aggregates of them; ``extra`` holds ``(name, aggregate, value)`` triples,
     and each aggregate is computed per key before the join."""
@@ -123,11 +163,8 @@ def match_count(left: DataFrame, right: DataFrame, left_key: ColumnLike, right_k
     aggs = [F.count(F.lit(1)).alias(as_)]
     aggs += [agg(F.col(f"__x{i}")).alias(name) for i, (name, agg, _) in enumerate(extra)]
     grouped = rows.groupBy(_RIGHT_KEY).agg(*aggs)
-    salt = _col(left_id) if left_id is not None else None
-    keyed = left.withColumn(_LEFT_KEY, _join_key(left, _col(left_key), salt))
-    joined = keyed.join(grouped, keyed[_LEFT_KEY] == grouped[_RIGHT_KEY], "left")
-    return joined.withColumn(as_, F.coalesce(F.col(as_), F.lit(0).cast("bigint"))) \
-        .drop(_LEFT_KEY, _RIGHT_KEY)
+    joined = join_grouped(left, grouped, left_key, left_id, split_rows, counted)
+    return joined.withColumn(as_, F.coalesce(F.col(as_), F.lit(0).cast("bigint")))
 
 
 def fold_collection(df: DataFrame, item: Column, as_: str, order_by: ColumnLike = "_id",

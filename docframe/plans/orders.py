@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docframe.functions.documents import find_one
-from docframe.operators.lookup import fold_collection, lookup, lookup_flat, match_count
+from docframe.operators.lookup import MOST_SPLIT, SPLIT_ROWS, fold_collection, lookup, lookup_flat, match_count
 from docframe.operators.writes import delete_where, merge_into, update_one
 from docframe.sources.tables import read_collection, write_version
 
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def enriched_dependencies(orders: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
+def enriched_dependencies(orders: DataFrame, products: DataFrame, warehouses: DataFrame,
+                          split_rows: int = SPLIT_ROWS) -> DataFrame:
     """Each order with ``dependencies`` nesting its products and warehouses.
 
     ``products_v1`` holds ``{value}`` of every product sharing the order's
@@ -32,9 +33,9 @@ def enriched_dependencies(orders: DataFrame, products: DataFrame, warehouses: Da
     """
     item = F.struct(F.col("value"))
     out = lookup(orders, products.select("_id", "value"), "value.product_id", "value.product_id",
-                 "__products", item=item)
+                 "__products", item=item, split_rows=split_rows)
     out = lookup(out, warehouses.select("_id", "value"), "value.region", "value.region",
-                 "__warehouses", item=item)
+                 "__warehouses", item=item, split_rows=split_rows, counted=orders)
     return out.withColumn(
         "dependencies",
         F.struct(F.col("__products").alias("products_v1"), F.col("__warehouses").alias("warehouses_v1")),
@@ -58,14 +59,15 @@ def enrich_orders(spark: SparkSession, root: str) -> DataFrame:
 ENRICH_ORDERS_SQL = (SQL_DIR / "enrich_orders_subqueries.sql").read_text()
 
 
-def enrich_orders_sql(spark: SparkSession, root: str) -> DataFrame:
+def enrich_orders_sql(spark: SparkSession, root: str, split_rows: int = SPLIT_ROWS) -> DataFrame:
     """The enrichment written as SQL with correlated array subqueries (read-only).
 
     Catalyst decorrelates each subquery into an aggregate plus a join, the same
-    physical shape as ``enriched_dependencies``. An order without matches gets
-    a null array here, as a correlated subquery over no rows does.
+    physical shape as ``enriched_dependencies``; chained subqueries before it
+    split the frequent keys. An order without matches gets a null array here,
+    as a correlated subquery over no rows does.
     """
-    return spark.sql(ENRICH_ORDERS_SQL,
+    return spark.sql(ENRICH_ORDERS_SQL, {"split_rows": split_rows, "most_split": MOST_SPLIT},
                      orders=read_collection(spark, root, "shop_orders"),
                      products=read_collection(spark, root, "products"),
                      warehouses=read_collection(spark, root, "warehouses"))
@@ -81,7 +83,7 @@ def order_dependency_counts(spark: SparkSession, root: str) -> DataFrame:
              lambda c: F.array_join(F.sort_array(F.collect_list(c)), "|"),
              F.col("value.warehouse"))
     out = match_count(out, read_collection(spark, root, "warehouses"),
-                      "value.region", "value.region", "warehouse_matches", extra=[names])
+                      "value.region", "value.region", "warehouse_matches", extra=[names], counted=orders)
     return out.select("_id", "pk", F.col("value.product_id").alias("product_id"),
                       F.col("value.region").alias("region"), "product_matches", "warehouse_matches",
                       F.coalesce("warehouse_names", F.lit("")).alias("warehouse_names"))
