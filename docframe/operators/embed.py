@@ -2,7 +2,8 @@
 
 ``embed_column`` runs an iterator pandas UDF: the encoder is built once per
 task (not once per row) and fed Arrow batches of texts, which is how model
-inference belongs in Spark. Two encoders are provided:
+inference belongs in Spark. Besides the encoder that
+``docframe.operators.text_encoder`` trains, two are provided:
 
 * ``HashingEncoder`` - a deterministic bag-of-tokens feature-hashing encoder
   (signed buckets, L2-normalised). It needs no model file, so it serves
@@ -26,7 +27,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Same token rule as the text index: runs of letters, marks and decimal digits.
-_TOKEN_RE = r"[\p{L}\p{M}\p{Nd}]+"
+TOKEN_RE = r"[\p{L}\p{M}\p{Nd}]+"
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class HashingEncoder:
         import regex
         import xxhash
 
-        pattern = regex.compile(_TOKEN_RE)
+        pattern = regex.compile(TOKEN_RE)
         out = np.zeros((len(texts), self.dims), dtype=np.float64)
         for i, text in enumerate(texts):
             for tok in pattern.findall(text.lower()):

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docframe.functions.text import tokens
+from docframe.operators import text_encoder
 from docframe.operators import vector_search as vs
-from docframe.operators.embed import HashingEncoder, embed_column
+from docframe.operators.embed import embed_column
 from docframe.plans.movies import DEFAULT_GENRES, genres_overlap
 from docframe.session import new_version_path
 from docframe.sources.tables import read_collection, write_version
@@ -82,20 +83,51 @@ def embedding_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 # --- embedding jobs ---------------------------------------------------------------
 
-def embed_movie_plots(spark: SparkSession, root: str,
-                      encoder_factory: Callable[[], object] = HashingEncoder) -> DataFrame:
+def train_movie_encoder(spark: SparkSession, root: str, path: str | None = None) -> str:
+    """Train a text encoder on the movies' titles, plots and full plots;
+    returns the path where it is stored."""
+    path = path or new_version_path(spark, "movie_text_encoder")
+    movies = read_collection(spark, root, "movies")
+    texts = movies.select(F.concat_ws(" ", "title", "plot", "fullplot").alias("text"))
+    text_encoder.train_text_encoder(texts, path, dims=DIMS)
+    return path
+
+
+def _factory(spark: SparkSession, root: str, encoder_path: str | None) -> Callable[[], object]:
+    encoder = text_encoder.load_text_encoder(spark, encoder_path or train_movie_encoder(spark, root))
+    return lambda: encoder
+
+
+def train_text_encoder(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Train and store a text encoder on the movies, then embed every plot and
+    every prompt with it: ``kind`` (plot or prompt), ``id``, ``embedding``."""
+    factory = _factory(spark, root, train_movie_encoder(spark, root, path))
+    plots = read_collection(spark, root, "movies").select(F.lit("plot").alias("kind"), F.col("_id").alias("id"), F.col("plot").alias("text"))
+    prompts = read_collection(spark, root, "prompts") \
+        .select(F.lit("prompt").alias("kind"), F.col("prompt_id").cast("string").alias("id"), F.col("prompt").alias("text"))
+    return plots.unionAll(prompts).select("kind", "id", embed_column("text", factory).alias("embedding"))
+
+
+def embed_movie_plots(spark: SparkSession, root: str, encoder_factory: Callable[[], object] | None = None,
+                      encoder_path: str | None = None) -> DataFrame:
     """Copy the movies into a new collection whose ``plot_embedding`` is the
-    encoder's embedding of the plot; a movie without plot gets a null vector."""
+    encoder's embedding of the plot; a movie without plot gets a null vector.
+
+    The encoder is ``encoder_factory``'s, or the one stored at
+    ``encoder_path``; without either, one is trained on the movies first.
+    """
     m = read_collection(spark, root, "movies")
-    out = m.withColumn("plot_embedding", embed_column("plot", encoder_factory))
+    out = m.withColumn("plot_embedding", embed_column("plot", encoder_factory or _factory(spark, root, encoder_path)))
     return write_version(out, "movies_embeddings")
 
 
-def embed_prompts(spark: SparkSession, root: str,
-                  encoder_factory: Callable[[], object] = HashingEncoder) -> DataFrame:
-    """Embed every prompt's text with the encoder used for the plots."""
+def embed_prompts(spark: SparkSession, root: str, encoder_factory: Callable[[], object] | None = None,
+                  encoder_path: str | None = None) -> DataFrame:
+    """Embed every prompt's text with the encoder used for the plots, which is
+    found or trained as by ``embed_movie_plots``."""
     p = read_collection(spark, root, "prompts")
-    return p.select("prompt_id", "prompt", embed_column("prompt", encoder_factory).alias("embedding"))
+    factory = encoder_factory or _factory(spark, root, encoder_path)
+    return p.select("prompt_id", "prompt", embed_column("prompt", factory).alias("embedding"))
 
 
 # --- search inputs -------------------------------------------------------------------
