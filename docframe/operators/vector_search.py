@@ -8,9 +8,11 @@ keeps the global top k of what the tasks return.
 
 The approximate path trains cluster centroids (``pyspark.ml`` KMeans with the
 cosine measure), stores every valid vector under its nearest centroid's cell,
-and sends each query only to the cells of its ``nprobe`` nearest centroids.
-Large cells are split into sub-blocks, so a cell holding a third of the
-vectors is still spread over many tasks. Scoring reuses the exact kernel.
+and sends each query only to the cells of its ``nprobe`` nearest centroids,
+which a tree of centroids finds. Cells are searched by codes, which hold each
+value's offset from the centroid in four bits, an eighth of its size; only the
+few best candidates are then scored by their full vectors. Large cells are split into sub-blocks, so a cell
+holding a third of the vectors is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ DOC_BLOCK_ROWS = 20_000
 #: every task, so candidates are scored where they are read.
 QUERY_SHIP_BYTES = 32 * 1024 * 1024
 
+#: Candidates per result that are scored in full after the search by codes.
+CANDIDATES = 4
+
 _HITS_SCHEMA = "qid long, doc_id string, score double"
 
 
@@ -51,6 +56,21 @@ def vector_norm(vec: Column) -> Column:
                               lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
+def encoded_offsets(offsets: np.ndarray) -> list[bytes]:
+    """Each row in four bits a value, two to a byte, behind the size of a step."""
+    steps = np.abs(offsets).max(axis=1, initial=0).astype(np.float32) / 7
+    rounded = np.rint(offsets / np.where(steps > 0, steps, 1)[:, None]).astype(np.int8) + 8
+    rounded = np.pad(rounded, ((0, 0), (0, offsets.shape[1] % 2)), constant_values=8).astype(np.uint8)
+    return [step.tobytes() + row.tobytes() for step, row in zip(steps, rounded[:, ::2] << 4 | rounded[:, 1::2])]
+
+
+def decoded_offsets(codes: pd.Series, width: int) -> np.ndarray:
+    packed = np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1)
+    steps = packed[:, :4].copy().view(np.float32)
+    values = np.stack((packed[:, 4:] >> 4, packed[:, 4:] & 15), axis=2).reshape(len(codes), -1)[:, :width]
+    return (values.astype(np.float64) - 8) * steps
+
+
 def _matrix(series: pd.Series) -> np.ndarray:
     width = next((len(v) for v in series if v is not None), 0)
     mat = np.stack([np.zeros(width) if v is None else np.asarray(v, dtype=np.float64) for v in series]) if len(series) else np.zeros((0, 0))
@@ -93,14 +113,6 @@ def local_topk(queries: pd.DataFrame, docs: pd.DataFrame, k: int, more: np.ndarr
                          "score": np.concatenate(out_s)})
 
 
-def _cogroup_topk(q_keyed: DataFrame, d_keyed: DataFrame, keys: list[str], k: int) -> DataFrame:
-    def score(qpdf: pd.DataFrame, dpdf: pd.DataFrame) -> pd.DataFrame:
-        return local_topk(qpdf, dpdf, k)
-
-    return (q_keyed.groupBy(*keys).cogroup(d_keyed.groupBy(*keys))
-            .applyInPandas(score, _HITS_SCHEMA))
-
-
 def global_topk(hits: DataFrame, k: int) -> DataFrame:
     """Keep the best ``k`` hits per query (score descending, then id), with rank.
 
@@ -218,30 +230,59 @@ def train_centroids(docs: DataFrame, n_cells: int, *, seed: int = 7, max_train_r
     return centers / np.linalg.norm(centers, axis=1, keepdims=True)
 
 
+class CentroidTree:
+    """Finds the nearest of many centroids by way of groups of them.
+
+    A vector is compared with the centre of each group, and then with the
+    centroids of the nearest groups only: those that hold several times as many
+    as are asked for, and an eighth of all at least.
+    """
+
+    def __init__(self, centroids: np.ndarray, rounds: int = 8):
+        self.centroids = centroids
+        groups = max(1, round(math.sqrt(len(centroids))))
+        self.centres = centroids[np.linspace(0, len(centroids) - 1, groups).astype(int)]
+        for _ in range(rounds):
+            member = np.argmax(centroids @ self.centres.T, axis=1)
+            sums = np.zeros_like(self.centres)
+            np.add.at(sums, member, centroids)
+            norms = np.linalg.norm(sums, axis=1, keepdims=True)
+            self.centres = np.where(norms > 0, sums / np.where(norms > 0, norms, 1), self.centres)
+        member = np.argmax(centroids @ self.centres.T, axis=1)
+        self.groups = [np.flatnonzero(member == g) for g in range(groups)]
+
+    def nearest(self, mat: np.ndarray, count: int) -> np.ndarray:
+        """Per row of the normalised ``mat``, its ``count`` most similar centroids."""
+        count = min(count, len(self.centroids))
+        order = np.argsort(-(mat @ self.centres.T), axis=1, kind="stable")
+        sizes = np.array([len(g) for g in self.groups])[order]
+        before = np.cumsum(sizes, axis=1) - sizes
+        visited = np.zeros(order.shape, bool)
+        np.put_along_axis(visited, order, before < max(6 * count, len(self.centroids) // 8), axis=1)
+        scores = np.full((len(mat), len(self.centroids)), -np.inf)
+        for group, members in enumerate(self.groups):
+            rows = np.flatnonzero(visited[:, group])
+            scores[np.ix_(rows, members)] = mat[rows] @ self.centroids[members].T
+        return np.argsort(-scores, axis=1, kind="stable")[:, :count]
+
+
 def nearest_cells(vec: Column, centroids: np.ndarray, nprobe: int) -> Column:
     """Ids of the ``nprobe`` centroids most similar to ``vec`` (best first).
 
-    The centroid matrix is bounded by the number of cells (a parameter, not the
-    data size) and ships with the function to every task.
+    The tree is bounded by the number of cells (a parameter, not the data size)
+    and ships with the function to every task.
     """
-    cents = centroids
+    tree = CentroidTree(centroids)
 
     @F.pandas_udf("array<int>")
     def cells(vs: pd.Series) -> pd.Series:
         if len(vs) == 0:
             return pd.Series([], dtype=object)
-        best = _probe_cells(_matrix(vs), cents, nprobe)
-        return pd.Series([row.astype(np.int32).tolist() for row in best])
+        return pd.Series([row.astype(np.int32).tolist() for row in tree.nearest(_matrix(vs), nprobe)])
 
     return cells(vec)
 
 
-def _probe_cells(mat: np.ndarray, centroids: np.ndarray, nprobe: int) -> np.ndarray:
-    """Per row of the normalised ``mat``, its ``nprobe`` most similar cells."""
-    probe = min(nprobe, len(centroids))
-    return np.argsort(-(mat @ centroids.T), axis=1, kind="stable")[:, :probe]
-
-
 def default_cells(n: int) -> int:
     """Number of cells: about the square root of the vector count."""
     return int(min(4096, max(1, round(math.sqrt(n)))))
@@ -251,108 +292,101 @@ def build_ivf_index(docs: DataFrame, *, n_cells: int | None = None, seed: int =
                     block_rows: int = DOC_BLOCK_ROWS) -> tuple[DataFrame, np.ndarray]:
     """Assign every vector to its nearest centroid's cell.
 
-    Returns ``(index, centroids)``; the index has ``(cell, sub, doc_id, vec)``
-    where ``sub`` splits cells larger than ``block_rows`` into hash sub-blocks.
+    Returns ``(index, centroids)``; the index has ``(cell, sub, subs, doc_id,
+    code, vec)``, where ``sub`` splits cells larger than ``block_rows`` into hash
+    sub-blocks.
     Store the index with ``partitionBy("cell")`` so a search reads only the
     probed cells.
     """
     n = docs.count()
     cells = n_cells or default_cells(n)
     centroids = train_centroids(docs, min(cells, max(1, n)), seed=seed)
-    return index_rows(docs.withColumn("cell", F.get(nearest_cells(F.col("vec"), centroids, 1), 0)), block_rows), centroids
+    return index_rows(assigned_cells(docs, centroids), block_rows), centroids
+
+
+def assigned_cells(docs: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """``(doc_id, vec)`` with the nearest ``cell`` and a ``code`` of the vector's
+    offset from that cell's centroid."""
+    tree = CentroidTree(centroids)
+
+    @F.pandas_udf("cell int, code binary")
+    def assign(vs: pd.Series) -> pd.DataFrame:
+        mat = _matrix(vs)
+        cells = tree.nearest(mat, 1)[:, 0] if len(vs) else np.zeros(0, int)
+        return pd.DataFrame({"cell": cells.astype(np.int32), "code": encoded_offsets(mat - centroids[cells]) if len(vs) else []})
+
+    return docs.select("doc_id", "vec", assign("vec").alias("a")).select("doc_id", "vec", "a.cell", "a.code")
 
 
 def index_rows(assigned: DataFrame, block_rows: int = DOC_BLOCK_ROWS) -> DataFrame:
-    """Index rows of ``(doc_id, vec, cell)``: cells larger than ``block_rows``
+    """Index rows of ``(doc_id, vec, cell, code)``: cells larger than ``block_rows``
     are split into sub-blocks by a hash of the id."""
     sizes = assigned.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
     sizes = sizes.withColumn("subs", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows))).cast("int"))
     # One row per cell: bounded by the number of cells.
     index = assigned.join(F.broadcast(sizes.select("cell", "subs")), "cell")
     index = index.withColumn("sub", F.pmod(F.xxhash64("doc_id"), F.col("subs")).cast("int"))
-    return index.select("cell", "sub", "subs", "doc_id", "vec")
+    return index.select("cell", "sub", "subs", "doc_id", "code", "vec")
 
 
 def ann_topk(queries: DataFrame, index: DataFrame, centroids: np.ndarray, k: int,
-             nprobe: int, docs: DataFrame | None = None, *,
-             ship_bytes: int = QUERY_SHIP_BYTES) -> DataFrame:
+             nprobe: int, docs: DataFrame | None = None) -> DataFrame:
     """Approximate cosine top-k through an inverted-file index.
 
     Each query visits the cells of its ``nprobe`` nearest centroids (and every
-    sub-block of them); candidates are scored exactly, so returned scores are
-    true cosines and only recall is approximate.
-
-    Query sets within ``ship_bytes`` ship with the scoring function and only
-    the probed cells of the index are read; larger ones meet the index rows
-    in a cogroup by cell and sub-block.
+    sub-block of them). Their codes give ``CANDIDATES`` times ``k`` candidates;
+    those are scored by their full vectors, so returned scores are true cosines
+    and only recall is approximate. Only the probed cells of a stored index are
+    read, and full vectors only of cells with candidates.
 
     When ``docs`` (the indexed ``(doc_id, vec)`` rows) is given, every query
     gets ``min(k, number of vectors)`` hits: queries whose probed cells hold
     fewer vectors than that are answered by the exact search instead.
     """
-    stats = queries.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
-    if stats["n"] * max(stats["d"] or 0, 1) * 8 <= ship_bytes:
-        hits = _scan_cells(queries.select("qid", "vec").toPandas(), index, centroids, k, nprobe)
-    else:
-        hits = _cogroup_cells(queries, index, centroids, k, nprobe)
+    shared_dir(queries.sparkSession)
+    candidates = code_candidates(queries, index, centroids, k * CANDIDATES, nprobe).checkpoint()
+    cells = [r["cell"] for r in candidates.select("cell").distinct().collect()]  # at most the number of cells
+    vectors = index.where(F.col("cell").isin(cells)).select("doc_id", F.col("vec").alias("doc_vec"))
+    hits = candidates.select("qid", "doc_id").join(vectors, "doc_id").join(queries.select("qid", "vec"), "qid") \
+        .select("qid", "doc_id", cosine(F.col("vec"), F.col("doc_vec")).alias("score"))
+    hits = global_topk(hits, k)
     if docs is None:
         return hits
     # At most k rows per query; stored once so the completeness check and the
     # result read the same hits.
-    shared_dir(hits.sparkSession)
     hits = hits.checkpoint()
     need = min(k, index.count())
     full = hits.groupBy("qid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= need).select("qid")
     short = queries.join(full, "qid", "left_anti")
     kept = hits.join(full, "qid", "left_semi")
-    if short.count() == 0:
+    if short.isEmpty():
         return kept
     return kept.unionByName(exact_topk(short, docs, k))
 
 
-def _scan_cells(queries: pd.DataFrame, index: DataFrame, centroids: np.ndarray, k: int,
-                nprobe: int) -> DataFrame:
-    """Top-k with the (size-checked) queries shipped to the index scan.
+def cosine(a: Column, b: Column) -> Column:
+    @F.pandas_udf("double")
+    def score(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series((_matrix(a) * _matrix(b)).sum(axis=1) if len(a) else [], dtype="float64")
 
-    Probe cells are found on the driver for the shipped queries; the index is
-    filtered to the probed cells (partition pruning on a cell-partitioned
-    index), and each task scores its rows only against the queries probing
-    their cell, keeping a running best k per query.
-    """
-    if queries.empty:
-        return index.sparkSession.createDataFrame([], _HITS_SCHEMA)
-    cells = _probe_cells(_matrix(queries["vec"]), centroids, nprobe)
-    by_cell: dict[int, list[int]] = {}
-    for row, probed in enumerate(cells):
-        for c in probed:
-            by_cell.setdefault(int(c), []).append(row)
-    # One entry per probed cell: bounded by the number of cells.
-    probed_cells = sorted(by_cell)
+    return score(a, b)
 
-    def score(batches):
-        best = None
-        for batch in batches:
-            for cell, group in batch.groupby("cell", sort=False):
-                rows = by_cell.get(int(cell))
-                if not rows:
-                    continue
-                local = local_topk(queries.iloc[rows], group[["doc_id", "vec"]], k)
-                best = local if best is None else _keep_best(pd.concat([best, local], ignore_index=True), k)
-        if best is not None and not best.empty:
-            yield best
 
-    part = index.where(F.col("cell").isin(probed_cells)).select("cell", "doc_id", "vec")
-    return global_topk(part.mapInPandas(score, _HITS_SCHEMA), k)
+def code_candidates(queries: DataFrame, index: DataFrame, centroids: np.ndarray, count: int, nprobe: int) -> DataFrame:
+    """``(qid, cell, doc_id, score)`` of the ``count`` best documents per query
+    by their codes in the probed cells."""
+    probes = queries.select("qid", "vec", F.explode(nearest_cells(F.col("vec"), centroids, nprobe)).alias("cell")).checkpoint()
+    cells = [r["cell"] for r in probes.select("cell").distinct().collect()]  # at most the number of cells
+    probed = index.where(F.col("cell").isin(cells))
+    subs = probed.select("cell", "subs").distinct()  # one row per cell
+    probes = probes.join(F.broadcast(subs), "cell") \
+        .select("qid", "vec", "cell", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"))
 
+    def score(keys: tuple, asked: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+        if len(asked) and len(docs):
+            docs = docs.assign(vec=list(centroids[keys[0]] + decoded_offsets(docs["code"], centroids.shape[1])))
+        return local_topk(asked, docs, count).assign(cell=keys[0])[["qid", "cell", "doc_id", "score"]]
 
-def _cogroup_cells(queries: DataFrame, index: DataFrame, centroids: np.ndarray, k: int,
-                   nprobe: int) -> DataFrame:
-    """Top-k for a large query set: probe rows meet index rows by (cell, sub)."""
-    subs = index.select("cell", "subs").distinct()
-    probes = queries.select("qid", "vec", F.explode(nearest_cells(F.col("vec"), centroids, nprobe)).alias("cell"))
-    # One row per cell: bounded by the number of cells.
-    probes = probes.join(F.broadcast(subs), "cell")
-    probes = probes.select("qid", "vec", "cell", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"))
-    hits = _cogroup_topk(probes.select("cell", "sub", "qid", "vec"),
-                         index.select("cell", "sub", "doc_id", "vec"), ["cell", "sub"], k)
-    return global_topk(hits, k)
+    hits = probes.groupBy("cell", "sub").cogroup(probed.select("cell", "sub", "doc_id", "code").groupBy("cell", "sub")) \
+        .applyInPandas(score, "qid long, cell int, doc_id string, score double")
+    return global_topk(hits, count)

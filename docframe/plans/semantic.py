@@ -206,15 +206,14 @@ def refresh_vector_index(index_path: str, docs: DataFrame, new_path: str) -> str
     vectors that ``docs`` lacks go. Without any difference nothing is written.
     """
     spark = docs.sparkSession
-    stored = spark.read.parquet(f"{index_path}/vectors").select("doc_id", "cell", F.col("vec").alias("__old"))
+    stored = spark.read.parquet(f"{index_path}/vectors").select("doc_id", "cell", "code", F.col("vec").alias("__old"))
     both = docs.join(stored, "doc_id", "full")
     same = F.coalesce(F.col("vec") == F.col("__old"), F.lit(False))
     if both.where(~same).isEmpty():
         return index_path
     centroids = load_centroids(spark, index_path)
-    kept = both.where(same).select("doc_id", "vec", "cell")
-    moved = both.where(~same & F.col("vec").isNotNull()).select("doc_id", "vec") \
-        .withColumn("cell", F.get(vs.nearest_cells(F.col("vec"), centroids, 1), 0))
+    kept = both.where(same).select("doc_id", "vec", "cell", "code")
+    moved = vs.assigned_cells(both.where(~same & F.col("vec").isNotNull()), centroids)
     _write_cells(vs.index_rows(kept.unionByName(moved)), new_path)
     spark.read.parquet(f"{index_path}/centroids").write.parquet(f"{new_path}/centroids")
     return new_path
@@ -231,7 +230,7 @@ def build_vector_index(spark: SparkSession, root: str, n_cells: int | None = Non
     """Train cell centroids over the valid plot embeddings and store every
     valid vector under its cell.
 
-    Returns the stored index: ``cell, sub, subs, doc_id, vec``. The centroids
+    Returns the stored index: ``cell, sub, subs, doc_id, code, vec``. The centroids
     are stored beside it as ``centroids`` (one row per cell).
     """
     path = index_path or new_version_path(spark, "movies_vector_index")

@@ -113,8 +113,7 @@ def test_ann_recall_and_true_scores(spark, sf001):
     assert sum(recalls) / len(recalls) >= 0.9
 
 
-@pytest.mark.parametrize("ship_bytes", [0, vs.QUERY_SHIP_BYTES])
-def test_ann_fills_short_queries_exactly(spark, ship_bytes):
+def test_ann_fills_short_queries_exactly(spark):
     # Two tight clusters of very different sizes: with one probed cell, a query
     # near the small cluster sees fewer than k vectors there.
     rng = np.random.default_rng(11)
@@ -126,7 +125,7 @@ def test_ann_fills_short_queries_exactly(spark, ship_bytes):
     q, d = frames(spark, queries, docs)
     index, centroids = vs.build_ivf_index(d, n_cells=2)
     k = 5
-    got = vs.ann_topk(q, index, centroids, k, nprobe=1, docs=d, ship_bytes=ship_bytes).collect()
+    got = vs.ann_topk(q, index, centroids, k, nprobe=1, docs=d).collect()
     want = brute_topk({k_: v.astype(np.float64) for k_, v in queries.items()},
                       {k_: v.astype(np.float64) for k_, v in docs.items()}, k)
     by_q = {}
@@ -221,18 +220,33 @@ def test_ann_recall_report(spark, sf001):
     assert sum(r["recall"] for r in report.values()) / len(report) >= 0.9
 
 
-def test_ann_paths_agree_on_the_catalog(spark, sf001, scratch):
-    docs = semantic.candidate_vectors(spark, sf001)
-    index = semantic.write_vector_index(docs, f"{scratch}/vector_index")
-    centroids = semantic.load_centroids(spark, f"{scratch}/vector_index")
-    queries = semantic.query_vectors(spark, sf001)
-    runs = [{(r["qid"], r["rank"], r["doc_id"]) for r in
-             vs.ann_topk(queries, index, centroids, 5, 2, docs=docs, ship_bytes=b).collect()}
-            for b in (0, vs.QUERY_SHIP_BYTES)]
-    assert runs[0] == runs[1]
-    # The shipped path reads only the probed cells of the stored index.
-    plan = index.where(F.col("cell").isin([0])).select("doc_id")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(cell" in plan
+def test_few_vectors_are_scored_in_full(spark, scratch):
+    """Random directions are the hardest to tell apart by codes."""
+    rng = np.random.default_rng(8)
+    docs = {f"d{i:04d}": rng.normal(size=65).astype(np.float32) for i in range(3000)}
+    queries = {i: rng.normal(size=65).astype(np.float32) for i in range(20)}
+    q, d = frames(spark, queries, docs)
+    index = semantic.write_vector_index(d, f"{scratch}/index", n_cells=12)
+    centroids = semantic.load_centroids(spark, f"{scratch}/index")
+    candidates = vs.code_candidates(q, index, centroids, 5 * vs.CANDIDATES, nprobe=12).groupBy("qid").count().collect()
+    assert len(candidates) == 20 and all(r["count"] <= 0.05 * len(docs) for r in candidates)
+    found = {(r["qid"], r["doc_id"]) for r in vs.ann_topk(q, index, centroids, 5, nprobe=12, docs=d).collect()}
+    want = {(qid, doc) for qid, rows in brute_topk(queries, docs, 5).items() for doc, _ in rows}
+    assert len(found) == 100 and len(found & want) >= 90
+    # Only the probed cells of the stored index are read, and codes without their vectors.
+    plan = index.where(F.col("cell").isin([0])).select("doc_id", "code")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(cell" in plan and "ReadSchema: struct<doc_id:string,code:binary>" in plan
+
+
+def test_centroid_tree_finds_near_centroids():
+    rng = np.random.default_rng(9)
+    unit = lambda m: m / np.linalg.norm(m, axis=1, keepdims=True)
+    centroids = unit(rng.normal(size=(400, 12)))
+    tree, mat = vs.CentroidTree(centroids), unit(rng.normal(size=(300, 12)))
+    found, best = tree.nearest(mat, 40), np.argsort(-(mat @ centroids.T), axis=1)
+    assert np.mean([len(set(a) & set(b[:40])) for a, b in zip(found, best)]) > 36
+    assert (tree.nearest(mat, 400) == best).all()
+    assert vs.CentroidTree(centroids[:1]).nearest(mat, 3).tolist() == [[0]] * 300
 
 
 def test_onnx_encoder_reads_long_texts_to_their_end(tmp_path, monkeypatch):
