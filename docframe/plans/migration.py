@@ -9,12 +9,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docframe.operators.raw_documents import document_schema
 from docframe.plans.movies import write_text_index
 from docframe.plans.semantic import valid_plot_vectors, write_vector_index
 from docframe.session import new_run_id, new_version_path, shared_dir
 from docframe.sources.archive import RestoreResult, export_databases, restore_run
 from docframe.sources.jsonl import JSON_TIMESTAMP
-from docframe.sources.tables import DATABASES, read_collection
+from docframe.sources.tables import DATABASES, read_collection, write_version
 
 
 def export_collections(spark: SparkSession, root: str, databases: str | Sequence[str] = "all",
@@ -88,3 +89,9 @@ def check_migration(spark: SparkSession, source_root: str, target_root: str,
         rows = list(pool.map(lambda pair: check(*pair), [(db, c) for db, names in catalog.items() for c in names]))
     return spark.createDataFrame(rows, "database string, collection string, source_documents bigint, target_documents bigint, "
                                        "missing bigint, unexpected bigint, identical boolean")
+
+
+def collection_schema(documents: DataFrame, name: str) -> DataFrame:
+    """Store documents of unknown schema whole, as collection ``name``, and list
+    every field path with the types that its values take."""
+    return document_schema(write_version(documents, name)).select(F.lit(name).alias("collection"), "path", "type", "documents")

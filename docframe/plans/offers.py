@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docframe.operators.lookup import lookup, range_join
+from docframe.operators.raw_documents import merge_patch
 from docframe.sources.tables import read_collection, write_version
 
 OFFER_KEYS = ("offer_id", "widget_type", "target_country")
@@ -135,6 +136,23 @@ def offer_rollup_own_range(spark: SparkSession, root: str) -> DataFrame:
                          "avg_event_weight", "max_event_weight", *ID_FIELDS)
 
 
+def offer_replacement_patch(spark: SparkSession, root: str, to_time: dt.datetime = DEFAULT_TO_TIME) -> DataFrame:
+    """Each stored offer document after its rollup is merged into it by merge patch.
+
+    The patch sets ``replacement`` to the rollup's figures, without those that
+    are unknown, whatever stood there before. Offers without events have no
+    patch and keep their document. ``document`` is JSON text, null fields left out.
+    """
+    docs = read_collection(spark, root, "offer_documents")
+    rolled = rollup(docs.select(*[F.col(f"_id.{k}").alias(k) for k in OFFER_KEYS], "range_from", "range_to"), _events(spark, root), to_time)
+    figures = F.struct(F.struct("agg_date", *OFFER_KEYS).alias("_id"), *[c for c in _ROLLUP_COLUMNS if c not in ("agg_date", "range_from", "range_to")])
+    patches = rolled.select(F.struct(*OFFER_KEYS).alias("_id"), F.to_json(F.struct(F.array(figures).alias("replacement"))).alias("patch"))
+    whole = F.parse_json(F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns])))
+    out = docs.select("_id", whole.alias("target")).join(patches, "_id", "left")
+    return out.select(*[F.col(f"_id.{k}").alias(k) for k in OFFER_KEYS], F.col("patch").isNotNull().alias("patched"),
+                      F.to_json(merge_patch(F.col("target"), F.parse_json("patch"))).alias("document"))
+
+
 def offer_agencies(spark: SparkSession, root: str) -> DataFrame:
     """Sorted distinct agencies per offer, from events at any time.
 
