@@ -80,6 +80,14 @@ def apply_order_changes(spark: SparkSession, root: str) -> DataFrame:
     return state.select("_id", "order_id", "customer", "total", "status", "created_at", "last_seq")
 
 
+def order_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Events, orders touched and value of new orders per hour, kept up to date
+    from the change stream; returns the figures."""
+    table, checkpoint = _stream_paths(spark, "order_activity")
+    feed.count_activity(spark, collection_path(root, "order_changes"), table, checkpoint).awaitTermination()
+    return feed.hourly_activity(spark, table)
+
+
 def capture_collection_changes(before: DataFrame, after: DataFrame, change_table: str,
                                key: str = "_id") -> DataFrame:
     """Diff two versions of a collection and append the events to ``change_table``."""

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from docframe.session import new_run_id, shared_dir
 from docframe.sources.jsonl import JSON_TIMESTAMP, write_json_lines
@@ -186,14 +185,10 @@ def restore_run(spark: SparkSession, run: str, target_root: str, *, drop_existin
 
 
 def _latest_version(spark: SparkSession, collection_folder: str) -> DataFrame | None:
-    """Newest ``v-*`` version under a collection folder, or None if there is none."""
-    try:
-        versions = spark.read.format("binaryFile").load(f"{collection_folder}/v-*/").select("path")
-        newest = versions.select(F.regexp_extract("path", r"(.*/v-[^/]+)/", 1).alias("v")) \
-            .agg(F.max("v")).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return spark.read.parquet(newest) if newest else None
-
+    """Newest complete ``v-*`` version under a collection folder, or None if
+    there is none. A version without Spark's ``_SUCCESS`` marker was never
+    finished and is passed over."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{collection_folder}/v-*/_SUCCESS")
+    markers = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    versions = [marker.getPath().getParent().toString() for marker in markers or []]
+    return spark.read.parquet(max(versions)) if versions else None

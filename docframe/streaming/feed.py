@@ -11,6 +11,7 @@ instead of duplicating it.
 * ``publish`` - key/value records, per-key in ``seq`` order, to Kafka or to a
   record folder.
 * ``upsert_state`` - keeps the current document state table up to date.
+* ``count_activity`` - keeps hourly figures of the feed.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ ORDER_UPDATABLE = {
     "order_id": lambda t: F.when(ch.json_kind(t) != "null", t),
 }
 
+#: How long the publisher remembers what it has sent.
+REPEATS_WITHIN = "1 hour"
+
 #: Parts of the upserted state table that are written anew on their own.
 STATE_BUCKETS = 64
 STATE_SCHEMA = ("_id string, order_id string, customer string, total double, status string, created_at timestamp, "
@@ -123,12 +127,17 @@ def publish_batch(records: DataFrame, batch_id: int, sink: str,
 
 def publish(spark: SparkSession, source: str, sink: str, checkpoint: str, *,
             kafka_options: dict[str, str] | None = None, available_now: bool = True,
-            max_files_per_trigger: int | None = None) -> StreamingQuery:
+            max_files_per_trigger: int | None = None, repeats_within: str | None = REPEATS_WITHIN) -> StreamingQuery:
     """Continuously publish ``shop.orders`` change records (at least once).
 
-    Re-deliveries are dropped within a micro-batch only, so the job keeps no
-    memory of past events."""
+    A re-delivery that arrives less than ``repeats_within`` after the event is
+    not sent again. Resume tokens are forgotten after that time, so the
+    stream's memory stops growing; without the limit, repeats are dropped within
+    a micro-batch only. Time counts from arrival, so no late event is lost."""
     events = read_feed(spark, source, max_files_per_trigger=max_files_per_trigger)
+    if repeats_within:
+        events = ch.collection_events(events, "shop", "orders").withColumn("arrived", F.current_timestamp()) \
+            .withWatermark("arrived", repeats_within).dropDuplicatesWithinWatermark(["_id"]).drop("arrived")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         publish_batch(publishable(batch), batch_id, sink, kafka_options)
@@ -215,3 +224,42 @@ def upsert_state(spark: SparkSession, source: str, table: str, checkpoint: str,
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
+
+
+def count_batch(spark: SparkSession, events: DataFrame, batch_id: int, table: str, db: str = "shop", coll: str = "orders") -> None:
+    """Bring the hourly figures at ``table`` up to date with one micro-batch.
+
+    ``<table>/events`` keeps, by day, the little of each event that the figures
+    need. A re-delivery has the time of its first delivery, so reading the
+    hours that this batch touches is enough to count every event once, however
+    late it arrives. Their new figures go to ``<table>/hours/batch_id=<id>``; a
+    replayed batch replaces its own folders.
+    """
+    insert = F.col("operation_type") == "insert"
+    own = ch.collection_events(events, db, coll).select(
+        "_id", F.date_trunc("hour", "cluster_time").alias("hour"), "operation_type", F.col("document_key._id").alias("document"),
+        F.when(insert, F.col("full_document.total")).alias("total"), F.to_date("cluster_time").alias("day")).dropDuplicates(["_id"])
+    own.repartition("day", F.pmod(F.xxhash64("_id"), F.lit(8))).write.mode("overwrite").partitionBy("day").parquet(f"{table}/events/batch_id={batch_id}")
+    kept = spark.read.schema("_id string, hour timestamp, operation_type string, document string, total double, batch_id int, day date") \
+        .parquet(f"{table}/events").where(F.col("batch_id") <= batch_id)
+    touched = kept.where(F.col("batch_id") == batch_id).select("day", "hour").distinct()  # a row per hour
+    count = lambda operation: F.count_if(F.col("operation_type") == operation).alias(f"{operation}s")
+    kept.join(F.broadcast(touched), ["day", "hour"]).dropDuplicates(["_id"]).groupBy("hour").agg(
+        *map(count, ("insert", "update", "replace", "delete")), F.countDistinct("document").alias("orders"),
+        F.coalesce(F.sum("total"), F.lit(0.0)).alias("new_value")).write.mode("overwrite").parquet(f"{table}/hours/batch_id={batch_id}")
+
+
+def hourly_activity(spark: SparkSession, table: str) -> DataFrame:
+    """The current figures: of each hour, those of the last batch that touched it."""
+    hours = spark.read.parquet(f"{table}/hours")
+    figures = F.struct(*[c for c in hours.columns if c not in ("hour", "batch_id")])
+    return hours.groupBy("hour").agg(F.max_by(figures, "batch_id").alias("f")).select("hour", "f.*")
+
+
+def count_activity(spark: SparkSession, source: str, table: str, checkpoint: str, *,
+                   available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Maintain hourly figures of ``shop.orders`` from the change stream."""
+    stream = read_feed(spark, source, max_files_per_trigger=max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: count_batch(batch.sparkSession, batch, batch_id, table)) \
+        .option("checkpointLocation", checkpoint)
+    return _run(writer, available_now)

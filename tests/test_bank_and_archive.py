@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,33 @@ def test_timestamps_survive_the_round_trip(spark, sf001, scratch):
     back = spark.read.parquet(f"{scratch}/restored/shop_orders/v-*")
     assert back.select(F.sum(F.unix_micros("created_at"))).first()[0] == \
         src.select(F.sum(F.unix_micros("created_at"))).first()[0]
+
+
+def test_appending_passes_over_a_version_that_was_never_finished(spark, scratch):
+    rows = lambda a, b: spark.range(a, b).select(F.format_string("AC-%03d", "id").alias("_id"), F.lit("x").alias("owner"))
+    rows(0, 100).write.parquet(f"{scratch}/target/accounts/v-1")
+    rows(0, 5).write.parquet(f"{scratch}/target/accounts/v-2")
+    os.remove(f"{scratch}/target/accounts/v-2/_SUCCESS")  # as after a write that broke off
+    rows(90, 120).write.parquet(f"{scratch}/source/accounts.parquet")
+    run, _ = export_databases(spark, f"{scratch}/source", "bank", run=f"{scratch}/run", catalog={"bank": ("accounts",)})
+    result = migration.restore_export(spark, run, f"{scratch}/target", drop_existing=False, skip_indexes=True)
+    row = result.collections.first()
+    assert (row["before"], row["restored"], row["documents"]) == (100, 20, 30)
+
+
+@pytest.mark.parametrize("unit", ["minute", "day"])
+def test_a_busy_sender_settles_alike_in_buckets_of_any_size(spark, unit):
+    """One made-up sender makes most requests, spread over several days."""
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(f"r{i:03d}", "A" if i % 3 else "B", "C", D(i % 7), t0 + dt.timedelta(minutes=37 * (i * 7 % 300)), "Y") for i in range(300)]
+    approvals = spark.createDataFrame(rows, "_id string, from_id string, to_id string, amount decimal(18,2), created_at timestamp, decision string") \
+        .withColumn("decided_at", F.col("created_at"))
+    accounts = spark.createDataFrame([("A", "a", D(200)), ("B", "b", D(9)), ("C", "c", D(0))], "_id string, owner string, balance decimal(18,2)")
+    found = {r["request_id"]: (r["sent_before"], r["status"]) for r in ledger.settle(approvals, accounts, bucket_unit=unit, sent_before=True).collect()}
+    opening, sent = {"A": D(200), "B": D(9)}, {"A": D(0), "B": D(0)}
+    for i, sender, _, amount, *_ in sorted(rows, key=lambda r: (r[4], r[0])):
+        if amount == 0:
+            assert found[i] == (None, "INVALID_AMOUNT")
+            continue
+        assert found[i] == (sent[sender], "COMMITTED" if sent[sender] + amount <= opening[sender] else "INSUFFICIENT_FUNDS")
+        sent[sender] += amount

@@ -210,3 +210,18 @@ def test_watch_keeps_redeliveries_and_drops_replace(spark, sf001, scratch):
                & pdf.operation_type.isin(["insert", "update", "delete"])]
     assert out.count() == len(want)
     assert out.where(F.col("operation_type") == "update").where(F.col("full_document").isNotNull()).count() == 0
+
+
+def test_streams_count_and_send_repeats_once(spark, sf001, scratch):
+    """The feed arrives in parts, the last of which only repeats earlier events, with a restart between them."""
+    changes = spark.read.parquet(f"{sf001}/order_changes.parquet")
+    parts = [changes.where("seq % 3 = 0"), changes.where("seq % 3 <> 0"), changes.where("seq % 2 = 0")]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        feed.publish(spark, f"{scratch}/feed", f"{scratch}/sink", f"{scratch}/c1").awaitTermination()
+        feed.count_activity(spark, f"{scratch}/feed", f"{scratch}/table", f"{scratch}/c2").awaitTermination()
+    sent = spark.read.parquet(f"{scratch}/sink").select("key", "value")
+    once = feed.publishable(changes).select("key", "value")
+    assert sent.exceptAll(once).isEmpty() and once.exceptAll(sent).isEmpty()
+    in_one = sorted(map(str, changefeed.order_activity(spark, sf001).withColumn("new_value", F.round("new_value", 4)).collect()))
+    assert in_one == sorted(map(str, feed.hourly_activity(spark, f"{scratch}/table").withColumn("new_value", F.round("new_value", 4)).collect()))
