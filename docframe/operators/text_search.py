@@ -6,6 +6,10 @@ a few terms reads only the row groups whose term range covers them (Parquet
 min/max statistics). The vocabulary holds per ``(path, term)`` the document
 count and the number of occurrences.
 
+Beside them lie the spellings of the vocabulary with up to two letters left out.
+Two words within two edits have such a spelling in common, so typos are found by
+equality instead of a comparison with every word.
+
 Searches come in two access paths that return the same set: a scan of the
 collection testing each document's tokens, which needs no index and no
 shuffle, and an index lookup of the query terms in the postings.
@@ -76,6 +80,51 @@ def vocabulary(occurrences: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("doc_count"), F.sum("n").alias("occurrences"))
 
 
+#: Letters that may be left out of an indexed word, so edits that its index finds.
+SPELLING_EDITS = 2
+#: Letters of a word that its spellings are made of, which bounds their number.
+SPELLED_LETTERS = 10
+
+
+def spellings(term: Column, edits: int = SPELLING_EDITS) -> Column:
+    """The first letters of ``term`` with up to ``edits`` of them left out.
+
+    Words within ``edits`` edits share one: of their first letters, at most that
+    many have no partner among the other's.
+    """
+    without = lambda word: F.transform(F.sequence(F.lit(1), F.greatest(F.length(word), F.lit(1))), lambda i: F.concat(
+        F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word))))
+    found = last = F.array(F.substring(term, 1, SPELLED_LETTERS))
+    for _ in range(edits):
+        last = F.array_distinct(F.flatten(F.transform(last, without)))
+        found = F.array_union(found, last)
+    return found
+
+
+def spelling_index(vocab: DataFrame) -> DataFrame:
+    """``(spelling, path, term)`` of a vocabulary, sorted for lookups by spelling."""
+    rows = vocab.select(F.explode(spellings(F.col("term"))).alias("spelling"), "path", "term")
+    return rows.repartitionByRange("spelling", "term").sortWithinPartitions("spelling")
+
+
+def expand_by_spelling(index: DataFrame, path: str, query: str | None, max_edits: int = 2) -> DataFrame:
+    """``expand_fuzzy_terms`` through a stored spelling index of ``path``'s terms.
+
+    The query's spellings are a few dozen values. They go to the scan in lists
+    short enough for Parquet to skip every row group without one of them.
+    """
+    if max_edits > SPELLING_EDITS:
+        return expand_fuzzy_terms(index.where(F.col("path") == path).select("term").distinct(), query, max_edits)
+    asked = index.sparkSession.range(1).select(F.explode(query_terms(query)).alias("query_term")) \
+        .select("query_term", F.explode(spellings(F.col("query_term"), max_edits)).alias("spelling"))
+    values = sorted({r["spelling"] for r in asked.collect()})
+    wanted = F.lit(False)
+    for at in range(0, len(values), 10):
+        wanted = wanted | F.col("spelling").isin(values[at:at + 10])
+    near = index.where((F.col("path") == path) & wanted).join(F.broadcast(asked), "spelling").select("query_term", "term").distinct()
+    return near.withColumn("distance", F.levenshtein("term", "query_term", max_edits)).where("distance >= 0")
+
+
 def sorted_for_storage(post: DataFrame) -> DataFrame:
     """Range-partition and sort postings by term, the index's access key.
 
@@ -163,13 +212,13 @@ def search_postings(df: DataFrame, post: DataFrame, path: str, query: str | None
     return df.join(ids, df[doc_id] == ids["__doc"], "left_semi")
 
 
-def search_postings_fuzzy(df: DataFrame, post: DataFrame, vocab: DataFrame, path: str,
+def search_postings_fuzzy(df: DataFrame, post: DataFrame, spelled: DataFrame, path: str,
                           query: str | None, *, match: str = "any", max_edits: int = 2,
                           doc_id: str = "_id") -> DataFrame:
-    """Typo-tolerant search through the index (postings and vocabulary).
+    """Typo-tolerant search through the index (postings and spellings).
 
     Each query term is expanded to the vocabulary terms of ``path`` within
-    ``max_edits`` edits; the expansion is a handful of terms per query term.
+    ``max_edits`` edits, by the spellings they share; the expansion is a handful of terms per query term.
     The postings of those terms give the matching documents. With ``all``, a
     document must be reached from every distinct query term.
     """
@@ -178,8 +227,7 @@ def search_postings_fuzzy(df: DataFrame, post: DataFrame, vocab: DataFrame, path
     terms = df.sparkSession.range(1).select(query_terms(query).alias("t")).first()["t"]
     if not terms:
         return df.limit(0)
-    expanded = expand_fuzzy_terms(vocab.where(F.col("path") == path).select("term").distinct(),
-                                  query, max_edits).select("query_term", "term")
+    expanded = expand_by_spelling(spelled, path, query, max_edits).select("query_term", "term")
     hits = post.where(F.col("path") == path).join(expanded, "term")
     if match == "all":
         hits = hits.groupBy("doc_id").agg(F.count_distinct("query_term").alias("n")) \

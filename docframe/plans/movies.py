@@ -106,10 +106,11 @@ def movie_token_occurrences(spark: SparkSession, root: str) -> DataFrame:
 
 def write_text_index(df: DataFrame, base: str) -> DataFrame:
     """Write the text index of collection ``df`` (every string field but the
-    key) under ``base``: postings sorted by term and the vocabulary."""
+    key) under ``base``: postings sorted by term, the vocabulary and its spellings."""
     occurrences = ts.token_occurrences(df, text_paths(df))
     ts.sorted_for_storage(ts.postings(occurrences)).write.parquet(f"{base}/postings")
     ts.vocabulary(occurrences).write.parquet(f"{base}/vocabulary")
+    ts.spelling_index(df.sparkSession.read.parquet(f"{base}/vocabulary")).write.parquet(f"{base}/spellings")
     return df.sparkSession.read.parquet(f"{base}/postings")
 
 
@@ -138,13 +139,13 @@ def _title_search(spark: SparkSession, root: str, query: str, match: str, fuzzy:
                   max_edits: int = 2, index_path: str | None = None) -> DataFrame:
     """Title search: a scan of the titles, or with ``index_path`` (a stored
     text index of the same collection) a lookup of the query's terms in its
-    term-sorted postings, expanded through its vocabulary when fuzzy."""
+    term-sorted postings, expanded through its spellings when fuzzy."""
     docs = movies(spark, root)
     if index_path is None:
         found = ts.search_text(docs, "title", query, match=match, fuzzy=fuzzy, max_edits=max_edits)
     elif fuzzy:
         found = ts.search_postings_fuzzy(docs, spark.read.parquet(f"{index_path}/postings"),
-                                         spark.read.parquet(f"{index_path}/vocabulary"), "title", query,
+                                         spark.read.parquet(f"{index_path}/spellings"), "title", query,
                                          match=match, max_edits=max_edits)
     else:
         found = ts.search_postings(docs, spark.read.parquet(f"{index_path}/postings"), "title", query,
