@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 ColumnLike = str | Column
 
 _LEFT_KEY = "__lookup_left_key"
-_RIGHT_KEY = "__lookup_right_key"
+RIGHT_KEY = "__lookup_right_key"
 _MATCHES = "__lookup_matches"
 _PART = "__lookup_part"
 
@@ -69,10 +69,10 @@ def nested_matches(right: DataFrame, key: ColumnLike, item: Column,
     if where is not None:
         rows = rows.where(where)
     rows = rows.where(_col(key).isNotNull()).select(
-        _col(key).alias(_RIGHT_KEY),
+        _col(key).alias(RIGHT_KEY),
         F.struct(_col(order_by).alias("o"), item.alias("v")).alias("m"),
     )
-    return rows.groupBy(_RIGHT_KEY).agg(
+    return rows.groupBy(RIGHT_KEY).agg(
         F.transform(F.sort_array(F.collect_list("m")), lambda m: m["v"]).alias(_MATCHES)
     )
 
@@ -87,7 +87,7 @@ def frequent_keys(rows: DataFrame, key: ColumnLike, split_rows: int = SPLIT_ROWS
 
 def join_grouped(left: DataFrame, grouped: DataFrame, left_key: ColumnLike, left_id: ColumnLike | None,
                  split_rows: int = SPLIT_ROWS, counted: DataFrame | None = None) -> DataFrame:
-    """Left outer join with ``grouped``, which has one row per right key.
+    """Left outer join with ``grouped``, which has one row per ``RIGHT_KEY``.
 
     The rows of a frequent left key are spread over several tasks by their
     ``left_id``. ``counted`` holds the same keys as ``left`` where that is
@@ -96,15 +96,15 @@ def join_grouped(left: DataFrame, grouped: DataFrame, left_key: ColumnLike, left
     salt = _col(left_id) if left_id is not None else None
     keyed = left.withColumn(_LEFT_KEY, _join_key(left, _col(left_key), salt))
     if salt is None:
-        return keyed.join(grouped, F.col(_LEFT_KEY) == F.col(_RIGHT_KEY), "left").drop(_LEFT_KEY, _RIGHT_KEY)
+        return keyed.join(grouped, F.col(_LEFT_KEY) == F.col(RIGHT_KEY), "left").drop(_LEFT_KEY, RIGHT_KEY)
     frequent = F.broadcast(frequent_keys(left if counted is None else counted, left_key, split_rows))
     parts = F.coalesce("__parts", F.lit(1))
     keyed = keyed.join(frequent, F.col(_LEFT_KEY) == F.col("__frequent"), "left") \
         .withColumn(_PART, F.pmod(F.xxhash64(salt), parts)).drop("__frequent", "__parts")
-    repeated = grouped.join(frequent, F.col(_RIGHT_KEY) == F.col("__frequent"), "left") \
+    repeated = grouped.join(frequent, F.col(RIGHT_KEY) == F.col("__frequent"), "left") \
         .withColumn(f"{_PART}s", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("__frequent", "__parts")
-    on = (F.col(_LEFT_KEY) == F.col(_RIGHT_KEY)) & (F.col(_PART) == F.col(f"{_PART}s"))
-    return keyed.join(repeated, on, "left").drop(_LEFT_KEY, _RIGHT_KEY, _PART, f"{_PART}s")
+    on = (F.col(_LEFT_KEY) == F.col(RIGHT_KEY)) & (F.col(_PART) == F.col(f"{_PART}s"))
+    return keyed.join(repeated, on, "left").drop(_LEFT_KEY, RIGHT_KEY, _PART, f"{_PART}s")
 
 
 def lookup(left: DataFrame, right: DataFrame, left_key: ColumnLike, right_key: ColumnLike,
@@ -141,13 +141,13 @@ def lookup_flat(left: DataFrame, right: DataFrame, left_key: ColumnLike,
     are built, so a hot key cannot create an oversized row.
     """
     right_sel = right.where(_col(right_key).isNotNull()).select(
-        _col(right_key).alias(_RIGHT_KEY),
+        _col(right_key).alias(RIGHT_KEY),
         *[_col(src).alias(name) for name, src in right_columns.items()],
     )
     salt = _col(left_id) if left_id is not None else None
     keyed = left.withColumn(_LEFT_KEY, _join_key(left, _col(left_key), salt))
-    return keyed.join(right_sel, keyed[_LEFT_KEY] == right_sel[_RIGHT_KEY], "left") \
-        .drop(_LEFT_KEY, _RIGHT_KEY)
+    return keyed.join(right_sel, keyed[_LEFT_KEY] == right_sel[RIGHT_KEY], "left") \
+        .drop(_LEFT_KEY, RIGHT_KEY)
 
 
 def match_count(left: DataFrame, right: DataFrame, left_key: ColumnLike, right_key: ColumnLike,
@@ -158,11 +158,11 @@ def match_count(left: DataFrame, right: DataFrame, left_key: ColumnLike, right_k
     aggregates of them; ``extra`` holds ``(name, aggregate, value)`` triples,
     and each aggregate is computed per key before the join."""
     rows = right.where(_col(right_key).isNotNull()).select(
-        _col(right_key).alias(_RIGHT_KEY), *[v.alias(f"__x{i}") for i, (_, _, v) in enumerate(extra)]
+        _col(right_key).alias(RIGHT_KEY), *[v.alias(f"__x{i}") for i, (_, _, v) in enumerate(extra)]
     )
     aggs = [F.count(F.lit(1)).alias(as_)]
     aggs += [agg(F.col(f"__x{i}")).alias(name) for i, (name, agg, _) in enumerate(extra)]
-    grouped = rows.groupBy(_RIGHT_KEY).agg(*aggs)
+    grouped = rows.groupBy(RIGHT_KEY).agg(*aggs)
     joined = join_grouped(left, grouped, left_key, left_id, split_rows, counted)
     return joined.withColumn(as_, F.coalesce(F.col(as_), F.lit(0).cast("bigint")))
 
