@@ -4,10 +4,13 @@ A passage is a string of at least ``length`` bytes. To find all of them without
 sorting every suffix of the corpus, each window of that length is represented
 by its least k-gram. Equal windows have the same k-gram, so only windows whose
 k-gram occurs in several documents can repeat. The suffixes that start there
-are brought together by k-gram and sorted. In this suffix order, the neighbours
-from earlier documents share the longest prefixes with a suffix: its longest
-previous factor. Where that is at least ``length`` bytes long, the window is a
-later copy and goes; the first document keeps it.
+are brought together by k-gram and sorted. In this suffix order, the nearest
+suffixes of earlier documents on both sides share the longest prefixes with a
+suffix: its longest previous factor. Where that is at least ``length`` bytes
+long, the window is a later copy and goes; the first document keeps it.
+
+Whole texts that an earlier document has too go first. They lose everything, and
+what they share with others the earlier document shares as well.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from docframe.llm.textbytes import span_hashes, text_chunks
+from docframe.operators.lookup import RIGHT_KEY, join_grouped
 from docframe.session import shared_dir
 from docframe.sources.tables import read_collection
 
@@ -29,6 +33,8 @@ from docframe.sources.tables import read_collection
 PASSAGE_BYTES = 50
 #: Bytes of the k-grams that bring windows together.
 GRAM_BYTES = 16
+#: Copies of one text that are compared with its first document in one task.
+SPLIT_COPIES = 10_000
 #: Suffixes that are sorted together; those of one k-gram go on into the next block.
 BLOCK_SUFFIXES = 1 << 19
 
@@ -70,6 +76,34 @@ def _runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
     return docs.mapInArrow(found, "gram long, doc_id long, run long")
 
 
+def nearest_smaller(values: np.ndarray) -> np.ndarray:
+    """For each position the nearest one before it with a smaller value, else -1.
+
+    All pointers jump at once over positions whose values are too large; what a
+    pointer has jumped over is never smaller than the value it came from.
+    """
+    before = np.arange(len(values)) - 1
+    todo = np.flatnonzero(before >= 0)
+    while len(todo := todo[values[before[todo]] >= values[todo]]):
+        before[todo] = before[before[todo]]
+        todo = todo[before[todo] >= 0]
+    return before
+
+
+def previous_factors(suffixes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """The longest previous factor of each suffix (sorted rows of bytes, cut to
+    one length): the bytes it shares with a suffix of an earlier document."""
+    def shared(other: np.ndarray) -> np.ndarray:
+        length = np.zeros(len(docs), np.int64)
+        rows = np.flatnonzero(other >= 0)
+        differ = suffixes[rows] != suffixes[other[rows]]
+        length[rows] = np.where(differ.any(axis=1), differ.argmax(axis=1), suffixes.shape[1])
+        return length
+
+    after = len(docs) - 1 - nearest_smaller(docs[::-1])[::-1]
+    return np.maximum(shared(nearest_smaller(docs)), shared(np.where(after < len(docs), after, -1)))
+
+
 def copied_suffixes(suffixes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which suffixes (rows of bytes, cut to one length) an earlier document
     has too, and the positions of the first of each kind."""
@@ -77,11 +111,10 @@ def copied_suffixes(suffixes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray,
     padded[:, :suffixes.shape[1]] = suffixes
     words = padded.view(">u8").astype(np.uint64)
     order = np.lexsort((docs, *words.T[::-1]))
-    words, ordered = words[order], docs[order]
+    words = words[order]
     fresh = np.concatenate(([True], (words[1:] != words[:-1]).any(axis=1)))
-    first = np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
     copied = np.zeros(len(order), bool)
-    copied[order] = ordered[first] < ordered
+    copied[order] = previous_factors(suffixes[order], docs[order]) == suffixes.shape[1]
     return copied, order[fresh]
 
 
@@ -133,6 +166,15 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("kept", pa.binary()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
 
 
+def _later_copies(named: DataFrame, length: int) -> DataFrame:
+    """``doc_id`` and the digests of its texts that an earlier document has whole."""
+    texts = named.where(F.octet_length("text") >= length).select("doc_id", F.md5("text").alias("digest"))
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1") \
+        .select(F.col("digest").alias(RIGHT_KEY), "first")
+    return join_grouped(texts, firsts, "digest", "doc_id", SPLIT_COPIES).where("doc_id > first") \
+        .groupBy("doc_id").agg(F.collect_set("digest").alias("copies"))
+
+
 def remove_repeated_text(docs: DataFrame, length: int = PASSAGE_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``kept`` (the remaining UTF-8 bytes) and
     ``removed`` (spans of bytes, none touching another) for every row of ``docs``.
@@ -146,11 +188,14 @@ def remove_repeated_text(docs: DataFrame, length: int = PASSAGE_BYTES, gram: int
     shared_dir(spark)
     read = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     named, same_gram = read.where("doc_id is not null"), Window.partitionBy("gram")
-    marks = _runs(named, length, gram).withColumns({"first": F.min("doc_id").over(same_gram), "last": F.max("doc_id").over(same_gram)}) \
+    # All joins deal the same rows out by id, so Spark does that once.
+    dealt = named.join(_later_copies(named, length), "doc_id", "left") \
+        .select("doc_id", "text", F.coalesce(F.array_contains("copies", F.md5("text")), F.lit(False)).alias("copy"))
+    single = dealt.where("not copy").select("doc_id", "text")
+    marks = _runs(single, length, gram).withColumns({"first": F.min("doc_id").over(same_gram), "last": F.max("doc_id").over(same_gram)}) \
         .where("first < last").groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
-    # Both joins deal the same rows out by id, so Spark does that once.
-    marked = named.join(marks, "doc_id").select("doc_id", "text", F.hash("text").alias("text_hash"), F.explode("runs").alias("run")) \
+    marked = single.join(marks, "doc_id").select("doc_id", "text", F.hash("text").alias("text_hash"), F.explode("runs").alias("run")) \
         .withColumn("start", F.expr(f"int(run div {length * length})"))
     # A short hash is enough to bring equal k-grams together.
     suffixes = marked.select(F.expr(f"hash(substring(text, start + 1 + int(run % {length}), {gram}))").alias("gram"), "doc_id", "text_hash", "start",
@@ -160,10 +205,11 @@ def remove_repeated_text(docs: DataFrame, length: int = PASSAGE_BYTES, gram: int
     spans = suffixes.repartition(partitions, "gram").sortWithinPartitions("gram", "doc_id") \
         .mapInPandas(_copied(length), "doc_id long, text_hash int, start int, end int") \
         .groupBy("doc_id").agg(F.collect_set(F.struct("text_hash", "start", "end")).alias("spans"))
-    own = F.transform(F.filter("spans", lambda s: s["text_hash"] == F.hash("text")), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    listed = F.transform(F.filter("spans", lambda s: s["text_hash"] == F.hash("text")), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    own = F.when(F.col("copy"), F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end")))).otherwise(listed)
     cut = arrow_udf(_cut, "kept binary, removed array<struct<start: int, end: int>>").asNondeterministic()
-    unnamed = read.where("doc_id is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
-    return named.join(spans, "doc_id", "left").unionByName(unnamed).select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", own).alias("c")) \
+    unnamed = read.where("doc_id is null").withColumn("copy", F.lit(False)).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return dealt.join(spans, "doc_id", "left").unionByName(unnamed).select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", own).alias("c")) \
         .select("doc_id", "n_bytes", "c.kept", "c.removed")
 
 

@@ -3,8 +3,10 @@
 import hashlib
 import random
 
+import numpy as np
+
 import docframe.llm.repeated_text as repeated_text
-from docframe.llm.repeated_text import documents_without_repeats, remove_repeated_text
+from docframe.llm.repeated_text import documents_without_repeats, previous_factors, remove_repeated_text
 
 
 def brute(docs, length):
@@ -45,3 +47,22 @@ def test_odd_texts(spark, monkeypatch):
     key = lambda row: tuple(map(str, row))
     assert sorted(found, key=key) == sorted(brute([(d, (t or "").encode()) for d, t in docs], 12), key=key)
     assert remove_repeated_text(frame.limit(0)).count() == 0
+
+
+def test_previous_factors_equal_brute_force():
+    pick = random.Random(5)
+    rows = sorted(("".join(pick.choice("ab") for _ in range(6)), pick.randrange(9)) for _ in range(400))
+    shared = lambda a, b: next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    expected = [max((shared(a, b) for b, other in rows if other < doc), default=0) for a, doc in rows]
+    suffixes = np.frombuffer("".join(t for t, _ in rows).encode(), np.uint8).reshape(-1, 6)
+    assert previous_factors(suffixes, np.array([d for _, d in rows])).tolist() == expected
+
+
+def test_long_text_in_chunks(spark):
+    """Texts over the size that is handled at once; one repeats a passage of the other."""
+    pick = random.Random(6)
+    text = "".join(map(chr, pick.choices(range(97, 123), k=2_500_000)))
+    passage = text[2_200_000:2_200_080]
+    rows = spark.createDataFrame([(1, text), (2, "!" * 30 + passage + "!"), (3, text)], "doc_id long, text string")
+    found = {r["doc_id"]: [(s["start"], s["end"]) for s in r["removed"]] for r in remove_repeated_text(rows).collect()}
+    assert found == {1: [], 2: [(30, 110)], 3: [(0, len(text))]}
