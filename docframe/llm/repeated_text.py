@@ -27,7 +27,7 @@ from pyspark.sql.functions import arrow_udf
 from docframe.llm.textbytes import span_hashes, text_chunks
 from docframe.operators.lookup import RIGHT_KEY, join_grouped
 from docframe.session import shared_dir
-from docframe.sources.tables import read_collection
+from docframe.sources.tables import read_collection, write_version
 
 #: Bytes that a passage must share with an earlier document.
 PASSAGE_BYTES = 50
@@ -175,6 +175,18 @@ def _later_copies(named: DataFrame, length: int) -> DataFrame:
         .groupBy("doc_id").agg(F.collect_set("digest").alias("copies"))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` and read them again. Spark removes the files of the
+    shuffles behind them as soon as they are written, which frees that disk."""
+    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, None)
+    conf.set(setting, "true")
+    try:
+        return write_version(rows, name)
+    finally:
+        conf.unset(setting) if before is None else conf.set(setting, before)
+
+
 def remove_repeated_text(docs: DataFrame, length: int = PASSAGE_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``kept`` (the remaining UTF-8 bytes) and
     ``removed`` (spans of bytes, none touching another) for every row of ``docs``.
@@ -194,6 +206,7 @@ def remove_repeated_text(docs: DataFrame, length: int = PASSAGE_BYTES, gram: int
     single = dealt.where("not copy").select("doc_id", "text")
     marks = _runs(single, length, gram).withColumns({"first": F.min("doc_id").over(same_gram), "last": F.max("doc_id").over(same_gram)}) \
         .where("first < last").groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
+    marks = _stored(marks, "shared_runs")  # the k-grams of all windows take more room than the texts
 
     marked = single.join(marks, "doc_id").select("doc_id", "text", F.hash("text").alias("text_hash"), F.explode("runs").alias("run")) \
         .withColumn("start", F.expr(f"int(run div {length * length})"))
