@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
@@ -43,6 +42,7 @@ class ByteEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks, self.pattern = ranks, regex.compile(pattern)
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
         self.longest, self.never = max(map(len, ranks)), max(self.tokens) + 1
         self.endings = ahocorasick.Automaton()
         for token, rank in ranks.items():
@@ -59,26 +59,27 @@ class ByteEncoder:
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    def extend(self, last: array, piece: bytes, end: int | None = None) -> None:
+    def extend(self, last: list[int], piece: bytes, end: int | None = None) -> None:
         """Continue ``last``, the token that ends each prefix of ``piece``, up to ``end`` bytes."""
-        begin = max(0, len(last) + 1 - self.longest)
-        spelled = piece[begin:end].decode("latin-1")
-        for at, (token, length) in self.endings.iter(spelled):
-            at += begin
-            if at == len(last):  # else a longer token was found to end here, or the byte was known
-                before = at - length
-                if self.may_follow(last[before], token) if before >= 0 else self.halves(token) is not None:
+        done, may_follow = len(last), self.may_follow
+        begin = max(0, done + 1 - self.longest)
+        for at, (token, length) in self.endings.iter(piece[begin:end].decode("latin-1")):
+            if at + begin == done:  # else a longer token was found to end here, or the byte was known
+                before = done - length
+                if may_follow(last[before], token) if before >= 0 else self.halves(token) is not None:
                     last.append(token)
+                    done += 1
 
-    def ids(self, piece: bytes, last: array) -> bytes:
+    def ids(self, piece: bytes, last: list[int]) -> bytes:
         """The ids of a whole piece, read backwards from its last byte."""
         if piece in self.ranks:
-            return self.ranks[piece].to_bytes(4, "little")
+            return self.packed[self.ranks[piece]]
         found, at = [], len(piece)
         while at:
-            found.append(last[at - 1])
-            at -= len(self.tokens[found[-1]])
-        return np.array(found[::-1], "<u4").tobytes()
+            token = last[at - 1]
+            found.append(self.packed[token])
+            at -= len(self.tokens[token])
+        return b"".join(reversed(found))
 
     def _halves(self, token: int) -> tuple[int, int] | tuple[()] | None:
         """The two tokens whose merge makes ``token``: none for a single byte,
@@ -122,7 +123,7 @@ class _Pieces(dict):
         self.encoder = encoder
 
     def __missing__(self, piece: str) -> bytes:
-        data, last = piece.encode(), array("i")
+        data, last = piece.encode(), []
         if data not in self.encoder.ranks:
             self.encoder.extend(last, data)
         ids = self.encoder.ids(data, last)
@@ -139,7 +140,7 @@ class EncodedText:
     def __init__(self, encoder: ByteEncoder, text: str = ""):
         self.encoder, self.text = encoder, ""
         self.starts: list[int] = []
-        self.pieces: list[tuple[bytes, array]] = []
+        self.pieces: list[tuple[bytes, list[int]]] = []
         self.replace(0, 0, text)
 
     def append(self, text: str) -> None:
@@ -160,7 +161,7 @@ class EncodedText:
                 if same < len(self.starts) and self.starts[same] == at - shift:
                     kept = same
                     break
-            old = self.pieces[min(first + len(pieces), len(self.pieces) - 1)] if self.pieces else (b"", array("i"))
+            old = self.pieces[min(first + len(pieces), len(self.pieces) - 1)] if self.pieces else (b"", [])
             starts.append(at)
             pieces.append(self._encoded(match.group().encode(), *old))
         self.starts[first:] = starts + [s + shift for s in self.starts[kept:]]
@@ -169,7 +170,7 @@ class EncodedText:
     def ids(self) -> bytes:
         return b"".join(self.encoder.ids(*piece) for piece in self.pieces)
 
-    def _encoded(self, piece: bytes, old: bytes, old_last: array) -> tuple[bytes, array]:
+    def _encoded(self, piece: bytes, old: bytes, old_last: list[int]) -> tuple[bytes, list[int]]:
         """The prefixes' tokens of ``piece``, taken from ``old`` before and behind their difference."""
         head = len(os.path.commonprefix((piece, old)))
         tail = len(os.path.commonprefix((piece[:head - 1 if head else None:-1], old[:head - 1 if head else None:-1])))
