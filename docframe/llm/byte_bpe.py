@@ -44,6 +44,10 @@ class ByteEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
         self.longest, self.never = max(map(len, ranks)), max(self.tokens) + 1
+        self.spelled = np.frombuffer(b"".join(self.tokens.values()), np.uint8)
+        self.lengths, self.starts = np.zeros((2, self.never), np.int64)
+        self.lengths[list(self.tokens)] = sizes = np.array([len(t) for t in self.tokens.values()])
+        self.starts[list(self.tokens)] = np.cumsum(sizes) - sizes
         self.endings = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
@@ -57,7 +61,12 @@ class ByteEncoder:
         return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        """The bytes of all tokens in turn; numbers that name no token have none."""
+        tokens = np.frombuffer(ids, "<u4")
+        lengths = self.lengths[tokens]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self.starts[tokens] - ends + lengths, lengths)
+        return self.spelled[places + np.arange(len(places))].tobytes()
 
     def extend(self, last: list[int], piece: bytes, end: int | None = None) -> None:
         """Continue ``last``, the token that ends each prefix of ``piece``, up to ``end`` bytes."""
