@@ -6,7 +6,8 @@ is filed under the one that the fewest URLs have. A URL's tokens fetch the
 rules filed there, and only those run their expressions.
 
 Every distinct URL is judged once. Rules and URLs meet in joins on the token,
-so neither has to fit into one process.
+so neither has to fit into one process. The verdicts are stored before they are
+joined to the pages, so that Spark can split the pages of a frequent URL.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
         .select("rule", "verdict", "pattern", "weight", "rarest.token").checkpoint()
 
     decided = tokens.join(filed, "token").where(F.expr("concat(host, path) rlike pattern")) \
-        .groupBy("host", "path").agg(F.max(F.struct("weight", "rule", "verdict")).alias("best"))
+        .groupBy("host", "path").agg(F.max(F.struct("weight", "rule", "verdict")).alias("best")).checkpoint()
     return read.join(decided, ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))
 

@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from docframe.llm.url_rules import HOST_WORDS, SITE_RULES, host_word_rule, judge_urls, page_url_verdicts, site_rule
 
 RULE = "rule string, verdict string, pattern string, tokens array<string>, weight int"
@@ -65,3 +67,12 @@ def test_categories_of_hosts_and_paths(spark, tmp_path):
     rows = {r["page_id"]: r for r in page_url_verdicts(spark, str(tmp_path)).collect()}
     assert [rows[i]["verdict"] for i in range(len(rows))] == ["block"] * len(blocked) + ["allow"] * len(allowed)
     assert rows[8]["path_word"] == "buy-viagra" and rows[8]["host_word"] is None
+
+
+def test_pages_of_a_frequent_url_are_spread(spark, small_splits):
+    url = F.when(F.col("id") % 20 < 9, "http://hot.net/search").when(F.col("id") % 20 < 11, F.concat(F.lit("http://a.org/"), "id"))
+    pages = spark.range(0, 100_000, 1, 8).select(F.col("id").alias("page_id"), url.alias("url"))
+    found = judge_urls(pages, spark.createDataFrame(SITE_RULES, RULE))
+    tasks = found.groupBy("host", F.spark_partition_id().alias("task")).count().groupBy("host").agg(F.sum("count"), F.max("count"))
+    assert {r[0]: r[1] for r in tasks.collect()} == {"hot.net": 45_000, "a.org": 10_000, "": 45_000}
+    assert max(r[2] for r in tasks.collect()) < 30_000
