@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docframe.session import new_run_id, shared_dir
+
 #: Headers of a 304 that replace those of the stored response.
 UPDATED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 #: Captures of one URL within this many seconds are ordered together; longer spans are spread over tasks.
@@ -64,14 +66,21 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     ``no_response`` without an earlier response, or ``changed`` if a validator
     that both carry differs; these two keep their own headers and have no body.
     Rows with one ``record_id`` are copies and count once; a revisit without
-    id, URL or time finds no response. Other columns are ignored; an empty
-    table gives no rows.
+    id, URL or time finds no response. Bodies may be empty, null or of any
+    length; they are passed on whole. Other columns are ignored; an empty table
+    gives no rows.
+
+    The responses are stored, one row for each id, before revisits look them up.
+    So Spark can split the revisits of one response, and those without any.
     """
+    spark = captures.sparkSession
     read = captures.select("record_id", "url", "fetched_at", "status", F.coalesce("headers", F.array().cast(captures.schema["headers"].dataType)).alias("headers"), "body")
     revisits = read.where("status = 304").drop("status", "body").dropDuplicates(["record_id"])
     found = latest_earlier_response(read.where("status in (200, 304)").select("record_id", "url", "fetched_at", "status").distinct())
-    responses = read.where("status = 200").dropDuplicates(["record_id"]) \
-        .select(F.col("record_id").alias("refers_to"), F.col("headers").alias("stored"), "body")
+    folder = f"{shared_dir(spark)}/responses/{new_run_id()}"
+    read.where("status = 200 and record_id is not null").dropDuplicates(["record_id"]) \
+        .select(F.col("record_id").alias("refers_to"), F.col("headers").alias("stored"), "body").write.parquet(folder)
+    responses = spark.read.parquet(folder)
     joined = revisits.join(found, "record_id", "left").join(responses, "refers_to", "left")
 
     same = lambda name, clean: F.coalesce(clean(_header("headers", name)) == clean(_header("stored", name)), F.lit(True))

@@ -37,3 +37,26 @@ def test_canonical_url(spark):
             "http://e?x": "e/?x", "ftp://e:80/a": "e:80/a"}
     rows = spark.createDataFrame([(u,) for u in urls], "url string").select("url", canonical_url(F.col("url")).alias("c")).collect()
     assert {r["url"]: r["c"] for r in rows} == urls
+
+
+def test_revisits_of_one_response_are_spread(spark, small_splits):
+    """Nearly half of the revisits are of one page, as many find no response."""
+    url = F.when(F.col("id") % 20 < 9, "http://hot.org/").when(F.col("id") % 20 < 18, "http://none.org/").otherwise(F.concat(F.lit("http://a.org/"), "id"))
+    none = F.lit(None).cast("array<struct<name: string, value: string>>")
+    revisits = spark.range(0, 100_000, 1, 8).select((F.col("id") + 1).alias("record_id"), url.alias("url"), F.timestamp_seconds(F.col("id") + 10).alias("fetched_at"),
+                                                   F.lit(304).alias("status"), none.alias("headers"), F.lit(None).cast("string").alias("body"))
+    first = revisits.where("record_id = 1").withColumns({"record_id": F.lit(0).cast("long"), "fetched_at": F.timestamp_seconds(F.lit(1)),
+                                                         "status": F.lit(200), "body": F.lit("page")})
+    found = resolve_revisits(revisits.union(first))
+    tasks = found.groupBy("outcome", F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("record_id").alias("ids")) \
+        .groupBy("outcome").agg(F.sum("n"), F.max("n"), F.sum("ids")).collect()
+    assert {r[0]: r[1] for r in tasks} == {"resolved": 45_000, "no_response": 55_000}
+    assert sum(r[3] for r in tasks) == sum(range(100_001))
+    assert max(r[2] for r in tasks) < 25_000
+
+
+def test_long_and_empty_bodies_stay_whole(spark):
+    bodies = {"a": "x" * 5_000_000, "b": "", "c": None}
+    rows = [row for name, body in bodies.items() for row in (capture(name, 1, 200, f"http://{name}/", body), capture(f"{name}2", 2, 304, f"http://{name}/"))]
+    found = {r["refers_to"]: r["body"] for r in resolve_revisits(spark.createDataFrame(rows, CAPTURE)).collect()}
+    assert found == bodies
