@@ -13,6 +13,7 @@ likelihoods, makes the final choice, also where the labelers abstain.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -104,19 +105,33 @@ def _is_phone(found: str) -> bool:
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[dict]:
     """Possible personal data outside the ``taken`` spans, with a vote per
     labeler (``+``, ``-``, or ``0`` for none) and the classifier's features."""
+    starts, ends = _covered(taken)
     for kind, pattern in _CANDIDATES.items():
         if kind != "person" and not _DIGIT.search(text):
             continue
         for value, start, end in _names(text) if kind == "person" else ((m.group(), *m.span()) for m in pattern.finditer(text)):
             if kind == "secret" and (not _DIGIT.search(value) or value.translate(_NO_LETTERS) == value):
                 continue
-            if any(start < b and a < end for _, a, b in taken):
+            last = bisect_left(starts, end) - 1
+            if last >= 0 and ends[last] > start:
                 continue
             before, after = text[max(0, start - CONTEXT_CHARS):start], text[end:end + 1]
             yield {"kind": KINDS.index(kind), "start": start, "end": end, "votes": _votes(kind, value, before),
                    "features": [f"{kind} {f}" for f in _features(value, before, after)]}
 
 
+def _covered(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover, in order and apart."""
+    starts, ends = [], []
+    for start, end in sorted((a, b) for _, a, b in spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def _names(text: str) -> Iterator[tuple[str, int, int]]:
     """Capitalised pairs of words that begin with a listed name or follow a word
     that speaks for a person."""
@@ -233,7 +248,7 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
     empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
-    kept = [c for c in keep or docs.columns if c not in ("exact_spans", "pii_spans")]
+    kept = [c for c in keep or docs.columns if c.lower() not in ("exact_spans", "pii_spans")]
     # Stored once, since a second pass over the texts would cost more.
     read = docs.select(*kept, arrow_udf(_scan, _SCANNED).asNondeterministic()(F.col("text").cast("string")).alias("__found")) \
         .withColumn("__row", F.monotonically_increasing_id()).checkpoint()

@@ -2,12 +2,13 @@
 
 import hashlib
 import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from docframe.llm.personal_data import EXACT_KINDS, KINDS, exact_spans, find_personal_data, personal_data_spans, redacted, vote_posteriors
+from docframe.llm.personal_data import EXACT_KINDS, KINDS, candidates, exact_spans, find_personal_data, personal_data_spans, redacted, vote_posteriors
 
 
 def luhn(found):
@@ -93,3 +94,21 @@ def test_posteriors_find_the_reliable_labelers():
     votes, back, counts = np.unique(np.where(right == truth[:, None], 1, -1), axis=0, return_inverse=True, return_counts=True)
     chance = vote_posteriors(votes, counts)[back.reshape(-1)]
     assert ((chance > 0.5) == truth).mean() > 0.92 and abs(chance.mean() - 0.4) < 0.05
+
+
+def test_candidates_keep_clear_of_exact_spans():
+    """The persons and addresses here are made up for the test."""
+    text = " ".join(f"Peter Sommer p{i}@mail{i}.org +49 30 1234{i:06d}" for i in range(300)) + " 1234567890abcdefghijk@mail.org"
+    taken = exact_spans(text)
+    found = [(c["start"], c["end"]) for c in candidates(text, taken)]
+    free = [(c["start"], c["end"]) for c in candidates(text, [])]
+    assert found == [(a, b) for a, b in free if not any(a < end and start < b for _, start, end in taken)]
+    assert 300 <= len(found) < len(free)
+
+
+def test_long_contact_lists_take_linear_time():
+    """The persons and addresses here are made up for the test."""
+    text = "\n".join(f"Peter Sommer, p{i}@example.org" for i in range(100_000))
+    start = time.process_time()
+    assert sum(1 for _ in candidates(text, exact_spans(text))) == 100_000
+    assert time.process_time() - start < 60
