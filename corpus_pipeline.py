@@ -38,27 +38,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
+    """One document of each group of near duplicates, the one with the smallest
+    id. Null texts and texts without words form one group."""
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the ``benchmark`` texts."""
+    """Documents without a passage of the ``benchmark`` texts. Null and empty
+    texts have none and stay."""
     hit = contamination(docs, read_collection(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
     return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with the kind in place of every piece of personal data."""
-    masked = find_personal_data(docs).withColumn("text", redacted("text", "pii_spans"))
+    """All documents, with the kind in place of every piece of personal data.
+    Null and empty texts stay as they are, and so do columns that have the names
+    of the spans."""
+    own = {c: f"__own_{c}" for c in docs.columns if c.lower() in ("exact_spans", "pii_spans")}
+    masked = find_personal_data(docs.withColumnsRenamed(own)).withColumn("text", redacted("text", "pii_spans"))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+    return masked.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in training windows, one row per piece."""
+    """Token ids of all documents in training windows, one row per piece. A null
+    or empty text is one end token."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
