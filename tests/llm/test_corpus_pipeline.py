@@ -59,3 +59,24 @@ def test_text_in_no_learned_language_is_left_out(spark, sf001):
     foreign = docs.limit(1).withColumn("doc_id", F.lit(-1).cast(docs.schema["doc_id"].dataType)) \
         .withColumn("text", F.lit("Все люди рождаются свободными и равными в своем достоинстве и правах."))
     assert STAGES[0][1](spark, docs.union(foreign), sf001).where("doc_id = -1").count() == 0
+
+
+def test_columns_named_like_the_spans_keep_their_values(spark, sf001):
+    """The address is made up for the test."""
+    docs = spark.createDataFrame([(1, "write to a.b@example.org", "mine", 7), (2, None, None, None)], "doc_id long, text string, pii_spans string, Exact_Spans int")
+    masked = dict(STAGES)["personal_data"](spark, docs, sf001)
+    assert masked.columns == docs.columns
+    assert sorted(map(tuple, masked.collect())) == [(1, "write to <email>", "mine", 7), (2, None, None, None)]
+
+
+def test_very_long_text_passes_every_stage(spark, sf001):
+    labelled = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang", "source")
+    clean = contamination(labelled, spark.read.parquet(f"{sf001}/benchmark.parquet")).where("n_hit = 0").select("doc_id")
+    words = labelled.join(clean, "doc_id").where(r"text not rlike '[0-9@]' and lang = 'en'").orderBy(F.length("text").desc(), "doc_id").first()["text"]
+    text = " ".join([words] * (2_000_000 // len(words)))
+    docs = labelled.union(spark.createDataFrame([(-1, text, None, "s")], labelled.schema))
+    for _, stage in STAGES[:-1]:
+        docs = stage(spark, docs, sf001)
+    assert docs.where("doc_id = -1").first()["text"] == text
+    pieces = STAGES[-1][1](spark, docs.where("doc_id = -1"), sf001).agg(F.sum("length"), F.max("doc_tokens")).first()
+    assert pieces[0] == pieces[1] > 300_000
