@@ -93,24 +93,45 @@ def nearest_smaller(values: np.ndarray) -> np.ndarray:
 def previous_factors(suffixes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """The longest previous factor of each suffix (sorted rows of bytes, cut to
     one length): the bytes it shares with a suffix of an earlier document."""
-    def shared(other: np.ndarray) -> np.ndarray:
-        length = np.zeros(len(docs), np.int64)
-        rows = np.flatnonzero(other >= 0)
+    factors, whole = np.zeros(len(docs), np.int64), suffixes.shape[1]
+    after = len(docs) - 1 - nearest_smaller(docs[::-1])[::-1]
+    for other in nearest_smaller(docs), np.where(after < len(docs), after, -1):
+        rows = np.flatnonzero((other >= 0) & (factors < whole))
         differ = suffixes[rows] != suffixes[other[rows]]
-        length[rows] = np.where(differ.any(axis=1), differ.argmax(axis=1), suffixes.shape[1])
-        return length
+        factors[rows] = np.maximum(factors[rows], np.where(differ.any(axis=1), differ.argmax(axis=1), whole))
+    return factors
 
-    after = len(docs) - 1 - nearest_smaller(docs[::-1])[::-1]
-    return np.maximum(shared(nearest_smaller(docs)), shared(np.where(after < len(docs), after, -1)))
+
+def suffix_order(words: np.ndarray) -> np.ndarray:
+    """The order of rows of numbers by all columns, equal rows as they came.
+
+    The first column settles most of it. By each further one, only those groups
+    of equal beginnings are sorted that are not in order yet.
+    """
+    order = np.argsort(words[:, 0], kind="stable")
+    same = np.diff(words[order, 0]) == 0
+    for column in words.T[1:]:
+        values = column[order]
+        wrong = np.flatnonzero(same & (values[1:] < values[:-1]))
+        if len(wrong):
+            group = np.concatenate(([0], np.cumsum(~same)))
+            unsorted = np.zeros(group[-1] + 1, bool)
+            unsorted[group[wrong]] = True
+            rows = np.flatnonzero(unsorted[group])
+            order[rows] = order[rows[np.lexsort((values[rows], group[rows]))]]
+            values = column[order]
+        same &= values[1:] == values[:-1]
+    return order
 
 
 def copied_suffixes(suffixes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which suffixes (rows of bytes, cut to one length) an earlier document
-    has too, and the positions of the first of each kind."""
+    has too, and the positions of the first of each kind. Equal suffixes come in
+    the order of their documents."""
     padded = np.zeros((len(suffixes), -(-suffixes.shape[1] // 8) * 8), np.uint8)
     padded[:, :suffixes.shape[1]] = suffixes
     words = padded.view(">u8").astype(np.uint64)
-    order = np.lexsort((docs, *words.T[::-1]))
+    order = suffix_order(words)
     words = words[order]
     fresh = np.concatenate(([True], (words[1:] != words[:-1]).any(axis=1)))
     copied = np.zeros(len(order), bool)
@@ -202,26 +223,26 @@ def remove_repeated_text(docs: DataFrame, length: int = PASSAGE_BYTES, gram: int
     named, same_gram = read.where("doc_id is not null"), Window.partitionBy("gram")
     # All joins deal the same rows out by id, so Spark does that once.
     dealt = named.join(_later_copies(named, length), "doc_id", "left") \
-        .select("doc_id", "text", F.coalesce(F.array_contains("copies", F.md5("text")), F.lit(False)).alias("copy"))
-    single = dealt.where("not copy").select("doc_id", "text")
-    marks = _runs(single, length, gram).withColumns({"first": F.min("doc_id").over(same_gram), "last": F.max("doc_id").over(same_gram)}) \
+        .select("doc_id", "text", F.hash("text").alias("text_hash"), F.coalesce(F.array_contains("copies", F.md5("text")), F.lit(False)).alias("copy"))
+    single = dealt.where("not copy").select("doc_id", "text", "text_hash")
+    marks = _runs(single.select("doc_id", "text"), length, gram).withColumns({"first": F.min("doc_id").over(same_gram), "last": F.max("doc_id").over(same_gram)}) \
         .where("first < last").groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
     marks = _stored(marks, "shared_runs")  # the k-grams of all windows take more room than the texts
 
-    marked = single.join(marks, "doc_id").select("doc_id", "text", F.hash("text").alias("text_hash"), F.explode("runs").alias("run")) \
-        .withColumn("start", F.expr(f"int(run div {length * length})"))
+    marked = single.join(marks, "doc_id").select("doc_id", "text", "text_hash", F.explode("runs").alias("run")) \
+        .withColumn("start", F.expr(f"int(run div {length * length})")) \
+        .where(f"start + int(run div {length} % {length}) + {length - 1} <= octet_length(text)")  # else of another text with this id
     # A short hash is enough to bring equal k-grams together.
     suffixes = marked.select(F.expr(f"hash(substring(text, start + 1 + int(run % {length}), {gram}))").alias("gram"), "doc_id", "text_hash", "start",
-                             F.expr(f"substring(text, start + 1, int(run div {length} % {length}) + {length - 1})").alias("bytes")) \
-        .where(F.octet_length("bytes") >= length)
+                             F.expr(f"substring(text, start + 1, int(run div {length} % {length}) + {length - 1})").alias("bytes"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spans = suffixes.repartition(partitions, "gram").sortWithinPartitions("gram", "doc_id") \
         .mapInPandas(_copied(length), "doc_id long, text_hash int, start int, end int") \
         .groupBy("doc_id").agg(F.collect_set(F.struct("text_hash", "start", "end")).alias("spans"))
-    listed = F.transform(F.filter("spans", lambda s: s["text_hash"] == F.hash("text")), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    listed = F.transform(F.filter("spans", lambda s: s["text_hash"] == F.col("text_hash")), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
     own = F.when(F.col("copy"), F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end")))).otherwise(listed)
     cut = arrow_udf(_cut, "kept binary, removed array<struct<start: int, end: int>>").asNondeterministic()
-    unnamed = read.where("doc_id is null").withColumn("copy", F.lit(False)).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    unnamed = read.where("doc_id is null").withColumns({"text_hash": F.lit(0), "copy": F.lit(False), "spans": F.lit(None).cast(spans.schema["spans"].dataType)})
     return dealt.join(spans, "doc_id", "left").unionByName(unnamed).select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", own).alias("c")) \
         .select("doc_id", "n_bytes", "c.kept", "c.removed")
 

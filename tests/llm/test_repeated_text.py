@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 import docframe.llm.repeated_text as repeated_text
-from docframe.llm.repeated_text import documents_without_repeats, previous_factors, remove_repeated_text
+from docframe.llm.repeated_text import documents_without_repeats, previous_factors, remove_repeated_text, suffix_order
 
 
 def brute(docs, length):
@@ -58,6 +58,14 @@ def test_previous_factors_equal_brute_force():
     assert previous_factors(suffixes, np.array([d for _, d in rows])).tolist() == expected
 
 
+def test_suffix_order_is_stable_and_by_all_columns():
+    draw = np.random.default_rng(7)
+    for high in (1, 2, 4, 50):
+        words = draw.integers(0, high, (3000, 5)).astype(np.uint64)
+        assert suffix_order(words).tolist() == np.lexsort(words.T[::-1]).tolist()
+    assert suffix_order(words[:1]).tolist() == [0]
+
+
 def test_long_text_in_chunks(spark):
     """Texts over the size that is handled at once; one repeats a passage of the other."""
     pick = random.Random(6)
