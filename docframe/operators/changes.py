@@ -198,7 +198,8 @@ def _touch(field: str, parse) -> Column:
     return F.when(touched, F.struct(F.col("seq").alias("seq"), value.alias("v")))
 
 
-def fold_document_state(events: DataFrame, fields: dict, key: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def fold_document_state(events: DataFrame, fields: dict, key: Column | None = None,
+                        span: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Replay each document's events in ``seq`` order into its final state.
 
     ``events`` are distinct data events of one collection. ``fields`` maps each
@@ -215,7 +216,8 @@ def fold_document_state(events: DataFrame, fields: dict, key: Column | None = No
     a huge history is reduced before its single shuffle.
 
     Returns ``(state, quarantine)``: one row per present document with
-    ``_id``, the document fields and ``last_seq``; and the quarantined updates.
+    ``_id``, the document fields and ``last_seq``; and the quarantined updates,
+    which ``document_versions`` finds in spans of ``span``.
     """
     key = key if key is not None else F.col("document_key._id")
     ev = events.withColumn("__doc", key).where(F.col("__doc").isNotNull())
@@ -254,20 +256,20 @@ def fold_document_state(events: DataFrame, fields: dict, key: Column | None = No
     last_seq = F.greatest(F.col("__start"), F.coalesce(F.col("last_update_seq"), F.col("__start")))
     result = state.select(*cols, last_seq.alias("last_seq"), F.col("__doc").alias("__doc"))
     result = result.withColumn("_id", F.col("__doc")).drop("__doc")
-    quarantine = document_versions(events, fields, key).where((F.col("operation_type") == "update") & F.col("state").isNull())
+    quarantine = document_versions(events, fields, key, span).where((F.col("operation_type") == "update") & F.col("state").isNull())
     return result, quarantine.select(*events.columns)
 
 
 def document_versions(events: DataFrame, fields: dict, key: Column | None = None,
-                      span_length: int = 100_000) -> DataFrame:
+                      span: Column | None = None) -> DataFrame:
     """``events`` with ``document``, its key, and ``state``, the document after
     the event, by the rules of ``fold_document_state``.
 
-    ``state`` is null after a delete and for an update without a base. A
-    document's events are ordered in spans of ``span_length`` numbers of
-    ``seq``, so one with a huge history is spread over several tasks.
+    ``state`` is null after a delete and for an update without a base. With a
+    ``span`` of ``seq`` (see ``even_spans``), a document's events are ordered span
+    by span, so one with a huge history is spread over several tasks.
     """
-    at, op, span = F.struct("seq", "_id"), F.col("operation_type"), F.floor(F.col("seq") / span_length)
+    at, op, span = F.struct("seq", "_id"), F.col("operation_type"), F.lit(0) if span is None else span
     rows = events.withColumn("document", key if key is not None else F.col("document_key._id")).where("document is not null")
     rows = running_extremes(rows, ["document"], ["seq", "_id"], span, latest={
         "__reset": F.when(op.isin("insert", "replace", "delete"), F.struct(
@@ -288,14 +290,16 @@ def document_versions(events: DataFrame, fields: dict, key: Column | None = None
     return rows.withColumn("state", F.when((op != "delete") & base.isNotNull(), F.struct(*values))).select(*events.columns, "document", "state")
 
 
-def document_history(events: DataFrame, fields: dict) -> DataFrame:
+def document_history(versions: DataFrame, span: Column | None = None) -> DataFrame:
     """Every version of every document: ``event_id``, ``document``, ``seq``,
     ``operation_type``, the ``state`` after the event, and the time from which
     (``valid_from``) to which (``valid_to``) it held. The document's next
     event ends a version; updates without a base are no versions and end none.
+
+    ``versions`` are rows of ``document_versions``, ``span`` as there.
     """
-    applied = document_versions(events, fields).where((F.col("operation_type") == "delete") | F.col("state").isNotNull())
-    ended = running_extremes(applied, ["document"], ["seq", "_id"], F.floor(F.col("seq") / 100_000),
+    applied = versions.where((F.col("operation_type") == "delete") | F.col("state").isNotNull())
+    ended = running_extremes(applied, ["document"], ["seq", "_id"], F.lit(0) if span is None else span,
                              following={"__next": F.struct("seq", "_id", "cluster_time")})
     return ended.where("operation_type <> 'delete'").select(
         F.col("_id").alias("event_id"), "document", "seq", "operation_type", "state",

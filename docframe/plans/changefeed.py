@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docframe.operators import changes as ch
+from docframe.operators.ranking import even_spans
 from docframe.session import new_run_id, new_version_path, shared_dir
 from docframe.sources.tables import collection_path, read_collection, write_version
 from docframe.streaming import feed
@@ -100,9 +101,11 @@ def capture_collection_changes(before: DataFrame, after: DataFrame, change_table
 def order_history(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Every version of every order with the time span in which it held.
     Updates without a base state are written aside."""
+    span = even_spans(_events(spark, root), "seq")
     events = ch.collection_events(ch.distinct_events(_events(spark, root)), "shop", "orders").where(ch.event_status() == "ok")
-    versions = ch.document_versions(events, feed.ORDER_UPDATABLE).where("operation_type = 'update' and state is null")
-    versions.select(*events.columns).write.parquet(quarantine or new_version_path(spark, "order_history_quarantine"))
-    return ch.document_history(events, feed.ORDER_UPDATABLE).select(
+    versions = write_version(ch.document_versions(events, feed.ORDER_UPDATABLE, span=span), "order_versions")
+    versions.where("operation_type = 'update' and state is null").select(*events.columns) \
+        .write.parquet(quarantine or new_version_path(spark, "order_history_quarantine"))
+    return ch.document_history(versions, span).select(
         "event_id", F.col("document").alias("order_key"), "seq", "operation_type", "state.order_id", "state.customer", "state.total",
         "state.status", "state.created_at", "valid_from", "valid_to")

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from docframe.operators import changes as ch
+from docframe.operators.ranking import even_spans
 
 #: Declared schema of order change events.
 ORDER_DOCUMENT = ("struct<_id:string,order_id:string,customer:string,total:double,"
@@ -198,7 +199,7 @@ def upsert_batch(spark: SparkSession, events: DataFrame, batch_id: int, table: s
         .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
     touched = written.select(F.col("document_key._id").alias("__k")).distinct()
     history = log.join(touched, log["document_key._id"] == touched["__k"], "left_semi")
-    state, quarantine = ch.fold_document_state(ch.distinct_events(history), fields)
+    state, quarantine = ch.fold_document_state(ch.distinct_events(history), fields, span=even_spans(log, "seq"))
     previous = latest_state(spark, table, before_batch=batch_id, buckets=buckets)
     own_bucket = F.pmod(F.xxhash64("_id"), F.lit(STATE_BUCKETS)).cast("int")
     if previous is not None:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docframe.operators.changes import apply_changes, capture_changes
+from docframe.operators.ranking import even_spans, running_extremes
 from docframe.plans import changefeed
 from docframe.streaming import feed
 
@@ -225,3 +226,19 @@ def test_streams_count_and_send_repeats_once(spark, sf001, scratch):
     assert sent.exceptAll(once).isEmpty() and once.exceptAll(sent).isEmpty()
     in_one = sorted(map(str, changefeed.order_activity(spark, sf001).withColumn("new_value", F.round("new_value", 4)).collect()))
     assert in_one == sorted(map(str, feed.hourly_activity(spark, f"{scratch}/table").withColumn("new_value", F.round("new_value", 4)).collect()))
+
+
+def test_long_histories_cost_one_step_per_event(spark, capsys):
+    """Values lie far apart, as times do: spans still hold many rows each, and no row looks at all later ones."""
+    rows = spark.createDataFrame([(i * 10**14, i % 2) for i in range(1000)], "seq long, document long")
+    span = even_spans(rows, "seq", rows=100)
+    assert 5 <= rows.select(span).distinct().count() <= 15
+    found = running_extremes(rows, ["document"], ["seq"], span, latest={"last": F.when(F.col("seq") % 3 == 0, F.col("seq"))},
+                             following={"next": F.col("seq")})
+    for r in found.collect():
+        at = r["seq"] // 10**14
+        assert r["last"] == max((i * 10**14 for i in range(at % 2, at + 1, 2) if i % 3 == 0), default=None)
+        assert r["next"] == ((at + 2) * 10**14 if at < 998 else None)
+    found.explain()
+    plan = capsys.readouterr().out.lower()
+    assert "window" in plan and "unboundedfollowing" not in plan
