@@ -60,8 +60,25 @@ def unmatched_documents(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def document_digest(docs: DataFrame) -> Column:
     """SHA-256 of a whole document, null fields and the order of fields included."""
-    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns]),
-                            {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP}), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns]),
+                            {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP}), 256))
+
+
+def with_digests(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 28) -> DataFrame:
+    """``docs`` whose ``digest`` is in ``wanted``, joined with it.
+
+    Only these documents are shuffled, and a few others: a hash of each wanted
+    digest sets one of ``bits`` bits (32 MB), which go to the tasks that read
+    the documents. Too many digests for the bits cost shuffling, not rows.
+    """
+    place = F.pmod(F.xxhash64("digest"), F.lit(bits))
+    marks = wanted.groupBy(F.bitmap_bucket_number(place).alias("__bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("__marks"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("__marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.bit_get(byte, (at % 8).cast("int")) == 1
+    near = docs.withColumn("__bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "__bucket").where(marked)
+    return near.drop("__bucket", "__marks").join(wanted, "digest")
 
 
 def check_migration(spark: SparkSession, source_root: str, target_root: str,
@@ -79,7 +96,7 @@ def check_migration(spark: SparkSession, source_root: str, target_root: str,
         found = unmatched_documents(sides["missing"], sides["unexpected"]).checkpoint()
         for side, docs in sides.items():
             copies = found.where(F.col(side) > 0).select("digest", F.col(side).alias("copies"))
-            docs.withColumn("digest", document_digest(docs)).join(copies, "digest").dropDuplicates(["digest"]).drop("digest") \
+            with_digests(docs.withColumn("digest", document_digest(docs)), copies).dropDuplicates(["digest"]).drop("digest") \
                 .write.parquet(f"{report}/{side}/{collection}")
         total = found.agg(F.coalesce(F.sum("missing"), F.lit(0)), F.coalesce(F.sum("unexpected"), F.lit(0))).first()
         return database, collection, sides["missing"].count(), sides["unexpected"].count(), *total, not any(total)

@@ -1,6 +1,8 @@
 """Documents that a migrated collection lacks or has too many of."""
 
-from docframe.plans.migration import check_migration
+from pyspark.sql import functions as F
+
+from docframe.plans.migration import check_migration, with_digests
 
 DOCS = "_id string, n int, tags array<string>"
 
@@ -17,3 +19,13 @@ def test_copies_and_nulls_count(spark, scratch):
     assert missing == {("a", 1), ("c", 1)} and unexpected == {("b", 1), ("c", 1)}
     same = check_migration(spark, f"{scratch}/s", f"{scratch}/s", {"db": ("things",)}).first()
     assert same["identical"] and same["missing"] == 0
+
+
+def test_only_wanted_documents_are_shuffled(spark, capsys):
+    """The bits pick the documents before the join; too few bits lose none."""
+    docs = spark.range(2000).select("id", F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"))
+    wanted = docs.where("id % 50 = 7").select("digest", F.lit(1).alias("copies"))
+    for bits in (1 << 28, 64):
+        assert sorted(r["id"] for r in with_digests(docs, wanted, bits).collect()) == list(range(7, 2000, 50))
+    with_digests(docs, wanted).explain()
+    assert "bitmap_construct_agg" in capsys.readouterr().out.lower()
