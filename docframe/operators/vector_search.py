@@ -18,6 +18,7 @@ holding a third of the vectors is still spread over many tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 
 from docframe.session import shared_dir
 
-#: Scores that a task holds at once (float64: 64 MB).
-SCORES_AT_ONCE = 8_000_000
+#: Scores that a task holds at once (float64: 16 MB).
+SCORES_AT_ONCE = 2_000_000
 #: Vectors in one sub-block of a large index cell.
 DOC_BLOCK_ROWS = 20_000
 
@@ -71,35 +72,46 @@ def decoded_offsets(codes: pd.Series, width: int) -> np.ndarray:
     return (values.astype(np.float64) - 8) * steps
 
 
-def _matrix(series: pd.Series) -> np.ndarray:
-    width = next((len(v) for v in series if v is not None), 0)
-    mat = np.stack([np.zeros(width) if v is None else np.asarray(v, dtype=np.float64) for v in series]) if len(series) else np.zeros((0, 0))
-    norms = np.linalg.norm(mat, axis=1, keepdims=True)
-    return mat / np.where(norms > 0, norms, 1)
+def _matrix(series: Sequence[np.ndarray | None]) -> np.ndarray:
+    """The vectors as rows of unit length, made in place; null vectors are zero."""
+    mat = np.zeros((len(series), next((len(v) for v in series if v is not None), 0)))
+    for row, vector in zip(mat, series):
+        if vector is not None:
+            row[:] = vector
+    norms = np.sqrt(np.einsum("ij,ij->i", mat, mat))[:, None]
+    mat /= np.where(norms > 0, norms, 1)
+    return mat
 
 
-def local_topk(queries: pd.DataFrame, docs: pd.DataFrame, k: int, more: np.ndarray | None = None) -> pd.DataFrame:
-    """Top ``k`` documents per query by cosine, plus ``more`` if given, ties by document id.
+def local_topk(queries: pd.DataFrame, docs: pd.DataFrame, k: int, text_weight: float = 0.0) -> pd.DataFrame:
+    """Top ``k`` documents per query by cosine, ties by document id. With a
+    ``text_weight``, the share of the query's ``words`` in the document counts
+    that much.
 
     Scores are rounded to 1e-12 before ranking so that identical vectors tie
-    exactly, whatever the order of floating-point summation.
+    exactly, whatever the order of floating-point summation. At most
+    ``SCORES_AT_ONCE`` are held at a time, whatever the number of queries.
     """
     if queries.empty or docs.empty:
         return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "doc_id": pd.Series([], dtype="object"),
                              "score": pd.Series([], dtype="float64")})
     qm = _matrix(queries["vec"])
     dm = _matrix(docs["vec"])
-    scores = qm @ dm.T if dm.shape[1] else np.zeros((len(qm), len(dm)))
-    scores = scores if more is None else scores + more
     ids = docs["doc_id"].to_numpy()
     order_ids = np.argsort(ids, kind="stable")
     rank_of_id = np.empty(len(ids), dtype=np.int64)
     rank_of_id[order_ids] = np.arange(len(ids))
-    keys = np.round(scores, 12)
     n = len(ids)
+    holders = _word_holders(docs["words"]) if text_weight else {}
+    at_once = max(1, SCORES_AT_ONCE // n)
     out_q, out_d, out_s = [], [], []
     for i, qid in enumerate(queries["qid"].to_numpy()):
-        row = keys[i]
+        at = i % at_once
+        if at == 0:
+            scores = qm[i:i + at_once] @ dm.T if dm.shape[1] else np.zeros((len(qm[i:i + at_once]), n))
+            if text_weight:
+                scores += text_weight * word_shares(queries["words"].iloc[i:i + at_once], holders, n)
+        row = np.round(scores[at], 12)
         if n > k:
             kth = np.partition(row, n - k)[n - k]
             cand = np.nonzero(row >= kth)[0]
@@ -108,7 +120,7 @@ def local_topk(queries: pd.DataFrame, docs: pd.DataFrame, k: int, more: np.ndarr
         picked = cand[np.lexsort((rank_of_id[cand], -row[cand]))][:k]
         out_q.append(np.full(len(picked), qid, dtype=np.int64))
         out_d.append(ids[picked])
-        out_s.append(scores[i, picked])
+        out_s.append(scores[at, picked])
     return pd.DataFrame({"qid": np.concatenate(out_q), "doc_id": np.concatenate(out_d),
                          "score": np.concatenate(out_s)})
 
@@ -135,40 +147,36 @@ def _keep_best(hits: pd.DataFrame, k: int) -> pd.DataFrame:
     return keyed.groupby("qid", sort=False).head(k).drop(columns="__key")
 
 
-def word_shares(queries: pd.Series, docs: pd.Series) -> np.ndarray:
-    """For each query and document, the share of the query's words that the document has."""
-    numbers: dict[str, int] = {}
-    for words in queries:
+def _word_holders(docs: pd.Series) -> dict[str, list[int]]:
+    """For each word, the positions of the documents that have it."""
+    holders: dict[str, list[int]] = {}
+    for at, words in enumerate(docs):
         for word in words if words is not None else ():
-            numbers.setdefault(word, len(numbers))
+            holders.setdefault(word, []).append(at)
+    return holders
 
-    def marks(rows: pd.Series) -> np.ndarray:
-        found = np.zeros((len(rows), len(numbers)), np.float32)
-        for row, words in enumerate(rows):
-            found[row, [numbers[w] for w in (words if words is not None else ()) if w in numbers]] = 1
-        return found
 
-    asked = marks(queries)
-    return asked @ marks(docs).T / np.maximum(asked.sum(axis=1, keepdims=True), 1)
+def word_shares(queries: pd.Series, holders: dict[str, list[int]], n: int) -> np.ndarray:
+    """For each query and each of ``n`` documents, the share of the query's words that the document has."""
+    shares = np.zeros((len(queries), n), np.float32)
+    for row, words in zip(shares, queries):
+        for word in words if words is not None else ():
+            row[holders.get(word, [])] += 1
+        row /= max(1, len(words) if words is not None else 0)
+    return shares
 
 
 def _scan_topk(queries: pd.DataFrame, docs: DataFrame, k: int, text_weight: float) -> DataFrame:
     """Per task, the top ``k`` of its candidates for every query.
 
     The task keeps a running best ``k`` per query and emits it once, so at most
-    ``queries x k`` rows leave each task. ``SCORES_AT_ONCE`` bounds the scores
-    that are held at a time.
+    ``queries x k`` rows leave each task.
     """
-    rows = max(1, SCORES_AT_ONCE // max(1, len(queries)))
-
     def score(batches):
         best = None
         for batch in batches:
-            for at in range(0, len(batch), rows):
-                part = batch.iloc[at:at + rows]
-                more = text_weight * word_shares(queries["words"], part["words"]) if text_weight else None
-                local = local_topk(queries, part, k, more)
-                best = local if best is None else _keep_best(pd.concat([best, local], ignore_index=True), k)
+            local = local_topk(queries, batch, k, text_weight)
+            best = local if best is None else _keep_best(pd.concat([best, local], ignore_index=True), k)
         if best is not None and not best.empty:
             yield best
 
@@ -278,7 +286,7 @@ def nearest_cells(vec: Column, centroids: np.ndarray, nprobe: int) -> Column:
     def cells(vs: pd.Series) -> pd.Series:
         if len(vs) == 0:
             return pd.Series([], dtype=object)
-        return pd.Series([row.astype(np.int32).tolist() for row in tree.nearest(_matrix(vs), nprobe)])
+        return pd.Series(list(tree.nearest(_matrix(vs), nprobe)))
 
     return cells(vec)
 

@@ -5,8 +5,10 @@ one), approximate top-k recall on the movie catalog, and embedding rules."""
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -264,3 +266,22 @@ def test_onnx_encoder_reads_long_texts_to_their_end(tmp_path, monkeypatch):
     found = OnnxEncoder("model", str(tmp_path / "tokenizer.json"), max_length=4, batch_pieces=2).encode(["a a a a b b b b c", "b", "a c"])
     expected = np.array([[0, 4, 4, 1], [0, 0, 1, 0], [0, 1, 0, 1]], dtype=float)
     assert np.allclose(found, expected / np.linalg.norm(expected, axis=1, keepdims=True))
+
+
+def _peak_mb(work) -> float:
+    tracemalloc.start()
+    work()
+    peak = tracemalloc.get_traced_memory()[1] / 1e6
+    tracemalloc.stop()
+    return peak
+
+
+@pytest.mark.parametrize("text_weight", [0.0, 0.5])
+def test_many_queries_do_not_add_up_in_memory(text_weight):
+    """All scores of this search at once would take 480 MB."""
+    vectors = np.random.default_rng(1).normal(size=(20_000, 4))
+    docs = pd.DataFrame({"doc_id": [f"d{i:05}" for i in range(20_000)], "vec": list(vectors), "words": [[f"w{i % 9}"] for i in range(20_000)]})
+    asked = docs.iloc[:3000].assign(qid=range(3000))
+    assert _peak_mb(lambda: vs.local_topk(asked, docs, 3, text_weight)) < 100
+    found = vs.local_topk(asked, docs, 1, text_weight)
+    assert list(found["doc_id"]) == list(asked["doc_id"])
