@@ -260,8 +260,14 @@ class CentroidTree:
         self.groups = [np.flatnonzero(member == g) for g in range(groups)]
 
     def nearest(self, mat: np.ndarray, count: int) -> np.ndarray:
-        """Per row of the normalised ``mat``, its ``count`` most similar centroids."""
-        count = min(count, len(self.centroids))
+        """Per row of the normalised ``mat``, its ``count`` most similar centroids.
+
+        At most ``SCORES_AT_ONCE`` similarities are held at a time."""
+        count, rows = min(count, len(self.centroids)), max(1, SCORES_AT_ONCE // len(self.centroids))
+        parts = [self._nearest(mat[at:at + rows], count) for at in range(0, len(mat), rows)]
+        return np.concatenate(parts) if parts else np.zeros((0, count), np.int32)
+
+    def _nearest(self, mat: np.ndarray, count: int) -> np.ndarray:
         order = np.argsort(-(mat @ self.centres.T), axis=1, kind="stable")
         sizes = np.array([len(g) for g in self.groups])[order]
         before = np.cumsum(sizes, axis=1) - sizes
@@ -271,7 +277,7 @@ class CentroidTree:
         for group, members in enumerate(self.groups):
             rows = np.flatnonzero(visited[:, group])
             scores[np.ix_(rows, members)] = mat[rows] @ self.centroids[members].T
-        return np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        return np.argsort(-scores, axis=1, kind="stable")[:, :count].astype(np.int32)
 
 
 def nearest_cells(vec: Column, centroids: np.ndarray, nprobe: int) -> Column:

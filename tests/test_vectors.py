@@ -285,3 +285,12 @@ def test_many_queries_do_not_add_up_in_memory(text_weight):
     assert _peak_mb(lambda: vs.local_topk(asked, docs, 3, text_weight)) < 100
     found = vs.local_topk(asked, docs, 1, text_weight)
     assert list(found["doc_id"]) == list(asked["doc_id"])
+
+
+def test_many_cells_do_not_add_up_in_memory():
+    """All similarities of these vectors and centroids at once would take 320 MB."""
+    vectors = np.random.default_rng(2).normal(size=(10_000, 4))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tree = vs.CentroidTree(vectors[:4000])
+    assert _peak_mb(lambda: tree.nearest(vectors, 8)) < 100
+    assert (tree.nearest(vectors[:4000], 1)[:, 0] == np.arange(4000)).mean() > 0.99
