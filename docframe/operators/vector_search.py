@@ -69,7 +69,10 @@ def decoded_offsets(codes: pd.Series, width: int) -> np.ndarray:
     packed = np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1)
     steps = packed[:, :4].copy().view(np.float32)
     values = np.stack((packed[:, 4:] >> 4, packed[:, 4:] & 15), axis=2).reshape(len(codes), -1)[:, :width]
-    return (values.astype(np.float64) - 8) * steps
+    offsets = values.astype(np.float64)
+    offsets -= 8
+    offsets *= steps
+    return offsets
 
 
 def _matrix(series: Sequence[np.ndarray | None]) -> np.ndarray:
@@ -398,7 +401,9 @@ def code_candidates(queries: DataFrame, index: DataFrame, centroids: np.ndarray,
 
     def score(keys: tuple, asked: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
         if len(asked) and len(docs):
-            docs = docs.assign(vec=list(centroids[keys[0]] + decoded_offsets(docs["code"], centroids.shape[1])))
+            vectors = decoded_offsets(docs["code"], centroids.shape[1])
+            vectors += centroids[keys[0]]
+            docs = docs.assign(vec=list(vectors))
         return local_topk(asked, docs, count).assign(cell=keys[0])[["qid", "cell", "doc_id", "score"]]
 
     hits = probes.groupBy("cell", "sub").cogroup(probed.select("cell", "sub", "doc_id", "code").groupBy("cell", "sub")) \

@@ -294,3 +294,10 @@ def test_many_cells_do_not_add_up_in_memory():
     tree = vs.CentroidTree(vectors[:4000])
     assert _peak_mb(lambda: tree.nearest(vectors, 8)) < 100
     assert (tree.nearest(vectors[:4000], 1)[:, 0] == np.arange(4000)).mean() > 0.99
+
+
+def test_codes_are_decoded_in_place():
+    """The offsets take 61 MB; a copy for every step of the sum would take twice that."""
+    codes = pd.Series(vs.encoded_offsets(np.ones((20, 384))) * 1000)
+    assert _peak_mb(lambda: vs.decoded_offsets(codes, 384)) < 100
+    assert np.allclose(vs.decoded_offsets(codes[:20], 384), 1)
