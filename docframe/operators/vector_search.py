@@ -93,12 +93,12 @@ def local_topk(queries: pd.DataFrame, docs: pd.DataFrame, k: int, text_weight: f
 
     Scores are rounded to 1e-12 before ranking so that identical vectors tie
     exactly, whatever the order of floating-point summation. At most
-    ``SCORES_AT_ONCE`` are held at a time, whatever the number of queries.
+    ``SCORES_AT_ONCE`` are held at a time, whatever the number of queries, and
+    only the normalised vectors of the queries that they belong to.
     """
     if queries.empty or docs.empty:
         return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "doc_id": pd.Series([], dtype="object"),
                              "score": pd.Series([], dtype="float64")})
-    qm = _matrix(queries["vec"])
     dm = _matrix(docs["vec"])
     ids = docs["doc_id"].to_numpy()
     order_ids = np.argsort(ids, kind="stable")
@@ -111,9 +111,10 @@ def local_topk(queries: pd.DataFrame, docs: pd.DataFrame, k: int, text_weight: f
     for i, qid in enumerate(queries["qid"].to_numpy()):
         at = i % at_once
         if at == 0:
-            scores = qm[i:i + at_once] @ dm.T if dm.shape[1] else np.zeros((len(qm[i:i + at_once]), n))
+            asked = queries.iloc[i:i + at_once]
+            scores = _matrix(asked["vec"]) @ dm.T if dm.shape[1] else np.zeros((len(asked), n))
             if text_weight:
-                scores += text_weight * word_shares(queries["words"].iloc[i:i + at_once], holders, n)
+                scores += text_weight * word_shares(asked["words"], holders, n)
         row = np.round(scores[at], 12)
         if n > k:
             kth = np.partition(row, n - k)[n - k]

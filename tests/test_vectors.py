@@ -287,6 +287,14 @@ def test_many_queries_do_not_add_up_in_memory(text_weight):
     assert list(found["doc_id"]) == list(asked["doc_id"])
 
 
+def test_query_vectors_do_not_add_up_in_memory():
+    """The normalised vectors of all queries at once would take 92 MB."""
+    vectors = np.random.default_rng(4).normal(size=(1000, 384))
+    docs = pd.DataFrame({"doc_id": [f"d{i:04}" for i in range(1000)], "vec": list(vectors)})
+    asked = pd.DataFrame({"qid": range(30_000), "vec": list(vectors) * 30})
+    assert _peak_mb(lambda: vs.local_topk(asked, docs, 1)) < 70
+
+
 def test_many_cells_do_not_add_up_in_memory():
     """All similarities of these vectors and centroids at once would take 320 MB."""
     vectors = np.random.default_rng(2).normal(size=(10_000, 4))
