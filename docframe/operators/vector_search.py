@@ -333,7 +333,10 @@ def assigned_cells(docs: DataFrame, centroids: np.ndarray) -> DataFrame:
         cells = tree.nearest(mat, 1)[:, 0] if len(vs) else np.zeros(0, int)
         return pd.DataFrame({"cell": cells.astype(np.int32), "code": encoded_offsets(mat - centroids[cells]) if len(vs) else []})
 
-    return docs.select("doc_id", "vec", assign("vec").alias("a")).select("doc_id", "vec", "a.cell", "a.code")
+    # Called nondeterministic so that Spark does not run it again for a filter on
+    # the cell, in a second Python worker of the same task.
+    found = assign.asNondeterministic()("vec")
+    return docs.select("doc_id", "vec", found.alias("a")).select("doc_id", "vec", "a.cell", "a.code")
 
 
 def index_rows(assigned: DataFrame, block_rows: int = DOC_BLOCK_ROWS) -> DataFrame:

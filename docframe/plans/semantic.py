@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -187,9 +188,10 @@ def write_vector_index(docs: DataFrame, path: str, n_cells: int | None = None) -
     spark = docs.sparkSession
     index, centroids = vs.build_ivf_index(docs, n_cells=n_cells)
     _write_cells(index, path)
-    # One row per cell: bounded by the number of cells.
-    spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centroids)],
-                          "cell int, centroid array<double>").write.parquet(f"{path}/centroids")
+    # One row per cell: bounded by the number of cells. An Arrow table needs no
+    # Python workers, which would stay in memory beside those of the search.
+    rows = pa.table({"cell": pa.array(range(len(centroids)), pa.int32()), "centroid": pa.array(list(centroids), pa.list_(pa.float64()))})
+    spark.createDataFrame(rows).write.parquet(f"{path}/centroids")
     return spark.read.parquet(f"{path}/vectors")
 
 

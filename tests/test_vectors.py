@@ -304,6 +304,14 @@ def test_many_cells_do_not_add_up_in_memory():
     assert (tree.nearest(vectors[:4000], 1)[:, 0] == np.arange(4000)).mean() > 0.99
 
 
+def test_cells_are_assigned_once_per_reading(spark):
+    """The vectors are read for the sizes of the cells and for the index itself."""
+    _, docs = frames(spark, {0: [1.0, 0.0]}, {"a": [1.0, 0.0], "b": [0.0, 1.0]})
+    index = vs.index_rows(vs.assigned_cells(docs, np.eye(2)))
+    assert index._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 2
+    assert {r["doc_id"]: r["cell"] for r in index.collect()} == {"a": 0, "b": 1}
+
+
 def test_codes_are_decoded_in_place():
     """The offsets take 61 MB; a copy for every step of the sum would take twice that."""
     codes = pd.Series(vs.encoded_offsets(np.ones((20, 384))) * 1000)
